@@ -98,7 +98,8 @@ def full_name(first: Column, last: Column) -> Column:
 
 
 def clamp_score(score: Column, low: int = 300, high: int = 950) -> Column:
-    return F.least(F.greatest(score, F.lit(low)), F.lit(high)).cast("smallint")
+    """Score limited to [low, high]; a missing score stays missing."""
+    return F.when(score.isNotNull(), F.least(F.greatest(score, F.lit(low)), F.lit(high))).cast("smallint")
 
 
 def risk_level(score: Column) -> Column:

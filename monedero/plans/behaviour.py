@@ -22,7 +22,7 @@ from monedero.functions.columns import (
 )
 from monedero.functions.ordering import with_global_tiles
 from monedero.operators.loans import PAID_OFF, WRITTEN_OFF
-from monedero.plans.warehouse import Warehouse
+from monedero.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 
 def successful(wh: Warehouse) -> DataFrame:
@@ -254,3 +254,95 @@ def customer_360(wh: Warehouse) -> DataFrame:
             F.coalesce("written_off_loans", zero).alias("written_off_loans"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the analyses above, appended to the warehouse CTEs.
+_FULL_NAME_SQL = "coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '')"
+_RFM_SQL = WAREHOUSE_SQL + f"""
+, b AS (SELECT t.customer_id, {_FULL_NAME_SQL} AS full_name,
+               CAST(DATE '2024-12-31' - max(t.txn_date) AS INTEGER) AS recency_days, count(*) AS frequency,
+               CAST(sum(t.amount) AS DECIMAL(24,2)) AS monetary
+        FROM ok_tx t JOIN cur c ON c.customer_id = t.customer_id GROUP BY t.customer_id, c.first_name, c.last_name),
+s AS (SELECT *, CAST(ntile(3) OVER (ORDER BY recency_days, customer_id) AS INTEGER) AS r_tile,
+             CAST(ntile(3) OVER (ORDER BY frequency {{f}}, customer_id) AS INTEGER) AS f_tile,
+             CAST(ntile(3) OVER (ORDER BY monetary {{m}}, customer_id) AS INTEGER) AS m_tile FROM b)
+SELECT customer_id, full_name, recency_days, frequency, monetary, r_tile, f_tile, m_tile,
+       CASE WHEN r_tile = 1 AND f_tile = 1 AND m_tile = 1 THEN 'GOLDEN'
+            WHEN r_tile <= 2 AND f_tile <= 2 AND m_tile <= 2 THEN 'SILVER' ELSE 'BRONZE' END AS tier
+FROM s"""
+RFM_SEGMENTS_SQL = _RFM_SQL.format(f="ASC", m="ASC")
+RFM_SEGMENTS_CORRECTED_SQL = _RFM_SQL.format(f="DESC", m="DESC")
+
+_COHORT_SQL = """
+, co AS (SELECT customer_id, year(registered_on) AS cy, month(registered_on) AS cm FROM cur),
+sz AS (SELECT cy, cm, count(*) AS cohort_size FROM co GROUP BY 1, 2),
+act AS (SELECT co.cy, co.cm, (year(t.txn_date) - co.cy) * 12 + month(t.txn_date) - co.cm AS off, t.customer_id
+        FROM ok_tx t JOIN co ON co.customer_id = t.customer_id),
+ret AS (SELECT cy, cm, off, count(DISTINCT customer_id) AS active_customers FROM act
+        WHERE off BETWEEN 0 AND 12 GROUP BY 1, 2, 3)"""
+
+COHORT_RETENTION_SQL = WAREHOUSE_SQL + _COHORT_SQL + """
+SELECT CAST(r.cy AS INTEGER) AS cohort_year, CAST(r.cm AS INTEGER) AS cohort_month, CAST(r.off AS INTEGER) AS month_offset,
+       r.active_customers, sz.cohort_size,
+       translate(format('{:,.2f}', round(r.active_customers * 100.0 / sz.cohort_size, 2)), ',.', '.,') AS retention_pct
+FROM ret r JOIN sz ON sz.cy = r.cy AND sz.cm = r.cm"""
+
+COHORT_RETENTION_DENSE_SQL = WAREHOUSE_SQL + _COHORT_SQL + """
+, grid AS (SELECT sz.*, o.off FROM sz CROSS JOIN generate_series(0, 12) o(off)
+           WHERE make_date(CAST(sz.cy AS INTEGER), CAST(sz.cm AS INTEGER), 1) + to_months(CAST(o.off AS INTEGER))
+                 <= DATE '2024-12-01')
+SELECT CAST(g.cy AS INTEGER) AS cohort_year, CAST(g.cm AS INTEGER) AS cohort_month, CAST(g.off AS INTEGER) AS month_offset,
+       coalesce(r.active_customers, 0) AS active_customers, g.cohort_size,
+       coalesce(r.active_customers, 0)::DOUBLE / g.cohort_size AS retention
+FROM grid g LEFT JOIN ret r ON r.cy = g.cy AND r.cm = g.cm AND r.off = g.off"""
+
+_MONTHLY_SQL = """
+, mm AS (SELECT t.customer_id, CAST(date_trunc('month', t.txn_date) AS DATE) AS month, count(*) AS n
+         FROM transactions t JOIN cur c ON c.customer_id = t.customer_id GROUP BY 1, 2)"""
+
+CHURN_RISK_SQL = WAREHOUSE_SQL + _MONTHLY_SQL + f"""
+, sq AS (SELECT *, lag(n >= 2, 1) OVER w AS a1, lag(n >= 2, 2) OVER w AS a2 FROM mm
+         WINDOW w AS (PARTITION BY customer_id ORDER BY month)),
+loyal AS (SELECT customer_id, max(month) AS month FROM sq WHERE n >= 2 AND a1 AND a2 GROUP BY 1)
+SELECT l.customer_id, {_FULL_NAME_SQL} AS full_name, l.month, CAST(NULL AS INTEGER) AS next_flag
+FROM loyal l JOIN cur c ON c.customer_id = l.customer_id"""
+
+CHURN_RISK_DENSE_SQL = WAREHOUSE_SQL + _MONTHLY_SQL + f"""
+, act AS (SELECT customer_id, month FROM mm WHERE n >= 2),
+flagged AS (
+  SELECT a.customer_id, a.month,
+         CAST(CASE WHEN a.month >= DATE '2024-12-01' THEN NULL WHEN nx.customer_id IS NOT NULL THEN 1 ELSE 0 END
+              AS INTEGER) AS next_flag
+  FROM act a
+  JOIN act p1 ON p1.customer_id = a.customer_id AND p1.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+  JOIN act p2 ON p2.customer_id = a.customer_id AND p2.month = CAST(a.month - INTERVAL 2 MONTH AS DATE)
+  LEFT JOIN act nx ON nx.customer_id = a.customer_id AND nx.month = CAST(a.month + INTERVAL 1 MONTH AS DATE))
+SELECT f.customer_id, {_FULL_NAME_SQL} AS full_name, f.month, f.next_flag
+FROM flagged f JOIN cur c ON c.customer_id = f.customer_id WHERE f.next_flag IS NULL OR f.next_flag = 0"""
+
+REACTIVATED_CUSTOMERS_SQL = WAREHOUSE_SQL + """
+, o AS (SELECT customer_id, channel_id, txn_date,
+               lag(txn_date) OVER (PARTITION BY customer_id ORDER BY txn_date, txn_id) AS previous_on FROM ok_tx)
+SELECT o.customer_id, c.channel_name, o.txn_date AS reactivated_on, o.previous_on,
+       CAST(o.txn_date - o.previous_on AS INTEGER) AS gap_days
+FROM o JOIN chan c ON c.channel_id = o.channel_id WHERE o.txn_date - o.previous_on >= 90"""
+
+CHANNEL_USAGE_SQL = WAREHOUSE_SQL + """
+, g AS (SELECT c.segment, ch.channel_name, count(*) AS txn_count
+        FROM ok_tx t JOIN cur c ON c.customer_id = t.customer_id JOIN chan ch ON ch.channel_id = t.channel_id
+        GROUP BY 1, 2)
+SELECT segment, channel_name, txn_count,
+       translate(format('{:,.2f}', round(txn_count * 100.0 / sum(txn_count) OVER (), 2)), ',.', '.,') AS pct_of_total
+FROM g"""
+
+CUSTOMER_360_SQL = WAREHOUSE_SQL + """
+, a AS (SELECT customer_id, count(*) AS n, sum(amount) AS amt, max(txn_date) AS last_day FROM ok_tx GROUP BY 1),
+l AS (SELECT customer_id, count(*) AS loans, count(*) FILTER (WHERE status_key NOT IN (5, 6)) AS open_loans,
+             max(dpd) FILTER (WHERE status_key NOT IN (5, 6)) AS max_dpd,
+             count(*) FILTER (WHERE status_key = 5) AS written_off_loans
+      FROM latest_snap GROUP BY 1)
+SELECT c.customer_id, c.segment, c.risk_level, c.district, coalesce(a.n, 0) AS successful_txns,
+       CAST(coalesce(a.amt, 0) AS DECIMAL(24,2)) AS successful_amount, a.last_day AS last_txn_date,
+       coalesce(l.loans, 0) AS loans, coalesce(l.open_loans, 0) AS open_loans, l.max_dpd,
+       coalesce(l.written_off_loans, 0) AS written_off_loans
+FROM cur c LEFT JOIN a ON a.customer_id = c.customer_id LEFT JOIN l ON l.customer_id = c.customer_id"""

@@ -32,7 +32,7 @@ from monedero.functions.columns import (
     truncated_mean,
 )
 from monedero.operators.loans import PAID_OFF, WRITTEN_OFF
-from monedero.plans.warehouse import Warehouse
+from monedero.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 LOAN_PRODUCT_TYPE = "Préstamo"
 
@@ -244,8 +244,8 @@ def rate_by_product_and_risk_per_loan(wh: Warehouse) -> DataFrame:
     scored = _with_products(wh.loan_terms.join(customers, "customer_id"), wh, "product_name")
     means = scored.groupBy("product_name", "risk_level").agg(
         F.count(F.lit(1)).alias("loans"),
-        F.avg(F.col("tea").cast("double")).alias("mean_tea"),
-        F.avg(F.col("score").cast("double")).alias("mean_score"),
+        ratio(F.sum("tea"), F.count(F.lit(1))).alias("mean_tea"),
+        ratio(F.sum("score"), F.count("score")).alias("mean_score"),
     )
     return _rank_within_product(means, "mean_tea", "mean_score").select(
         "product_name", "risk_level", "loans", "mean_tea", "mean_score", "rank_tea", "rank_score"
@@ -462,3 +462,218 @@ def month_end_portfolio(wh: Warehouse) -> DataFrame:
             F.sum(_provision(F.col("balance"), F.col("provision_rate"))).cast("decimal(24,2)").alias("provision"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the analyses above, appended to the warehouse CTEs.
+_STAGE_SQL = """CASE WHEN {d} BETWEEN 0 AND 30 THEN 'Etapa Temprana' WHEN {d} BETWEEN 31 AND 60 THEN 'Etapa Media'
+  WHEN {d} BETWEEN 61 AND 90 THEN 'Tardia' ELSE 'Morosidad Grave o Impago' END"""
+_TREND_SQL = """CASE WHEN dpd > prev_dpd AND prev_dpd > prev2_dpd THEN 'DPD Empeoro'
+  WHEN dpd < prev_dpd AND prev_dpd > prev2_dpd THEN 'DPD Decrecio'
+  WHEN dpd > prev_dpd AND prev_dpd < prev2_dpd THEN 'DPD Volatil'
+  WHEN dpd > prev_dpd AND prev_dpd = prev2_dpd THEN 'DPD Primer aumento'
+  ELSE 'DPD Sin Crecimiento' END"""
+
+DELINQUENCY_BY_SEGMENT_SQL = WAREHOUSE_SQL + """
+, g AS (
+  SELECT c.segment, sum(s.overdue) AS o, sum(s.balance) AS b,
+         count(DISTINCT CASE WHEN s.dpd > 0 THEN s.loan_id END) AS delinquent_loans,
+         count(DISTINCT s.loan_id) AS total_loans
+  FROM loan_snapshots s JOIN cur c ON c.customer_id = s.customer_id GROUP BY c.segment)
+SELECT segment, o::DOUBLE / nullif(b::DOUBLE, 0) AS delinquency_rate, delinquent_loans, total_loans,
+       delinquent_loans::DOUBLE / total_loans::DOUBLE * 100 AS pct_delinquent,
+       CASE WHEN delinquent_loans BETWEEN 20 AND 50 THEN 'Baja cantidad morosa'
+            ELSE 'Alta cantidad Morosa' END AS label
+FROM g"""
+
+DELINQUENCY_BY_SEGMENT_LATEST_SQL = WAREHOUSE_SQL + """
+, g AS (
+  SELECT c.segment, sum(s.overdue) AS o, sum(s.balance) AS b,
+         count(*) FILTER (WHERE s.dpd > 0) AS delinquent_loans, count(*) AS total_loans
+  FROM latest_snap s JOIN cur c ON c.customer_id = s.customer_id GROUP BY c.segment)
+SELECT segment, o::DOUBLE / nullif(b::DOUBLE, 0) AS delinquency_rate, delinquent_loans, total_loans,
+       delinquent_loans::DOUBLE / total_loans::DOUBLE * 100 AS pct_delinquent,
+       CASE WHEN delinquent_loans <= 50 THEN 'Baja cantidad morosa' ELSE 'Alta cantidad Morosa' END AS label
+FROM g"""
+
+PORTFOLIO_BY_DPD_SQL = WAREHOUSE_SQL + f"""
+SELECT dpd, translate(format('{{:,.0f}}', round(sum(balance), 0)), ',.', '.,') AS total_balance,
+       sum(balance)::DOUBLE / nullif((sum(sum(balance)) OVER ())::DOUBLE, 0) AS balance_share,
+       {_STAGE_SQL.format(d='dpd')} AS stage
+FROM loan_snapshots GROUP BY dpd"""
+
+PORTFOLIO_BY_DPD_BUCKET_SQL = WAREHOUSE_SQL + f"""
+, g AS (SELECT {_STAGE_SQL.format(d='dpd')} AS stage, count(*) AS loans,
+               CAST(sum(balance) AS DECIMAL(24,2)) AS total_balance FROM latest_snap GROUP BY 1)
+SELECT stage, loans, total_balance,
+       total_balance::DOUBLE / nullif((sum(total_balance) OVER ())::DOUBLE, 0) AS balance_share FROM g"""
+
+VINTAGE_CURVE_SQL = WAREHOUSE_SQL + """
+SELECT strftime(snapshot_on, '%Y-%m') AS vintage_month,
+       CAST(12 * (year(snapshot_on) - year(disbursed_on)) + month(snapshot_on) - month(disbursed_on) AS INTEGER)
+         AS months_on_book,
+       sum(overdue)::DOUBLE / nullif(sum(balance)::DOUBLE, 0) AS arrears_rate
+FROM loan_snapshots GROUP BY 1, 2"""
+
+VINTAGE_CURVE_BY_DISBURSEMENT_SQL = WAREHOUSE_SQL + """
+SELECT strftime(disbursed_on, '%Y-%m') AS vintage_month,
+       CAST(12 * (year(snapshot_on) - year(disbursed_on)) + month(snapshot_on) - month(disbursed_on) AS INTEGER)
+         AS months_on_book,
+       count(DISTINCT loan_id) AS loans,
+       sum(overdue)::DOUBLE / nullif(sum(balance)::DOUBLE, 0) AS arrears_rate
+FROM loan_snapshots GROUP BY 1, 2"""
+
+DPD_MOVING_AVERAGE_SQL = WAREHOUSE_SQL + """
+, m AS (
+  SELECT p.product_type, year(s.snapshot_on) AS year, month(s.snapshot_on) AS month,
+         CAST(trunc(sum(s.dpd)::DOUBLE / count(s.dpd)) AS INTEGER) AS mean_dpd
+  FROM loan_snapshots s JOIN products p ON p.product_id = s.product_id
+  WHERE p.product_type = 'Préstamo' GROUP BY 1, 2, 3)
+SELECT product_type, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, mean_dpd,
+       CAST(trunc((sum(mean_dpd) OVER w)::DOUBLE / count(mean_dpd) OVER w) AS INTEGER) AS moving_mean_3
+FROM m WINDOW w AS (PARTITION BY product_type ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+DPD_BY_PRODUCT_MONTHLY_SQL = WAREHOUSE_SQL + """
+, m AS (
+  SELECT p.product_name, year(s.snapshot_on) AS year, month(s.snapshot_on) AS month,
+         count(*) AS snapshots, avg(s.dpd::DOUBLE) AS mean_dpd
+  FROM loan_snapshots s JOIN products p ON p.product_id = s.product_id GROUP BY 1, 2, 3)
+SELECT product_name, year, month, snapshots, mean_dpd, avg(mean_dpd) OVER w AS moving_mean_3
+FROM m WINDOW w AS (PARTITION BY product_name ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+DPD_ESCALATION_SQL = WAREHOUSE_SQL + f"""
+, r AS (
+  SELECT s.loan_id, s.snapshot_on, year(s.snapshot_on) AS year, month(s.snapshot_on) AS month,
+         coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS full_name, s.dpd,
+         lag(s.dpd, 1) OVER w AS prev_dpd, lag(s.dpd, 2) OVER w AS prev2_dpd
+  FROM loan_snapshots s JOIN cur c ON c.customer_id = s.customer_id
+  WINDOW w AS (PARTITION BY s.loan_id ORDER BY s.snapshot_on))
+SELECT *, {_TREND_SQL} AS trend FROM r
+WHERE dpd > 0 AND prev_dpd IS NOT NULL AND prev2_dpd IS NOT NULL"""
+
+DPD_ESCALATION_LATEST_SQL = WAREHOUSE_SQL + f"""
+, r AS (
+  SELECT l.loan_id, l.customer_id, l.snapshot_on, l.dpd, p1.dpd AS prev_dpd, p2.dpd AS prev2_dpd
+  FROM latest_snap l
+  JOIN loan_snapshots p1 ON p1.loan_id = l.loan_id AND p1.period_no = l.period_no - 1
+  JOIN loan_snapshots p2 ON p2.loan_id = l.loan_id AND p2.period_no = l.period_no - 2
+  WHERE l.dpd > 0)
+SELECT *, {_TREND_SQL} AS trend FROM r"""
+
+RATE_BY_PRODUCT_AND_RISK_SQL = WAREHOUSE_SQL + """
+, g AS (
+  SELECT p.product_name, c.risk_level, sum(s.tea)::DOUBLE / count(*) AS mean_tea,
+         CASE WHEN count(c.score) > 0 THEN CAST(trunc(sum(c.score)::DOUBLE / count(c.score)) AS INTEGER) END
+           AS mean_score
+  FROM loan_snapshots s JOIN products p ON p.product_id = s.product_id
+  JOIN cur c ON c.customer_id = s.customer_id GROUP BY 1, 2)
+SELECT product_name, risk_level, mean_tea, mean_score,
+       CAST(rank() OVER (PARTITION BY product_name ORDER BY mean_tea DESC NULLS LAST) AS INTEGER) AS rank_tea,
+       CAST(rank() OVER (PARTITION BY product_name ORDER BY mean_score DESC NULLS LAST) AS INTEGER) AS rank_score
+FROM g"""
+
+RATE_BY_PRODUCT_AND_RISK_PER_LOAN_SQL = WAREHOUSE_SQL + """
+, g AS (
+  SELECT p.product_name, c.risk_level, count(*) AS loans, sum(t.tea)::DOUBLE / count(*) AS mean_tea,
+         sum(c.score)::DOUBLE / count(c.score) AS mean_score
+  FROM loan_terms t JOIN products p ON p.product_id = t.product_id
+  JOIN cur c ON c.customer_id = t.customer_id GROUP BY 1, 2)
+SELECT product_name, risk_level, loans, mean_tea, mean_score,
+       CAST(rank() OVER (PARTITION BY product_name ORDER BY mean_tea DESC NULLS LAST) AS INTEGER) AS rank_tea,
+       CAST(rank() OVER (PARTITION BY product_name ORDER BY mean_score DESC NULLS LAST) AS INTEGER) AS rank_score
+FROM g"""
+
+_RECENT_SQL = """
+, recent AS (SELECT customer_id, count(*) AS recent_txns FROM ok_tx
+             WHERE txn_date >= DATE '2024-11-01' GROUP BY customer_id)"""
+
+ACTIVE_LOANS_LOW_ACTIVITY_SQL = WAREHOUSE_SQL + _RECENT_SQL + """
+, e AS (
+  SELECT loan_id, customer_id, dpd, status_key FROM loan_snapshots
+  WHERE NOT written_off AND instalments_paid < instalments_total
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY snapshot_on) = 1)
+SELECT e.customer_id, e.loan_id, e.dpd, e.status_key, r.recent_txns
+FROM e JOIN recent r ON r.customer_id = e.customer_id WHERE r.recent_txns < 2"""
+
+LOW_ACTIVITY_LOANS_LATEST_SQL = WAREHOUSE_SQL + _RECENT_SQL + """
+SELECT l.customer_id, l.loan_id, l.dpd, l.status_key, coalesce(r.recent_txns, 0) AS recent_txns
+FROM latest_snap l LEFT JOIN recent r ON r.customer_id = l.customer_id
+WHERE NOT l.written_off AND l.status_key NOT IN (5, 6) AND l.instalments_paid < l.instalments_total
+  AND coalesce(r.recent_txns, 0) < 2"""
+
+_ROLLING_SQL = """
+SELECT year, month, {extra} total_disbursed,
+       (sum(total_disbursed) OVER w)::DOUBLE / count(*) OVER w AS rolling_mean_3,
+       CASE WHEN total_disbursed * count(*) OVER w > sum(total_disbursed) OVER w THEN 'Por encima de tendencia'
+            WHEN total_disbursed * count(*) OVER w < sum(total_disbursed) OVER w THEN 'Por debajo de tendencia'
+            ELSE 'En linea con tendencia' END AS position
+FROM m WINDOW w AS (ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+DISBURSEMENT_ROLLING_AVERAGE_SQL = WAREHOUSE_SQL + """
+, m AS (SELECT year(disbursed_on) AS year, month(disbursed_on) AS month,
+               CAST(sum(principal) AS DECIMAL(24,2)) AS total_disbursed FROM loan_snapshots GROUP BY 1, 2)
+""" + _ROLLING_SQL.format(extra="")
+
+DISBURSEMENT_ROLLING_BY_LOAN_SQL = WAREHOUSE_SQL + """
+, m AS (SELECT year(disbursed_on) AS year, month(disbursed_on) AS month, count(*) AS loans,
+               CAST(sum(principal) AS DECIMAL(24,2)) AS total_disbursed FROM loan_terms GROUP BY 1, 2)
+""" + _ROLLING_SQL.format(extra="loans,")
+
+_QUARTERS_SQL = """
+, q AS (SELECT year(snapshot_on) AS year, quarter(snapshot_on) AS quarter,
+               CAST(sum(overdue) AS DECIMAL(24,2)) AS total_overdue,
+               CAST(sum(balance) AS DECIMAL(24,2)) AS total_balance FROM loan_snapshots GROUP BY 1, 2)"""
+
+QUARTERLY_DELINQUENCY_SQL = WAREHOUSE_SQL + _QUARTERS_SQL + """
+, l AS (SELECT *, lag(total_overdue) OVER (PARTITION BY year ORDER BY quarter) AS prev FROM q)
+SELECT year, quarter, total_overdue,
+       translate(format('{:,.2f}', round(total_balance, 2)), ',.', '.,') AS total_balance,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE translate(format('{:,.2f}', round((total_overdue - prev) * 100 / prev, 2)), ',.', '.,') END
+         AS change_pct
+FROM l"""
+
+QUARTERLY_DELINQUENCY_RATE_SQL = WAREHOUSE_SQL + _QUARTERS_SQL + """
+, r AS (SELECT *, total_overdue::DOUBLE / nullif(total_balance::DOUBLE, 0) AS rate FROM q)
+SELECT year, quarter, total_overdue, total_balance, rate,
+       (total_overdue - lag(total_overdue) OVER w)::DOUBLE / nullif((lag(total_overdue) OVER w)::DOUBLE, 0) * 100
+         AS overdue_change_pct,
+       rate - lag(rate) OVER w AS rate_change
+FROM r WINDOW w AS (ORDER BY year, quarter)"""
+
+DEFAULT_RATE_BY_SEGMENT_SQL = WAREHOUSE_SQL + """
+, g AS (SELECT c.segment, count(DISTINCT s.loan_id) AS loans,
+               count(DISTINCT CASE WHEN s.status_key = 5 THEN s.loan_id END) AS defaulted_loans
+        FROM loan_snapshots s JOIN cur c ON c.customer_id = s.customer_id GROUP BY 1)
+SELECT segment, loans, defaulted_loans, defaulted_loans::DOUBLE / loans AS default_rate FROM g"""
+
+RISK_CONCENTRATION_SQL = WAREHOUSE_SQL + """
+, g AS (SELECT p.product_name, c.channel_name, count(*) AS loans, count(*) FILTER (WHERE l.dpd > 0) AS loans_in_arrears,
+               CAST(sum(l.overdue) AS DECIMAL(24,2)) AS overdue_total
+        FROM latest_snap l JOIN products p ON p.product_id = l.product_id
+        JOIN chan c ON c.channel_id = l.channel_id GROUP BY 1, 2)
+SELECT *, overdue_total::DOUBLE / nullif((sum(overdue_total) OVER ())::DOUBLE, 0) AS overdue_share FROM g"""
+
+PREPAYMENT_RATE_SQL = WAREHOUSE_SQL + """
+, g AS (SELECT p.product_name, count(DISTINCT s.loan_id) AS loans,
+               count(DISTINCT CASE WHEN s.balance = 0 AND s.snapshot_on < s.maturity_on THEN s.loan_id END)
+                 AS prepaid_loans
+        FROM loan_snapshots s JOIN products p ON p.product_id = s.product_id GROUP BY 1)
+SELECT product_name, loans, prepaid_loans, prepaid_loans::DOUBLE / loans AS prepayment_rate FROM g"""
+
+LOAN_LOSS_PROVISIONS_SQL = WAREHOUSE_SQL + """
+SELECT l.status_key, st.status_name, st.provision_rate, count(*) AS loans,
+       CAST(sum(l.balance) AS DECIMAL(24,2)) AS total_balance,
+       CAST(sum(round(l.balance * st.provision_rate, 2)) AS DECIMAL(24,2)) AS provision
+FROM latest_snap l JOIN loan_statuses st ON st.status_key = l.status_key GROUP BY 1, 2, 3"""
+
+MONTH_END_PORTFOLIO_SQL = WAREHOUSE_SQL + """
+, me AS (SELECT last_day(CAST(d AS DATE)) AS month_end
+         FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) t(d)),
+st AS (SELECT me.month_end, s.* FROM me JOIN loan_snapshots s ON s.snapshot_on <= me.month_end
+       QUALIFY row_number() OVER (PARTITION BY me.month_end, s.loan_id ORDER BY s.snapshot_on DESC) = 1)
+SELECT st.month_end, st.status_key, count(*) AS loans, CAST(sum(st.balance) AS DECIMAL(24,2)) AS total_balance,
+       CAST(sum(st.overdue) AS DECIMAL(24,2)) AS total_overdue,
+       CAST(sum(round(st.balance * ls.provision_rate, 2)) AS DECIMAL(24,2)) AS provision
+FROM st JOIN loan_statuses ls ON ls.status_key = st.status_key
+WHERE NOT (st.status_key = 6 AND st.snapshot_on < date_trunc('month', st.month_end))
+GROUP BY 1, 2"""

@@ -27,7 +27,12 @@ def build_session(
     ``checkpoint_dir`` is only applied when the cluster does not already name a
     shared checkpoint folder in ``spark.checkpoint.dir``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
