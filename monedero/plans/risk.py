@@ -434,7 +434,8 @@ def month_end_portfolio(wh: Warehouse) -> DataFrame:
     """
     start_month = F.trunc(F.lit(as_date(wh.start)), "MM")
     last_month = F.trunc(F.lit(as_date(wh.end)), "MM")
-    w = Window.partitionBy("loan_id").orderBy("snapshot_on")
+    # Two reports dated the same day: the higher period is the loan's state that day.
+    w = Window.partitionBy("loan_id").orderBy("snapshot_on", "period_no")
     nxt = F.lead("snapshot_on").over(w)
     first_month = F.greatest(F.trunc("snapshot_on", "MM"), start_month)
     # Month ends strictly before the next snapshot end in the month before it.
@@ -670,7 +671,7 @@ MONTH_END_PORTFOLIO_SQL = WAREHOUSE_SQL + """
 , me AS (SELECT last_day(CAST(d AS DATE)) AS month_end
          FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) t(d)),
 st AS (SELECT me.month_end, s.* FROM me JOIN loan_snapshots s ON s.snapshot_on <= me.month_end
-       QUALIFY row_number() OVER (PARTITION BY me.month_end, s.loan_id ORDER BY s.snapshot_on DESC) = 1)
+       QUALIFY row_number() OVER (PARTITION BY me.month_end, s.loan_id ORDER BY s.snapshot_on DESC, s.period_no DESC) = 1)
 SELECT st.month_end, st.status_key, count(*) AS loans, CAST(sum(st.balance) AS DECIMAL(24,2)) AS total_balance,
        CAST(sum(st.overdue) AS DECIMAL(24,2)) AS total_overdue,
        CAST(sum(round(st.balance * ls.provision_rate, 2)) AS DECIMAL(24,2)) AS provision

@@ -257,3 +257,27 @@ latest_snap AS (
   QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY period_no DESC) = 1
 )
 """
+
+# Reference SQL for the stored warehouse tables themselves.
+CUSTOMER_VERSIONS_SQL = WAREHOUSE_SQL + "SELECT * FROM customers"
+TRANSACTION_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM transactions"
+LOAN_TERMS_SQL = WAREHOUSE_SQL + "SELECT * FROM loan_terms"
+LOAN_SNAPSHOT_FACT_SQL = WAREHOUSE_SQL + "SELECT * FROM loan_snapshots"
+MERCHANT_DIMENSION_SQL = WAREHOUSE_SQL + "SELECT * FROM merchant_dim"
+TRANSACTION_REJECTS_SQL = WAREHOUSE_SQL + """
+SELECT txn_id, customer_id, product_id, merchant_id, channel_code, txn_ts, amount, status, failure_reason,
+       response_ms, ingested_at, reason FROM tx_tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT txn_id, customer_id, product_id, merchant_id, channel_code, txn_ts, amount, status, failure_reason,
+       response_ms, ingested_at, 'duplicate' FROM tx_ranked WHERE arrival > 1"""
+POSITION_REJECTS_SQL = WAREHOUSE_SQL + """
+SELECT loan_id, period_no, snapshot_on, balance, overdue, accrued_interest, dpd, instalments_paid, written_off,
+       reported_at,
+       CASE WHEN snapshot_on NOT BETWEEN DATE '2022-01-01' AND DATE '2024-12-31' THEN 'outside_calendar'
+            ELSE 'unknown_loan' END AS reason
+FROM pos_ranked
+WHERE report = 1 AND (snapshot_on NOT BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+                      OR loan_id NOT IN (SELECT loan_id FROM loans))
+UNION ALL
+SELECT loan_id, period_no, snapshot_on, balance, overdue, accrued_interest, dpd, instalments_paid, written_off,
+       reported_at, 'superseded' FROM pos_ranked WHERE report > 1"""
