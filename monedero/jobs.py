@@ -155,3 +155,52 @@ approx_monthly_active_customers = _analysis(approximate.approx_monthly_active_cu
 approx_ticket_quantiles = _analysis(approximate.approx_ticket_quantiles)
 approx_rfm_tiles = _analysis(approximate.approx_rfm_tiles)
 prepayment_propensity_model = _analysis(model.prepayment_propensity)
+
+
+# Stateful loads: each writes into its own fresh folder under the warehouse root.
+
+# Arrival days merged per commit when catching up on a backlog (daily operation is 1).
+CATCH_UP_DAYS = 92
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh: build, audit and publish every warehouse table as one new version."""
+    from monedero.plans.load import load_warehouse as _load
+
+    return _load(spark, source_dir, run_folder(spark, "warehouse"))
+
+
+def append_transactions_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append wallet events by arrival day into the stored fact; returns the final fact."""
+    from monedero.plans.incremental import append_transactions
+    from monedero.sources.reader import read_sources
+
+    store = append_transactions(spark, read_sources(spark, source_dir), run_folder(spark, "transactions-incremental"),
+                                CATCH_UP_DAYS)
+    return store.read("transactions").select(
+        "txn_id", "customer_id", "product_id", "merchant_id", "channel_id", "txn_ts", "txn_date", "amount",
+        "status", "fee", "margin", "is_first_txn",
+    )
+
+
+def merge_loan_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert servicing reports by arrival day into the stored snapshot table."""
+    from monedero.plans.incremental import merge_positions
+    from monedero.sources.reader import read_sources
+
+    store = merge_positions(spark, read_sources(spark, source_dir), run_folder(spark, "positions-incremental"),
+                            CATCH_UP_DAYS)
+    return store.read("loan_snapshots").select(
+        "loan_id", "period_no", "snapshot_on", "balance", "overdue", "accrued_interest", "dpd",
+        "instalments_paid", "written_off", "status_key",
+    )
+
+
+def upsert_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge signups and profile changes by arrival day into the stored type-2 dimension."""
+    from monedero.plans.incremental import DIMENSION_COLUMNS, upsert_customers
+    from monedero.sources.reader import read_sources
+
+    store = upsert_customers(spark, read_sources(spark, source_dir), run_folder(spark, "customers-incremental"),
+                             CATCH_UP_DAYS)
+    return store.read("customers").select(*DIMENSION_COLUMNS)
