@@ -281,3 +281,46 @@ WHERE report = 1 AND (snapshot_on NOT BETWEEN DATE '2022-01-01' AND DATE '2024-1
 UNION ALL
 SELECT loan_id, period_no, snapshot_on, balance, overdue, accrued_interest, dpd, instalments_paid, written_off,
        reported_at, 'superseded' FROM pos_ranked WHERE report > 1"""
+
+CALENDAR_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS day, year(d) AS year, quarter(d) AS quarter,
+       month(d) AS month,
+       ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre',
+        'Noviembre', 'Diciembre'][month(d)] AS month_name,
+       weekofyear(d) AS iso_week, day(d) AS day_of_month, isodow(d) AS weekday,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(d)] AS day_name,
+       isodow(d) >= 6 AS is_weekend, h.holiday_date IS NOT NULL AS is_holiday, h.holiday_name,
+       day(d) = 15 OR d = last_day(d) AS is_payday, d = last_day(d) AS is_month_end
+FROM (SELECT CAST(t AS DATE) AS d FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) g(t)) days
+LEFT JOIN (SELECT holiday_date, min(holiday_name) AS holiday_name FROM holidays GROUP BY 1) h ON h.holiday_date = days.d"""
+
+PUBLISHED_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT 'calendar' AS table_name, CAST(1096 AS BIGINT) AS row_count
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'merchants', count(*) FROM merchant_dim
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'channels', count(*) FROM channels
+UNION ALL SELECT 'loan_statuses', count(*) FROM loan_statuses
+UNION ALL SELECT 'transactions', count(*) FROM transactions
+UNION ALL SELECT 'loan_snapshots', count(*) FROM loan_snapshots
+UNION ALL SELECT 'transaction_rejects', (SELECT count(*) FROM tx_tagged WHERE reason IS NOT NULL)
+                                        + (SELECT count(*) FROM tx_ranked WHERE arrival > 1)
+UNION ALL SELECT 'position_rejects', (SELECT count(*) FROM loan_positions) - (SELECT count(*) FROM loan_snapshots)"""
+
+INCREMENTAL_TRANSACTIONS_SQL = WAREHOUSE_SQL + """
+SELECT txn_id, customer_id, product_id, merchant_id, channel_id, txn_ts, txn_date, amount, status, fee, margin,
+       is_first_txn FROM transactions"""
+STREAMED_TRANSACTIONS_SQL = WAREHOUSE_SQL + """
+SELECT txn_id, customer_id, product_id, merchant_id, channel_id, txn_ts, txn_date, amount, status, fee, op_cost,
+       margin FROM transactions"""
+MERGED_POSITIONS_SQL = WAREHOUSE_SQL + """
+SELECT loan_id, period_no, snapshot_on, balance, overdue, accrued_interest, dpd, instalments_paid, written_off,
+       status_key FROM loan_snapshots"""
+STREAMED_POSITIONS_SQL = WAREHOUSE_SQL + """
+SELECT loan_id, period_no, snapshot_on, balance, overdue, dpd, written_off, status_key FROM loan_snapshots"""
+DAILY_VOLUME_SQL = WAREHOUSE_SQL + """
+SELECT txn_date, status, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(24,2)) AS total_amount
+FROM transactions GROUP BY 1, 2"""
+FIRST_WRITE_OFFS_SQL = WAREHOUSE_SQL + """
+SELECT loan_id, customer_id, period_no, snapshot_on, dpd FROM loan_snapshots WHERE status_key = 5
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY period_no) = 1"""
