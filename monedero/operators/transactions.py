@@ -57,23 +57,28 @@ def rejection_reason(known_customers: DataFrame, products: DataFrame, rules: Tra
     return tag
 
 
+def spread_key(key: F.Column, unique: F.Column) -> F.Column:
+    """Join key that keeps ``key`` but gives each null its own value.
+
+    Rows without a key then spread evenly over a shuffle join instead of all hashing
+    to one task, and they still match nothing (the prefix is not a valid id).
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000"), unique))
+
+
 def price_transactions(events: DataFrame, merchants: DataFrame, channels: DataFrame) -> DataFrame:
     """Resolve channel and merchant placeholder, then price each event.
 
     fee = amount x merchant mdr rounded half away from zero to 4 decimals on successful
     events (a null or missing mdr counts as 0), else 0; margin = fee - channel cost.
-    Events without a merchant never enter the merchant join: they are the largest
-    single group and their rate (the placeholder's) is known to be 0.
+    Events without a merchant (the largest single group: every transfer) get a
+    spread join key, so they never pile into one task of the merchant join.
     """
     rates = merchants.select(F.col("merchant_id").alias("_merchant_id"), F.col("mdr").alias("_mdr"))
-    with_merchant = events.where(F.col("merchant_id").isNotNull())
-    with_merchant = with_merchant.join(
-        rates, with_merchant["merchant_id"] == F.col("_merchant_id"), "left"
-    ).drop("_merchant_id")
-    without_merchant = events.where(F.col("merchant_id").isNull()).withColumn(
-        "_mdr", F.lit(None).cast("decimal(5,4)")
-    ).withColumn("merchant_id", F.lit(PLACEHOLDER_MERCHANT["merchant_id"]))
-    priced = with_merchant.unionByName(without_merchant)
+    keyed = events.withColumn("_merchant_key", spread_key(F.col("merchant_id"), F.col("txn_id")))
+    priced = keyed.join(rates, F.col("_merchant_key") == F.col("_merchant_id"), "left").drop(
+        "_merchant_id", "_merchant_key"
+    ).withColumn("merchant_id", F.coalesce("merchant_id", F.lit(PLACEHOLDER_MERCHANT["merchant_id"])))
     success = F.col("status") == SUCCESS
     fee = F.when(
         success, F.round(F.col("amount") * F.coalesce(F.col("_mdr"), F.lit(0).cast("decimal(5,4)")), 4)

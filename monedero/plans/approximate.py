@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monedero.functions.columns import SUCCESS, rfm_tier
 from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.merchants import PLACEHOLDER_MERCHANT
+from monedero.operators.transactions import spread_key
 from monedero.plans.behaviour import rfm_base
 from monedero.plans.warehouse import Warehouse
 
@@ -36,14 +37,21 @@ def approx_monthly_active_customers(wh: Warehouse) -> DataFrame:
 def with_trade(rows: DataFrame, wh: Warehouse) -> DataFrame:
     """Attach each transaction's merchant trade.
 
-    Transfers point at the placeholder member, the largest single key, so they take
-    its trade directly and only the remaining rows join the merchant dimension.
+    Transfers point at the placeholder member, the largest single key; they take its
+    trade directly and get a spread join key, so no task receives all of them.
     """
     placeholder = PLACEHOLDER_MERCHANT["merchant_id"]
-    direct = rows.where(F.col("merchant_id") == placeholder).withColumn("trade", F.lit(PLACEHOLDER_MERCHANT["trade"]))
-    trades = wh.merchants.where(F.col("merchant_id") != placeholder).select("merchant_id", "trade")
-    joined = rows.where(F.col("merchant_id") != placeholder).join(trades, "merchant_id")
-    return direct.unionByName(joined)
+    trades = wh.merchants.where(F.col("merchant_id") != placeholder).select(
+        F.col("merchant_id").alias("_merchant_id"), "trade"
+    )
+    is_placeholder = F.col("merchant_id") == placeholder
+    key = spread_key(F.when(~is_placeholder, F.col("merchant_id")), F.monotonically_increasing_id().cast("string"))
+    joined = rows.withColumn("_key", key).join(trades, F.col("_key") == F.col("_merchant_id"), "left")
+    return (
+        joined.where(is_placeholder | F.col("_merchant_id").isNotNull())
+        .withColumn("trade", F.when(is_placeholder, F.lit(PLACEHOLDER_MERCHANT["trade"])).otherwise(F.col("trade")))
+        .drop("_key", "_merchant_id")
+    )
 
 
 def approx_ticket_quantiles(wh: Warehouse) -> DataFrame:
