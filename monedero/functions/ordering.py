@@ -12,6 +12,7 @@ retried or executors are lost.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,17 +24,20 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: numbering and lineage cuts must be written
-    where every executor (and a retry of any task) can read them.
+    On a cluster the folder must be named by the session: numbering and lineage
+    cuts are written where every executor (and a retry of any task) can read them.
+    Only a local-mode session, whose executors share the driver's disk, falls back
+    to a fresh folder of its own.
     """
-    directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared checkpoint folder for this session"
-        )
-    return directory
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if directory:
+        return directory
+    if spark.sparkContext.master.startswith("local"):
+        directory = tempfile.mkdtemp(prefix="monedero-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", directory)
+        spark.sparkContext.setCheckpointDir(directory)
+        return directory
+    raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder for this session")
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -45,12 +49,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def with_global_row_number(
     df: DataFrame,
     order: list[Column],
@@ -63,11 +61,12 @@ def with_global_row_number(
     ``order`` must be a total order (end it with a unique key) for the numbers to be
     reproducible. With ``total_name`` the row count of the whole DataFrame is added too.
     """
-    parts = _num_partitions(df, num_partitions)
     pid, local = f"_pid_{uuid.uuid4().hex[:8]}", f"_local_{uuid.uuid4().hex[:8]}"
+    # Without an explicit count adaptive execution may merge adjacent ranges, which
+    # keeps them contiguous and ordered.
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        by_range.sortWithinPartitions(*order)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(local, F.monotonically_increasing_id())
     )

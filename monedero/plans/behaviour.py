@@ -168,20 +168,24 @@ def churn_risk(wh: Warehouse, min_txns: int = 2) -> DataFrame:
 
 
 def churn_risk_dense(wh: Warehouse, min_txns: int = 2) -> DataFrame:
-    """Months closing three active calendar months that are followed by an inactive or unknown one."""
-    last_month = F.trunc(F.lit(as_date(wh.end)), "MM")
-    monthly = _monthly_counts(wh)
-    active = monthly.where(F.col("_txns") >= min_txns).select("customer_id", "month", "first_name", "last_name")
-    keys = active.select("customer_id", "month")
-
-    def shifted(months: int, flag: str) -> DataFrame:
-        return keys.select("customer_id", F.add_months("month", months).alias("month"), F.lit(1).alias(flag))
+    """Months closing three active calendar months that are followed by an inactive or unknown one.
 
-    loyal = active.join(shifted(1, "_m1"), ["customer_id", "month"]).join(shifted(2, "_m2"), ["customer_id", "month"])
-    with_next = loyal.join(shifted(-1, "_next"), ["customer_id", "month"], "left").withColumn(
-        "next_flag", F.when(F.col("month") >= last_month, F.lit(None)).otherwise(F.coalesce("_next", F.lit(0))).cast("int")
+    Runs over each customer's active months (at most one row per month): a month is
+    loyal when the two active months before it are the two calendar months before
+    it, and the next active month tells whether the following month was active.
+    """
+    last_month = F.trunc(F.lit(as_date(wh.end)), "MM")
+    active = _monthly_counts(wh).where(F.col("_txns") >= min_txns)
+    w = Window.partitionBy("customer_id").orderBy("month")
+    loyal = (F.lag("month", 1).over(w) == F.add_months("month", -1)) & (
+        F.lag("month", 2).over(w) == F.add_months("month", -2)
+    )
+    next_active = F.lead("month").over(w) == F.add_months("month", 1)
+    next_flag = F.when(F.col("month") >= last_month, F.lit(None)).otherwise(F.coalesce(next_active, F.lit(False)).cast("int"))
+    flagged = active.select(
+        "customer_id", "first_name", "last_name", "month", loyal.alias("_loyal"), next_flag.cast("int").alias("next_flag")
     )
-    return with_next.where(F.col("next_flag").isNull() | (F.col("next_flag") == 0)).select(
+    return flagged.where(F.col("_loyal") & (F.col("next_flag").isNull() | (F.col("next_flag") == 0))).select(
         "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"), "month", "next_flag"
     )
 
