@@ -36,49 +36,57 @@ def latest_signups(signups: DataFrame) -> DataFrame:
 
 
 def customer_day_states(signups: DataFrame, changes: DataFrame, last_day=BUSINESS_END) -> DataFrame:
-    """(customer_id, valid_from, segment, score) after all changes of each effective day.
-
-    Changes are applied in order of effective_on, recorded_at, change_id; a null field
-    leaves the attribute unchanged. Changes effective on or before registration amend
-    the first version. The registration day itself always has a state.
+    """(customer_id, day, segment, score and profile) after all changes of each effective day.
+
+    Signups and changes are unioned and shuffled once by customer_id; every later
+    window is partitioned by customer_id (or finer), so they all run in that one
+    stage. The customer's latest signup (by updated_at) opens the history and gives
+    the profile and registration day; changes then apply in order of effective_on,
+    recorded_at, change_id, a null field leaving that attribute unchanged. Changes
+    effective on or before registration amend the first version; changes of
+    customers without a signup, or effective after ``last_day``, are dropped.
     """
+    profile = [F.col(c) for c in _PROFILE]
     base = signups.select(
-        "customer_id",
-        F.col("registered_on").alias("day"),
-        "segment",
-        "score",
+        "customer_id", "segment", "score", *profile, "updated_at",
         F.lit(0).alias("_src"),
         F.lit(None).cast("date").alias("_eff"),
         F.lit(None).cast("timestamp_ntz").alias("_rec"),
         F.lit(None).cast("long").alias("_cid"),
     )
-    applied = (
-        changes.where(F.col("effective_on") <= lit_date(last_day))
-        .join(signups.select("customer_id", "registered_on"), "customer_id")
-        .select(
-            "customer_id",
-            F.greatest("effective_on", "registered_on").alias("day"),
-            "segment",
-            "score",
-            F.lit(1).alias("_src"),
-            F.col("effective_on").alias("_eff"),
-            F.col("recorded_at").alias("_rec"),
-            F.col("change_id").alias("_cid"),
-        )
+    applied = changes.where(F.col("effective_on") <= lit_date(last_day)).select(
+        "customer_id", "segment", "score", *[F.lit(None).cast(signups.schema[c].dataType).alias(c) for c in _PROFILE],
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
+        F.lit(1).alias("_src"),
+        F.col("effective_on").alias("_eff"),
+        F.col("recorded_at").alias("_rec"),
+        F.col("change_id").alias("_cid"),
+    )
+    rows = base.unionByName(applied).repartition("customer_id")
+    # The latest signup of each customer; older signup rows drop out.
+    latest = Window.partitionBy("customer_id", "_src").orderBy(
+        F.col("updated_at").desc(), *[c.asc_nulls_last() for c in profile], "segment", "score"
+    )
+    rows = rows.withColumn("_rank", F.row_number().over(latest)).where((F.col("_src") == 1) | (F.col("_rank") == 1))
+    customer = Window.partitionBy("customer_id")
+    carried = rows.select(
+        "customer_id", "segment", "score", "_src", "_eff", "_rec", "_cid",
+        *[F.max(F.when(F.col("_src") == 0, F.struct(c))).over(customer).getField(c).alias(c) for c in _PROFILE],
+        F.max(F.col("_src") == 0).over(customer).alias("_has_signup"),
+    ).where("_has_signup")
+    carried = carried.withColumn(
+        "day", F.when(F.col("_src") == 0, F.col("registered_on")).otherwise(F.greatest("_eff", "registered_on"))
     )
-    # The signup row opens the history; the feed then overrides field by field.
     ordered = Window.partitionBy("customer_id").orderBy("_src", "_eff", "_rec", "_cid")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = base.unionByName(applied).select(
-        "customer_id",
-        "day",
+    last_of_day = Window.partitionBy("customer_id", "day").orderBy(
+        F.col("_src").desc(), F.col("_eff").desc(), F.col("_rec").desc(), F.col("_cid").desc()
+    )
+    states = carried.select(
+        "customer_id", "day", *_PROFILE,
         F.last("segment", ignorenulls=True).over(running).alias("segment"),
         F.last("score", ignorenulls=True).over(running).alias("score"),
-        F.row_number().over(
-            Window.partitionBy("customer_id", "day").orderBy(
-                F.col("_src").desc(), F.col("_eff").desc(), F.col("_rec").desc(), F.col("_cid").desc()
-            )
-        ).alias("_last_of_day"),
+        F.row_number().over(last_of_day).alias("_last_of_day"),
     )
     return states.where("_last_of_day = 1").drop("_last_of_day")
 
@@ -102,6 +110,7 @@ def versions_from_states(states: DataFrame) -> DataFrame:
         next_from.isNull().alias("is_current"),
         "segment",
         "score",
+        *_PROFILE,
     )
 
 
@@ -115,12 +124,10 @@ def build_customer_versions(
     or score (nulls equal) then differs. Score is clamped to 300-950 and banded into
     a risk level; age counts whole 365-day years up to ``as_of``.
     """
-    signup = latest_signups(signups)
-    versions = versions_from_states(customer_day_states(signup, changes, last_day))
+    versions = versions_from_states(customer_day_states(signups, changes, last_day))
     score = clamp_score(F.col("score"))
     return (
-        versions.join(signup.select("customer_id", *_PROFILE), "customer_id")
-        .withColumn("score", score)
+        versions.withColumn("score", score)
         .withColumn("risk_level", risk_level(F.col("score")))
         .withColumn("age", age_years(F.col("birth_date"), as_of))
         .select(*CUSTOMER_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, in_span, lit_date
+from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.catalogues import channel_id_for_code
 
 POSITION_COLUMNS = [
@@ -135,30 +136,41 @@ def snapshot_rows(chosen: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def classify_reports(positions: DataFrame, loans: DataFrame, start=BUSINESS_START, end=BUSINESS_END) -> DataFrame:
+    """Every servicing report with its fate: null ``reason`` for the row the fact takes,
+    else 'superseded', 'outside_calendar' or 'unknown_loan'."""
+    known = latest_loans(loans).select(F.col("loan_id").alias("_known_loan"))
+    ranked = latest_reports(positions)
+    return (
+        ranked.join(known, F.col("loan_id") == F.col("_known_loan"), "left")
+        .withColumn(
+            "reason",
+            F.when(F.col("report") > 1, "superseded")
+            .when(~in_span(F.col("snapshot_on"), start, end), "outside_calendar")
+            .when(F.col("_known_loan").isNull(), "unknown_loan"),
+        )
+        .drop("_known_loan", "report")
+    )
+
+
 def build_loan_snapshots(
-    positions: DataFrame, loans: DataFrame, channels: DataFrame, start=BUSINESS_START, end=BUSINESS_END
+    positions: DataFrame, loans: DataFrame, channels: DataFrame, start=BUSINESS_START, end=BUSINESS_END,
+    materialize: bool = False,
 ) -> SnapshotLoad:
     """Loan snapshot fact and the quarantine of set-aside servicing reports.
 
     One row per (loan_id, period_no) from its latest report, kept when the loan is
     known and the snapshot lies in the business span. Older reports of a key are
     quarantined as 'superseded'; fact plus quarantine hold every input row once.
+    With ``materialize`` the classified reports are checkpointed and read once.
     """
     terms = build_loan_terms(loans, channels)
-    known = latest_loans(loans).select(F.col("loan_id").alias("_known_loan"))
-    ranked = latest_reports(positions)
-    latest = ranked.where("report = 1").drop("report")
-    tagged = latest.join(known, F.col("loan_id") == F.col("_known_loan"), "left").withColumn(
-        "reason",
-        F.when(~in_span(F.col("snapshot_on"), start, end), "outside_calendar").when(
-            F.col("_known_loan").isNull(), "unknown_loan"
-        ),
-    ).drop("_known_loan")
-    fact = snapshot_rows(tagged.where(F.col("reason").isNull()).drop("reason"), terms)
-    rejects = tagged.where(F.col("reason").isNotNull()).unionByName(
-        ranked.where("report > 1").drop("report").withColumn("reason", F.lit("superseded"))
-    )
-    return SnapshotLoad(fact=fact, rejects=rejects.select(*POSITION_COLUMNS, "reason"))
+    classified = classify_reports(positions, loans, start, end)
+    if materialize:
+        classified = reliable_checkpoint(classified)
+    fact = snapshot_rows(classified.where(F.col("reason").isNull()).drop("reason"), terms)
+    rejects = classified.where(F.col("reason").isNotNull()).select(*POSITION_COLUMNS, "reason")
+    return SnapshotLoad(fact=fact, rejects=rejects)
 
 
 def latest_snapshot_per_loan(snapshots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, SUCCESS, in_span
+from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.catalogues import channel_cost_for_id, channel_id_for_code, product_ids
 from monedero.operators.merchants import PLACEHOLDER_MERCHANT
 
@@ -124,6 +125,17 @@ class TransactionLoad:
     rejects: DataFrame
 
 
+def classify_events(wallet_txns: DataFrame, signups: DataFrame, products: DataFrame,
+                    rules: TransactionRules = TransactionRules()) -> DataFrame:
+    """Every input row with its fate: a null ``reason`` for the row the fact takes,
+    else why it was set aside ('duplicate' for every later arrival of a txn_id)."""
+    ranked = first_arrivals(wallet_txns)
+    tagged = rejection_reason(signups, products, rules)(ranked)
+    return tagged.withColumn(
+        "reason", F.when(F.col("arrival") > 1, F.lit("duplicate")).otherwise(F.col("reason"))
+    ).drop("arrival")
+
+
 def build_transactions(
     wallet_txns: DataFrame,
     signups: DataFrame,
@@ -131,22 +143,20 @@ def build_transactions(
     merchants: DataFrame,
     channels: DataFrame,
     rules: TransactionRules = TransactionRules(),
+    materialize: bool = False,
 ) -> TransactionLoad:
     """Deduplicate, validate, price and flag wallet events.
 
     One row per txn_id from its earliest arrival, kept when dated inside the business
     span with a known customer and product. Every other input row is quarantined with
     its reason ('duplicate' for the later arrivals), so fact plus quarantine hold each
-    input row exactly once.
+    input row exactly once. With ``materialize`` the classified rows are checkpointed,
+    so writing both the fact and the quarantine reads the events once.
     """
-    ranked = first_arrivals(wallet_txns)
-    tagged = rejection_reason(signups, products, rules)(ranked.where("arrival = 1"))
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason", "arrival")
+    classified = classify_events(wallet_txns, signups, products, rules)
+    if materialize:
+        classified = reliable_checkpoint(classified)
+    accepted = classified.where(F.col("reason").isNull()).drop("reason")
     fact = flag_first_transactions(price_transactions(accepted, merchants, channels)).select(*FACT_COLUMNS)
-    rejects = (
-        tagged.where(F.col("reason").isNotNull())
-        .drop("arrival")
-        .unionByName(ranked.where("arrival > 1").drop("arrival").withColumn("reason", F.lit("duplicate")))
-        .select(*RAW_COLUMNS, "reason")
-    )
+    rejects = classified.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
     return TransactionLoad(fact=fact, rejects=rejects)

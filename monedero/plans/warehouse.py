@@ -23,10 +23,14 @@ from monedero.sources.reader import Sources, read_sources
 class Warehouse:
     """Dimensions, facts and quarantines built from ``sources``."""
 
-    def __init__(self, spark: SparkSession, sources: Sources, start=BUSINESS_START, end=BUSINESS_END, as_of=AS_OF):
+    def __init__(self, spark: SparkSession, sources: Sources, start=BUSINESS_START, end=BUSINESS_END, as_of=AS_OF,
+                 materialize: bool = False):
         self.spark = spark
         self.sources = sources
         self.start, self.end, self.as_of = start, end, as_of
+        # Checkpoint the classified events and reports when both a fact and its
+        # quarantine will be written, so each source is deduplicated once.
+        self.materialize = materialize
 
     @classmethod
     def from_path(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
@@ -73,7 +77,7 @@ class Warehouse:
         s = self.sources
         return build_transactions(
             s.wallet_txns, s.customer_signups, s.products, s.merchants, s.channels,
-            TransactionRules(self.start, self.end),
+            TransactionRules(self.start, self.end), self.materialize,
         )
 
     @property
@@ -87,7 +91,7 @@ class Warehouse:
     @cached_property
     def _snapshots(self):
         s = self.sources
-        return build_loan_snapshots(s.loan_positions, s.loans, s.channels, self.start, self.end)
+        return build_loan_snapshots(s.loan_positions, s.loans, s.channels, self.start, self.end, self.materialize)
 
     @property
     def loan_snapshots(self) -> DataFrame:
