@@ -66,10 +66,10 @@ def _rfm(base: DataFrame, r_desc: bool, f_desc: bool, m_desc: bool, tiles: int)
 
 
 def rfm_segments(wh: Warehouse, as_of=None, tiles: int = 3) -> DataFrame:
-    """RFM tiles as originally defined: all three in ascending order.
+    """RFM tiles as the legacy report defines them: all three in ascending order.
 
     Tile 1 of frequency and spend is therefore the least active third; the tier
-    labels keep their original meaning on top of that.
+    labels keep their legacy meaning on top of that.
     """
     return _rfm(rfm_base(wh, as_of), False, False, False, tiles)
 
@@ -147,7 +147,7 @@ def _monthly_counts(wh: Warehouse) -> DataFrame:
 def churn_risk(wh: Warehouse, min_txns: int = 2) -> DataFrame:
     """Each loyal customer's last month ending a streak of three active months present.
 
-    As originally defined, months without transactions are skipped rather than counted
+    As the legacy report defines it, months without transactions are skipped rather than counted
     as inactive, and the next-month flag is taken after filtering, so it is always null.
     """
     w = Window.partitionBy("customer_id").orderBy("month")

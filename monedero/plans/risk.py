@@ -1,7 +1,7 @@
 """Credit-risk analyses over the loan snapshot fact.
 
 Two families live here. The as-written analyses reproduce the warehouse's
-original report definitions, including their known quirks (summing snapshot
+legacy report definitions, including their known quirks (summing snapshot
 measures over periods, ranking snapshots, reading the snapshot month as the
 vintage). The corrected analyses answer the question each title asks, usually
 on each loan's latest snapshot.
@@ -65,7 +65,7 @@ def _segment_delinquency(per_loan: DataFrame, wh: Warehouse, low: int, high: int
 
 
 def delinquency_by_segment(wh: Warehouse, low: int = 20, high: int = 50) -> DataFrame:
-    """Delinquency per segment summed over every snapshot, with the original volume label."""
+    """Delinquency per segment summed over every snapshot, with the legacy volume label."""
     per_loan = wh.loan_snapshots.groupBy("loan_id", "customer_id").agg(
         F.sum("overdue").alias("overdue"),
         F.sum("balance").alias("balance"),
@@ -106,7 +106,7 @@ def portfolio_by_dpd_bucket(wh: Warehouse) -> DataFrame:
 
 
 def vintage_curve(wh: Warehouse) -> DataFrame:
-    """Arrears rate by snapshot month label and months on book (the original labelling)."""
+    """Arrears rate by snapshot month label and months on book (the legacy labelling)."""
     s = wh.loan_snapshots
     return (
         s.groupBy(
@@ -264,7 +264,7 @@ def _recent_activity(wh: Warehouse, days: int) -> DataFrame:
 def active_loans_low_activity(wh: Warehouse, days: int = 60, below: int = 2) -> DataFrame:
     """Open loans (earliest open snapshot) whose borrowers had a few recent transactions.
 
-    As originally defined: the earliest qualifying snapshot is used, and borrowers
+    As the legacy report defines it: the earliest qualifying snapshot is used, and borrowers
     without any recent transaction drop out of the inner join.
     """
     open_rows = wh.loan_snapshots.where(
@@ -307,7 +307,7 @@ def _rolling_disbursement(monthly: DataFrame, rows: int, *extra: str) -> DataFra
 
 
 def disbursement_rolling_average(wh: Warehouse, rows: int = 3) -> DataFrame:
-    """Monthly disbursement summed over every snapshot (as originally defined) with a rolling mean."""
+    """Monthly disbursement summed over every snapshot (as the legacy report does) with a rolling mean."""
     monthly = wh.loan_snapshots.groupBy(
         F.year("disbursed_on").alias("year"), F.month("disbursed_on").alias("month")
     ).agg(F.sum("principal").cast("decimal(24,2)").alias("total_disbursed"))

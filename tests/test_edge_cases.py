@@ -168,7 +168,7 @@ def test_rfm_tiles_seven_customers(spark):
     out = behaviour.rfm_segments(_tx_warehouse(spark, rows, signups)).collect()
     sizes = [sum(1 for r in out if r["f_tile"] == t) for t in (1, 2, 3)]
     assert sizes == [3, 2, 2]
-    # Ascending frequency: the least active third is tile 1 in the original definition.
+    # Ascending frequency: the least active third is tile 1 in the legacy definition.
     assert {r["customer_id"] for r in out if r["f_tile"] == 1} == {"C0", "C1", "C2"}
     corrected = behaviour.rfm_segments_corrected(_tx_warehouse(spark, rows, signups)).collect()
     assert {r["customer_id"] for r in corrected if r["f_tile"] == 1} == {"C6", "C5", "C4"}
