@@ -2,8 +2,9 @@
 
 ``start_position_upserts`` merges each micro-batch of landed reports into the
 stored snapshot table with the incremental merge rule (a stored key changes only
-for a strictly newer report), publishing one version per micro-batch so replays
-are skipped and restarts resume cleanly.
+for a strictly newer report), rewriting only the snapshot months the batch touches
+and publishing one version per micro-batch, so replays are skipped and restarts
+resume cleanly.
 
 ``start_write_off_alerts`` keeps, per loan, the latest report of every period in
 Spark's state store (``applyInPandasWithState``). After each micro-batch the
@@ -24,28 +25,28 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, in_span
 from monedero.operators.loans import WRITTEN_OFF, build_loan_terms, loan_status
-from monedero.plans.incremental import position_merge
+from monedero.plans.incremental import upsert_position_reports
 from monedero.sources.reader import Sources
 from monedero.sources.schemas import LOAN_POSITIONS
-from monedero.sources.versioned import VersionedStore
+from monedero.sources.versioned import PartitionedTables, VersionedStore
 from monedero.streaming.transactions import UpsertSink, landed_stream
 
 
 class PositionUpserts:
+    """Micro-batch N upserts its reports as version N + 1 of the month-partitioned table."""
+
     def __init__(self, spark: SparkSession, sources: Sources, store_dir: str):
-        self.store = VersionedStore(spark, store_dir)
-        self.merge = position_merge(sources)
+        self.tables = PartitionedTables(VersionedStore(spark, store_dir))
+        self.terms = build_loan_terms(sources.loans, sources.channels)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if self.store.is_published(version):
+        if self.tables.store.is_published(version):
             return
-        current = self.store.current()
-        state = None if current is None else {"loan_snapshots": self.store.read("loan_snapshots", current)}
-        merged = self.merge(state, {"loan_positions": batch})
-        for table, df in merged.items():
-            self.store.write(df, version, table)
-        self.store.publish(version, {"batch_id": batch_id, "tables": sorted(merged)})
+        upsert_position_reports(self.tables, batch, self.terms, version, {"batch_id": batch_id})
+
+    def read(self) -> DataFrame:
+        return self.tables.read("loan_snapshots")
 
 
 def start_position_upserts(
