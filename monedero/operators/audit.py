@@ -115,3 +115,39 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def load_summary(sources: Sources) -> DataFrame:
     """Row counts of every source table and their total."""
     return row_counts({name: sources.table(name) for name in SOURCE_SCHEMAS})
+
+
+# Reference SQL (DuckDB) for the load summary over the source tables.
+LOAD_SUMMARY_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_SCHEMAS)
+    + ") SELECT table_name, row_count FROM c UNION ALL SELECT 'TOTAL', sum(row_count) FROM c"
+)
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        cols = ", ".join(key)
+        parts.append(
+            f"SELECT 'primary_key', '{table}', '{'+'.join(key)}', "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table}))"
+        )
+    for table, columns in NOT_NULL.items():
+        for column in columns:
+            parts.append(f"SELECT 'not_null', '{table}', '{column}', count(*) FILTER (WHERE {column} IS NULL) FROM {table}")
+    for table, limits in MAX_LENGTHS.items():
+        for column, limit in limits.items():
+            parts.append(f"SELECT 'max_length', '{table}', '{column}', count(*) FILTER (WHERE length({column}) > {limit}) FROM {table}")
+    for table, column, target, target_column in FOREIGN_KEYS:
+        if target_column is None:
+            orphan = f"{column} NOT BETWEEN 1 AND (SELECT count(*) FROM {target})"
+        else:
+            orphan = f"{column} NOT IN (SELECT {target_column} FROM {target} WHERE {target_column} IS NOT NULL)"
+        parts.append(f"SELECT 'foreign_key', '{table}', '{column}', count(*) FROM {table} WHERE {column} IS NOT NULL AND {orphan}")
+    body = " UNION ALL ".join(parts)
+    return f"SELECT col0 AS rule_type, col1 AS table_name, col2 AS column_name, CAST(col3 AS BIGINT) AS violations FROM ({body}) t(col0, col1, col2, col3)"
+
+
+# Reference SQL (DuckDB) for the constraint audit, one SELECT per declared rule.
+AUDIT_CONSTRAINTS_SQL = _audit_sql()

@@ -178,28 +178,44 @@ def latest_snapshot_per_loan(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("loan_id").agg(F.max_by(F.struct(*snapshots.columns), "period_no").alias("_s")).select("_s.*")
 
 
+def expected_periods(terms: DataFrame, end=BUSINESS_END) -> DataFrame:
+    """The servicing schedule of each loan: periods k = 0 .. n + 2 dated disbursement + 30k.
+
+    Periods after ``end`` are not due yet. Each period carries the instalments due by
+    then (min(k, n)) and the scheduled cumulative interest round(P x tea / 12 x k, 4),
+    the effective rate divided by 12 as the book computes it.
+    """
+    k = F.col("k")
+    return (
+        terms.select(
+            "loan_id", "disbursed_on", "principal", "tea", "instalments_total",
+            F.explode(F.sequence(F.lit(0), F.col("instalments_total").cast("int") + 2)).alias("k"),
+        )
+        .select(
+            "loan_id",
+            k.cast("smallint").alias("period_no"),
+            F.date_add("disbursed_on", k * 30).alias("expected_on"),
+            F.least(k, F.col("instalments_total").cast("int")).cast("smallint").alias("instalments_due"),
+            F.round(F.col("principal") * F.col("tea") / 12 * k, 4).cast("decimal(12,4)").alias("scheduled_interest"),
+        )
+        .where(F.col("expected_on") <= lit_date(end))
+    )
+
+
 def missing_loan_positions(terms: DataFrame, snapshots: DataFrame, end=BUSINESS_END) -> DataFrame:
     """Expected servicing periods without a report.
 
-    Periods k = 0 .. n + 2 dated disbursement + 30k up to ``end``, none after the first
-    reported period that is written off, paid off or at zero balance.
+    Periods of the schedule up to ``end``, none after the first reported period that
+    is written off, paid off or at zero balance.
     """
     final = (
         snapshots.where(F.col("status_key").isin(WRITTEN_OFF, PAID_OFF) | (F.col("balance") == 0))
         .groupBy("loan_id")
         .agg(F.min("period_no").alias("_final_period"))
     )
-    expected = terms.select(
-        "loan_id",
-        "disbursed_on",
-        F.explode(F.sequence(F.lit(0), F.col("instalments_total").cast("int") + 2)).alias("k"),
-    ).select(
-        "loan_id",
-        F.col("k").cast("smallint").alias("period_no"),
-        F.date_add("disbursed_on", F.col("k") * 30).alias("expected_on"),
-    ).where(F.col("expected_on") <= lit_date(end))
     return (
-        expected.join(final, "loan_id", "left")
+        expected_periods(terms, end)
+        .join(final, "loan_id", "left")
         .where(F.col("_final_period").isNull() | (F.col("period_no") <= F.col("_final_period")))
         .join(snapshots.select("loan_id", "period_no"), ["loan_id", "period_no"], "left_anti")
         .select("loan_id", "period_no", "expected_on")

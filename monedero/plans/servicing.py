@@ -10,7 +10,7 @@ from monedero.operators.customers import check_customer_versions as _check_custo
 from monedero.operators.loans import check_loan_snapshot_invariants as _check_snapshots
 from monedero.operators.loans import missing_loan_positions as _missing_positions
 from monedero.operators.rolls import repayment_probability, roll_balances, roll_dpd
-from monedero.plans.warehouse import Warehouse
+from monedero.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 
 def roll_dpd_from_moves(wh: Warehouse) -> DataFrame:
@@ -78,3 +78,35 @@ def check_customer_versions(wh: Warehouse, customers: DataFrame | None = None) -
 def check_loan_snapshot_invariants(wh: Warehouse) -> DataFrame:
     """Rising balances and periods after a final status in the snapshot fact."""
     return _check_snapshots(wh.loan_snapshots)
+
+
+# Reference SQL (DuckDB) for the jobs above, appended to the warehouse CTEs.
+MISSING_LOAN_POSITIONS_SQL = WAREHOUSE_SQL + """
+, sched AS (SELECT loan_id, disbursed_on, unnest(generate_series(0, instalments_total + 2)) AS k FROM loan_terms),
+fin AS (SELECT loan_id, min(period_no) AS fp FROM loan_snapshots WHERE status_key IN (5, 6) OR balance = 0 GROUP BY 1)
+SELECT e.loan_id, CAST(e.k AS SMALLINT) AS period_no, e.disbursed_on + CAST(30 * e.k AS INTEGER) AS expected_on
+FROM sched e LEFT JOIN fin f ON f.loan_id = e.loan_id
+WHERE e.disbursed_on + CAST(30 * e.k AS INTEGER) <= DATE '2024-12-31' AND (f.fp IS NULL OR e.k <= f.fp)
+  AND NOT EXISTS (SELECT 1 FROM loan_snapshots s WHERE s.loan_id = e.loan_id AND s.period_no = e.k)"""
+
+ATTACH_CUSTOMER_VERSION_ASOF_SQL = WAREHOUSE_SQL + """
+SELECT t.txn_id, t.customer_id, t.txn_date, c.version_no, c.segment, c.risk_level
+FROM transactions t LEFT JOIN customers c
+  ON c.customer_id = t.customer_id AND c.valid_from <= t.txn_date AND (c.valid_to IS NULL OR t.txn_date <= c.valid_to)"""
+
+CHECK_CUSTOMER_VERSIONS_SQL = WAREHOUSE_SQL + """
+, o AS (SELECT customer_id, version_no, valid_from, lag(valid_to) OVER w AS p_to, lag(version_no) OVER w AS p_no
+        FROM customers WINDOW w AS (PARTITION BY customer_id ORDER BY version_no))
+SELECT customer_id, version_no, CASE WHEN p_to IS NULL OR valid_from <= p_to THEN 'overlap' ELSE 'gap' END AS problem
+FROM o WHERE p_no IS NOT NULL AND (p_to IS NULL OR valid_from <= p_to OR valid_from > p_to + 1)
+UNION ALL
+SELECT customer_id, 1, 'current_count' FROM customers GROUP BY customer_id
+HAVING count(*) FILTER (WHERE is_current) <> 1"""
+
+CHECK_LOAN_SNAPSHOT_INVARIANTS_SQL = WAREHOUSE_SQL + """
+, o AS (SELECT loan_id, period_no, balance > lag(balance) OVER w AS rise,
+               max(CASE WHEN status_key IN (5, 6) THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY loan_id ORDER BY period_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after
+        FROM loan_snapshots WINDOW w AS (PARTITION BY loan_id ORDER BY period_no))
+SELECT loan_id, period_no, 'balance_rise' AS problem FROM o WHERE rise
+UNION ALL SELECT loan_id, period_no, 'after_final' FROM o WHERE after = 1"""

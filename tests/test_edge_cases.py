@@ -261,3 +261,21 @@ def test_month_end_portfolio_states(spark):
     assert rows[(day("2023-03-31"), 2)] == 1
     assert rows[(day("2024-12-31"), 2)] == 1
     assert sum(rows.values()) == 24
+
+
+def test_expected_periods_schedule(spark):
+    from monedero.operators.loans import build_loan_terms, expected_periods
+    from builders import CHANNELS
+
+    loans = spark.createDataFrame(
+        [("L1", "C1", "PRD001", 1, day("2024-11-01"), D("1000.00"), D("1.2000"), 60, False, ts("2024-11-01 00:00:00"))],
+        "loan_id string, customer_id string, product_id string, channel_code int, disbursed_on date, "
+        "principal decimal(14,2), tea decimal(6,4), term_days smallint, refinanced boolean, recorded_at timestamp_ntz",
+    )
+    channels = spark.createDataFrame(CHANNELS, "channel_id string, channel_name string, channel_type string, platform string, op_cost decimal(8,4)")
+    rows = expected_periods(build_loan_terms(loans, channels), "2024-12-31").orderBy("period_no").collect()
+    # 60 days: two instalments; only periods dated up to the end are listed.
+    assert [(r["period_no"], r["expected_on"], r["instalments_due"]) for r in rows] == [
+        (0, day("2024-11-01"), 0), (1, day("2024-12-01"), 1), (2, day("2024-12-31"), 2)
+    ]
+    assert rows[2]["scheduled_interest"] == D("200.0000")
