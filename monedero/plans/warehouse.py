@@ -328,3 +328,64 @@ FROM transactions GROUP BY 1, 2"""
 FIRST_WRITE_OFFS_SQL = WAREHOUSE_SQL + """
 SELECT loan_id, customer_id, period_no, snapshot_on, dpd FROM loan_snapshots WHERE status_key = 5
 QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY period_no) = 1"""
+
+
+class PublishedWarehouse(Warehouse):
+    """The warehouse read from a version published by the full-refresh load.
+
+    Analyses then read the stored, already deduplicated and priced tables instead of
+    rebuilding them from the raw feeds; the transaction fact is stored by month.
+    Loan terms are not published and still come from ``sources``.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, sources: Sources, version: int | None = None, **kwargs):
+        from monedero.sources.versioned import VersionedStore
+
+        super().__init__(spark, sources, **kwargs)
+        self.store = VersionedStore(spark, warehouse_dir)
+        self.version = self.store.current() if version is None else version
+        if self.version is None:
+            raise FileNotFoundError(f"no published warehouse under {warehouse_dir}")
+
+    def _read(self, table: str) -> DataFrame:
+        return self.store.read(table, self.version)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._read("calendar")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._read("customers")
+
+    @cached_property
+    def merchants(self) -> DataFrame:
+        return self._read("merchants")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._read("products")
+
+    @property
+    def channels(self) -> DataFrame:
+        return self._read("channels")
+
+    @property
+    def loan_statuses(self) -> DataFrame:
+        return self._read("loan_statuses")
+
+    @property
+    def transactions(self) -> DataFrame:
+        return self._read("transactions").drop("txn_month")
+
+    @property
+    def transaction_rejects(self) -> DataFrame:
+        return self._read("transaction_rejects")
+
+    @property
+    def loan_snapshots(self) -> DataFrame:
+        return self._read("loan_snapshots")
+
+    @property
+    def position_rejects(self) -> DataFrame:
+        return self._read("position_rejects")
