@@ -7,6 +7,8 @@ expressions, so facts never need a join, let alone a shuffle, to resolve them.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,18 @@ def literal_map(pairs) -> Column:
     return F.create_map(*items)
 
 
+# Collected catalogues, per catalogue DataFrame object, for as long as that object lives.
+_COLLECTED: "weakref.WeakKeyDictionary[DataFrame, list]" = weakref.WeakKeyDictionary()
+
+
 def channel_positions(channels: DataFrame) -> list:
     """Channels in channel_id order; position p (1-based) is the code used by the feeds."""
-    rows = collect_catalogue(channels.select("channel_id", "op_cost"), "channel_id")
-    if not rows:
-        raise ValueError("the channel catalogue is empty")
-    return rows
+    if channels not in _COLLECTED:
+        rows = collect_catalogue(channels.select("channel_id", "op_cost"), "channel_id")
+        if not rows:
+            raise ValueError("the channel catalogue is empty")
+        _COLLECTED[channels] = rows
+    return _COLLECTED[channels]
 
 
 def channel_id_for_code(code: Column, channels: DataFrame) -> Column:
