@@ -93,6 +93,8 @@ roll_dpd_from_moves = _analysis(servicing.roll_dpd_from_moves)
 roll_balances = _analysis(servicing.roll_balances_from_feed)
 check_customer_versions = _analysis(servicing.check_customer_versions)
 check_loan_snapshot_invariants = _analysis(servicing.check_loan_snapshot_invariants)
+loan_schedule = _analysis(servicing.loan_schedule)
+segment_migration = _analysis(servicing.segment_migration)
 
 # Credit risk.
 delinquency_by_segment = _analysis(risk.delinquency_by_segment)

@@ -196,7 +196,8 @@ def expected_periods(terms: DataFrame, end=BUSINESS_END) -> DataFrame:
             k.cast("smallint").alias("period_no"),
             F.date_add("disbursed_on", k * 30).alias("expected_on"),
             F.least(k, F.col("instalments_total").cast("int")).cast("smallint").alias("instalments_due"),
-            F.round(F.col("principal") * F.col("tea") / 12 * k, 4).cast("decimal(12,4)").alias("scheduled_interest"),
+            # Multiply first and divide once, so no rounded intermediate is scaled by k.
+            F.round(F.col("principal") * F.col("tea") * k / 12, 4).cast("decimal(12,4)").alias("scheduled_interest"),
         )
         .where(F.col("expected_on") <= lit_date(end))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monedero.operators.customers import attach_customer_version_asof as _attach_asof
 from monedero.operators.customers import check_customer_versions as _check_customers
 from monedero.operators.loans import check_loan_snapshot_invariants as _check_snapshots
+from monedero.operators.loans import expected_periods as _expected_periods
 from monedero.operators.loans import missing_loan_positions as _missing_positions
 from monedero.operators.rolls import repayment_probability, roll_balances, roll_dpd
 from monedero.plans.warehouse import WAREHOUSE_SQL, Warehouse
@@ -110,3 +111,51 @@ CHECK_LOAN_SNAPSHOT_INVARIANTS_SQL = WAREHOUSE_SQL + """
         FROM loan_snapshots WINDOW w AS (PARTITION BY loan_id ORDER BY period_no))
 SELECT loan_id, period_no, 'balance_rise' AS problem FROM o WHERE rise
 UNION ALL SELECT loan_id, period_no, 'after_final' FROM o WHERE after = 1"""
+
+
+def loan_schedule(wh: Warehouse) -> DataFrame:
+    """Contractual servicing schedule of every loan up to the end of the data.
+
+    One row per loan and expected period: its date, instalments due by then and the
+    scheduled cumulative interest; the basis for completeness checks and for
+    comparing reported interest with the contract.
+    """
+    return _expected_periods(wh.loan_terms, wh.end).select(
+        "loan_id", "period_no", "expected_on", "instalments_due", "scheduled_interest"
+    )
+
+
+def segment_migration(wh: Warehouse) -> DataFrame:
+    """Customer segment transitions per month, from the type-2 customer history.
+
+    Each version after a customer's first records a move from the previous version's
+    segment to its own; moves are counted per month of the change and (from, to)
+    pair, with the number of distinct customers. Versions that only changed the
+    score are not segment moves.
+    """
+    w = Window.partitionBy("customer_id").orderBy("version_no")
+    moves = wh.customers.select(
+        "customer_id", "valid_from", F.lag("segment").over(w).alias("from_segment"), F.col("segment").alias("to_segment"),
+        F.lag("version_no").over(w).alias("_prev"),
+    ).where(F.col("_prev").isNotNull() & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return moves.groupBy(
+        F.year("valid_from").alias("year"), F.month("valid_from").alias("month"), "from_segment", "to_segment"
+    ).agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers"))
+
+
+LOAN_SCHEDULE_SQL = WAREHOUSE_SQL + """
+, sched AS (SELECT loan_id, disbursed_on, principal, tea, instalments_total,
+                   unnest(generate_series(0, instalments_total + 2)) AS k FROM loan_terms)
+SELECT loan_id, CAST(k AS SMALLINT) AS period_no, disbursed_on + CAST(30 * k AS INTEGER) AS expected_on,
+       CAST(least(k, instalments_total) AS SMALLINT) AS instalments_due,
+       CAST(CAST((CAST(principal * tea * k * 1000000 AS HUGEINT) * 2 + 1200) // 2400 AS DECIMAL(18,0)) * 0.0001
+            AS DECIMAL(12,4)) AS scheduled_interest
+FROM sched WHERE disbursed_on + CAST(30 * k AS INTEGER) <= DATE '2024-12-31'"""
+
+SEGMENT_MIGRATION_SQL = WAREHOUSE_SQL + """
+, m AS (SELECT customer_id, valid_from, lag(segment) OVER w AS from_segment, segment AS to_segment,
+               lag(version_no) OVER w AS prev_no
+        FROM customers WINDOW w AS (PARTITION BY customer_id ORDER BY version_no))
+SELECT year(valid_from) AS year, month(valid_from) AS month, from_segment, to_segment,
+       count(*) AS moves, count(DISTINCT customer_id) AS customers
+FROM m WHERE prev_no IS NOT NULL AND from_segment IS DISTINCT FROM to_segment GROUP BY 1, 2, 3, 4"""
