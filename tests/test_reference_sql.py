@@ -4,12 +4,12 @@ import pytest
 
 from compare import assert_same_rows, duck_connection
 from conftest import data_dir
-from monedero.plans import behaviour, profit, risk, trends, warehouse
+from monedero.plans import behaviour, profit, risk, servicing, trends, warehouse
 from monedero.plans.warehouse import Warehouse
 
 ANALYSES = [
     (module, name[: -len("_SQL")].lower())
-    for module in (risk, profit, behaviour, trends)
+    for module in (risk, profit, behaviour, trends, servicing)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and name != "WAREHOUSE_SQL"
 ]
