@@ -237,7 +237,8 @@ def jaccard_components(
         sets = [s.tobytes() for chunk in chunks(batch["text"]) for s in shingle_sets(chunk, width)]
         return {"name": batch["name"], "component": batch["component"], "shingles": sets}
 
-    texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows, "name")
+    # Candidates grow with the corpus, so the join is a merge at every size.
+    texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.hint("merge"), "name")
     matrix = map_batches(texts, incidence, "name long, component long, shingles binary")
 
     # Large blocks are dealt into smaller ones; each pair of those meets in one task.
