@@ -8,6 +8,7 @@ fitting bin is found by one walk from the root.
 
 from __future__ import annotations
 
+import string
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from monedero.llm.corpus import map_batches, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 8_192
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -28,7 +29,9 @@ class WordEncoder:
     """Token ids of a tokenizer that drops white space, remembered word by word.
 
     Such a tokenizer never joins tokens across white space, so a text's ids are those of its
-    words in order. Each distinct word is tokenized once for as long as it stays cached.
+    words in order. Each distinct word is tokenized once for as long as it stays cached. When
+    the tokenizer also folds case and marks word ends, words that differ only in case or in
+    closing punctuation share the ids of their letters.
     """
 
     def __init__(self, path: str):
@@ -42,6 +45,11 @@ class WordEncoder:
         special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.unsplit = (*special, "\x1c", "\x1d", "\x1e", "\x1f")
         self.known: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if suffix and self._whole("Ab.,") == self._whole("ab") + self._whole(".,"):
+            self.ends_word[[token for text, token in vocabulary.items() if text.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; null is an empty text."""
@@ -49,15 +57,35 @@ class WordEncoder:
             self.known.clear()
         texts = [text or "" for text in texts]
         split = [text.split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        self._learn(set().union(*split).difference(self.known))
         known = self.known.__getitem__
         return [
             self._whole(text) if any(mark in text for mark in self.unsplit) else b"".join(map(known, words))
             for text, words in zip(texts, split)
         ]
 
+    def _learn(self, new: set[str]) -> None:
+        """Tokenize the words ``new``."""
+        parts = {}
+        if self.ends_word.any():
+            for word in new:
+                letters = word.rstrip(string.punctuation)
+                if letters.isalpha():
+                    parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        plain = list({letters for letters, _ in parts.values()}.difference(self.known))
+        for start in range(0, len(plain), 1000):
+            ids = np.frombuffer(self._whole(" ".join(plain[start : start + 1000])), dtype="<u4")
+            ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            if len(ends) != len(plain[start : start + 1000]) + 1:  # folding case split a letter in two
+                self.known.update((word, self._whole(word)) for word in plain[start : start + 1000])
+                continue
+            raw = ids.tobytes()
+            self.known.update(zip(plain[start : start + 1000], (raw[a:b] for a, b in zip(ends, ends[1:]))))
+        others = [*new.difference(parts), *{tail for _, tail in parts.values()}.difference(self.known)]
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        self.known.update({word: self.known[letters] + self.known[tail] for word, (letters, tail) in parts.items()})
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
