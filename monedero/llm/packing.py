@@ -70,7 +70,7 @@ class WordEncoder:
         if self.ends_word.any():
             for word in new:
                 letters = word.rstrip(string.punctuation)
-                if letters.isalpha():
+                if letters.lower().isalpha():  # a few letters fold to a letter and a mark
                     parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
         plain = list({letters for letters, _ in parts.values()}.difference(self.known))
         for start in range(0, len(plain), 1000):

@@ -213,7 +213,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
     magic = F.lit(MAGIC).cast("binary")
     rebuilt = F.aggregate(
-        F.slice("parts", 2, (1 << 31) - 1), F.col("parts")[0]["value"], lambda text, part: F.concat(text, magic, part["value"])
+        F.slice("parts", F.lit(2), F.size("parts")), F.col("parts")[0]["value"], lambda text, part: F.concat(text, magic, part["value"])
     )
     first = F.col("parts")[0]
     return _parse(
