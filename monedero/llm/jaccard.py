@@ -29,7 +29,7 @@ from monedero.llm.components import connected_components
 from monedero.llm.corpus import join_splitting_hot_keys, map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 4_000
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -189,31 +189,42 @@ def _candidates(digested: DataFrame) -> DataFrame:
 def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all rows of a block which reach each other.
 
-    Multiplies one row at a time with the rows not reached yet, over the block's own columns.
+    Multiplies one row at a time with the rows not reached yet. Two linked rows share a column
+    among the rarest few of each, as the rest is smaller than the overlap they need; only rows
+    found through those columns are multiplied, so a passage common to the block costs nothing.
     """
     sizes = np.array([len(s) for s in sets])
-    columns = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    row = np.zeros(columns.max() + 1 if len(columns) else 0, dtype=np.int32)
-    left = np.arange(len(sets))
-    cells, cell_starts = columns, starts[:-1]
-    links = []
-    while len(left) > 1:
-        reached = [int(left[0])]
-        left, drop = left[1:], True
-        while reached and len(left):
+    columns, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    by_rarity = np.argsort(np.argsort(count, kind="stable"), kind="stable")
+    columns = by_rarity[columns]
+    rare = []
+    for i, size in enumerate(sizes.tolist()):
+        few = size - -(-percent * size // 100) + 1
+        rare.append(np.sort(columns[starts[i] : starts[i + 1]])[:few])
+    owner = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
+    flat = np.concatenate(rare)
+    order = np.argsort(flat, kind="stable")
+    holders, first = owner[order], np.searchsorted(flat[order], np.arange(len(count) + 1))
+
+    left, row, links = np.ones(len(sets), dtype=bool), np.zeros(len(count), dtype=np.int32), []
+    for root in range(len(sets)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
             current = reached.pop()
-            if drop:
-                cells = np.concatenate([columns[starts[i] : starts[i + 1]] for i in left])
-                cell_starts = np.concatenate([[0], np.cumsum(sizes[left])[:-1]])
-            own = columns[starts[current] : starts[current + 1]]
-            row[own] = 1
-            overlap = np.add.reduceat(row[cells], cell_starts)
-            row[own] = 0
-            linked = 100 * overlap >= percent * (sizes[current] + sizes[left] - overlap)
-            links += [(current, int(i)) for i in left[linked]]
-            reached += left[linked].tolist()
-            left, drop = left[~linked], bool(linked.any())
+            near = np.concatenate([holders[first[c] : first[c + 1]] for c in rare[current].tolist()])
+            near = np.unique(near[left[near]])
+            if len(near):
+                cells = np.concatenate([columns[starts[i] : starts[i + 1]] for i in near.tolist()])
+                own = columns[starts[current] : starts[current + 1]]
+                row[own] = 1
+                overlap = np.add.reduceat(row[cells], np.cumsum(sizes[near]) - sizes[near])
+                row[own] = 0
+                near = near[100 * overlap >= percent * (sizes[current] + sizes[near] - overlap)]
+                left[near] = False
+                links += [(current, i) for i in near.tolist()]
+                reached += near.tolist()
     return links
 
 
