@@ -85,7 +85,7 @@ def _reference_rule(sources: Sources, table: str, column: str, target: str, targ
         positions = len(channel_positions(sources.table(target)))
         orphans = rows.where(~F.col(column).between(1, positions))
     else:
-        keys = sources.table(target).select(F.col(target_column).alias("_target")).distinct()
+        keys = sources.table(target).select(F.col(target_column).alias("_target"))
         orphans = rows.join(keys, F.col(column) == F.col("_target"), "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit("foreign_key").alias("rule_type"), F.lit(table).alias("table_name"),

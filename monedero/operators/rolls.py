@@ -49,43 +49,26 @@ def repayment_probability(score) -> F.Column:
 
 
 def roll_balances(periods: DataFrame) -> DataFrame:
-    """Roll principal forward period by period and derive the overdue amount.
+    """Principal balance and overdue amount of each loan period, from its number alone.
 
-    ``periods`` has loan_id, period_no, principal, instalment, probability and dpd.
-    For each period after disbursement (period 0 keeps the principal), from the
-    opening balance b: balance = max(0, round(b - instalment x (1 - p / 2), 2)) and
-    overdue = round(b x dpd / 90 x 0.1, 2). A loan has at most a few dozen periods,
-    so each loan's periods are folded in order inside one row with ``aggregate``;
-    no loan ever spans tasks and no window over a large group is needed.
+    ``periods`` has loan_id, period_no, principal, instalment, probability and dpd. Every
+    period from 0 on lowers the balance by instalment x (1 - p / 2), rounded to cents, but not
+    below zero. Overdue is round(opening balance x dpd / 90 x 0.1, 2). A period that was never
+    reported lowers the balance all the same, so gaps in the feed do not matter.
     """
-    per_loan = periods.groupBy("loan_id", "principal", "instalment", "probability").agg(
-        F.sort_array(F.collect_list(F.struct("period_no", "dpd"))).alias("_periods")
-    )
-    step = F.col("instalment").cast("double") * (1 - F.col("probability") / 2)
-    start = F.array().cast("array<struct<period_no:smallint,dpd:int,opening:decimal(14,2),balance:decimal(14,2),overdue:decimal(14,2)>>")
+    step = F.round(F.col("instalment").cast("double") * (1 - F.col("probability") / 2), 2).cast("decimal(14,2)")
 
-    def fold(acc, period):
-        opening = F.coalesce(F.try_element_at(acc, F.lit(-1)).getField("balance"), F.col("principal"))
-        paid = F.greatest(F.lit(0).cast("decimal(14,2)"), F.round(opening.cast("double") - step, 2).cast("decimal(14,2)"))
-        # Period 0 is the disbursement itself: nothing is due yet.
-        balance = F.when(period.getField("period_no") == 0, opening).otherwise(paid)
-        overdue = F.round(opening * period.getField("dpd") / 90 * F.lit(0.1).cast("decimal(2,1)"), 2).cast("decimal(14,2)")
-        row = F.struct(
-            period.getField("period_no").cast("smallint").alias("period_no"),
-            period.getField("dpd").cast("int").alias("dpd"),
-            opening.cast("decimal(14,2)").alias("opening"),
-            balance.alias("balance"),
-            overdue.alias("overdue"),
-        )
-        return F.concat(acc, F.array(row))
+    def after(steps) -> F.Column:
+        return F.greatest(F.lit(0), F.col("principal") - steps * step).cast("decimal(14,2)")
 
-    rolled = per_loan.select("loan_id", "probability", F.explode(F.aggregate("_periods", start, fold)).alias("p"))
-    return rolled.select(
+    opening = after(F.col("period_no").cast("int"))
+    overdue = F.round(opening * F.col("dpd") / 90 * F.lit(0.1).cast("decimal(2,1)"), 2).cast("decimal(14,2)")
+    return periods.select(
         "loan_id",
-        F.col("p.period_no").alias("period_no"),
+        F.col("period_no").cast("smallint").alias("period_no"),
         "probability",
-        F.col("p.dpd").alias("dpd"),
-        F.col("p.opening").alias("opening_balance"),
-        F.col("p.balance").alias("balance"),
-        F.col("p.overdue").alias("overdue"),
+        F.col("dpd").cast("int").alias("dpd"),
+        opening.alias("opening_balance"),
+        after(F.col("period_no").cast("int") + 1).alias("balance"),
+        overdue.alias("overdue"),
     )

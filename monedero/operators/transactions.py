@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, SUCCESS, in_span
+from monedero.functions.joins import join_splitting_hot_keys
 from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.catalogues import channel_cost_for_id, channel_id_for_code, product_ids
 from monedero.operators.merchants import PLACEHOLDER_MERCHANT
@@ -46,8 +47,8 @@ def rejection_reason(known_customers: DataFrame, products: DataFrame, rules: Tra
     products_known = product_ids(products)
 
     def tag(events: DataFrame) -> DataFrame:
-        customers = known_customers.select(F.col("customer_id").alias("_known_customer")).distinct()
-        joined = events.join(customers, F.col("customer_id") == F.col("_known_customer"), "left")
+        customers = known_customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
+        joined = join_splitting_hot_keys(events, customers, ["customer_id"], "left").select(*events.columns, "_known_customer")
         reason = (
             F.when(~in_span(F.to_date("txn_ts"), rules.start, rules.end), "outside_calendar")
             .when(F.col("_known_customer").isNull(), "unknown_customer")

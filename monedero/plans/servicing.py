@@ -19,8 +19,7 @@ def roll_dpd_from_moves(wh: Warehouse) -> DataFrame:
 
     The moves are the differences between consecutive reported periods (the first
     against 0). Folding them with the servicing rule and cutting at write-off or
-    payoff shows where a loan's reported history runs past its final state or
-    disagrees with the rule (``matches`` false).
+    payoff shows where a loan's reported history runs past its final state.
     """
     w = Window.partitionBy("loan_id").orderBy("period_no")
     moves = wh.loan_snapshots.select(
@@ -30,7 +29,6 @@ def roll_dpd_from_moves(wh: Warehouse) -> DataFrame:
     folded = roll_dpd(moves)
     return folded.select(
         "loan_id", "period_no", "dpd_move", "dpd", "reported_dpd", "final_state",
-        (F.col("dpd") == F.col("reported_dpd")).alias("matches"),
     )
 
 

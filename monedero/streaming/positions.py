@@ -10,14 +10,12 @@ resume cleanly.
 Spark's state store (``applyInPandasWithState``). After each micro-batch the
 loan's earliest written-off period is recomputed; when it changes (a new write-off,
 or a correction that moves or removes it) one updated alert row is emitted, and
-an upserting sink keeps the latest alert per loan. A loan in a final status drops
-its state after ``STATE_HORIZON`` without reports, so state stays bounded by the
-open book rather than by every loan ever seen.
+an upserting sink keeps the latest alert per loan. State is kept for every loan ever
+seen, in RocksDB, because a late report may still change which write-off came first.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 import pandas as pd
@@ -27,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, in_span
-from monedero.operators.loans import PAID_OFF, WRITTEN_OFF, build_loan_terms, loan_status
+from monedero.operators.loans import WRITTEN_OFF, build_loan_terms, loan_status
 from monedero.plans.incremental import upsert_position_reports
 from monedero.sources.reader import Sources
 from monedero.sources.schemas import LOAN_POSITIONS
@@ -69,16 +67,12 @@ ALERT_SCHEMA = "loan_id string, customer_id string, period_no smallint, snapshot
 _STATE_SCHEMA = "reports string, alerted string"
 
 
-# A loan in a final status (written off or paid off) forgets its state once no report
-# for it has arrived for this long; corrections in the feed come well within it.
-STATE_HORIZON = dt.timedelta(days=60)
-
-
 def _first_write_off(key, batches, state):
-    """Per-loan state: latest report per period; emit when the first write-off changes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Per-loan state: latest report per period; emit when the first write-off changes.
+
+    The state is kept for good, a few dozen short entries for each loan, so a correction
+    counts however late it arrives.
+    """
     if state.exists:
         reports_json, alerted = state.get
         reports = json.loads(reports_json)
@@ -94,15 +88,11 @@ def _first_write_off(key, batches, state):
             if period not in reports or reported > reports[period]["at"]:
                 reports[period] = {
                     "at": reported, "off": bool(row.status_key == WRITTEN_OFF),
-                    "final": bool(row.status_key in (WRITTEN_OFF, PAID_OFF)),
                     "on": pd.Timestamp(row.snapshot_on).date().isoformat(), "dpd": int(row.dpd), "customer": row.customer_id,
                 }
     written_off = sorted((int(p), r) for p, r in reports.items() if r["off"])
     current = json.dumps(written_off[0]) if written_off else None
     state.update((json.dumps(reports), current))
-    if any(r["final"] for r in reports.values()):
-        latest = max(pd.Timestamp(r["at"]) for r in reports.values()) + STATE_HORIZON
-        state.setTimeoutTimestamp(int(latest.timestamp() * 1000))
     if current == alerted:
         return
     if written_off:
@@ -131,11 +121,9 @@ def start_write_off_alerts(
             loan_status(F.col("period_no"), F.col("instalments_total"), F.col("dpd"), F.col("written_off")),
         )
         .select("loan_id", "customer_id", "period_no", "snapshot_on", "dpd", "reported_at", "status_key")
-        # Watermarks need a zoned timestamp; the feed's local times are read in the session zone.
-        .withColumn("_event_at", F.col("reported_at").cast("timestamp"))
     )
-    alerts = reports.withWatermark("_event_at", f"{STATE_HORIZON.days} days").groupBy("loan_id").applyInPandasWithState(
-        _first_write_off, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    alerts = reports.groupBy("loan_id").applyInPandasWithState(
+        _first_write_off, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     sink = UpsertSink(spark, alerts_dir, "write_off_alerts", ["loan_id"], delete_col="period_no")
     return (

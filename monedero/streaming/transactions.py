@@ -6,9 +6,8 @@ each micro-batch to a fact sink and a quarantine sink:
 * inside a micro-batch the earliest arrival of each txn_id is chosen exactly (a
   row number by ingested_at), which a streaming dedup operator cannot guarantee;
 * across micro-batches a txn_id already taken (accepted, or quarantined for a
-  reason) is dropped. The sinks themselves are the memory of taken ids, and the
-  lookup only reads rows ingested within ``horizon_days`` before the batch, so
-  its cost follows the horizon, not the history;
+  reason) is dropped, however long ago. The sinks themselves are the memory of
+  taken ids; only their id column is read;
 * each micro-batch writes its own ``batch_id=N`` folders with overwrite, so a
   micro-batch replayed after a failure replaces its own output: a restart from
   the checkpoint neither loses nor repeats rows.
@@ -20,7 +19,6 @@ events arrive; an upserting sink keeps the latest value of every day.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +39,6 @@ from monedero.sources.schemas import WALLET_TXNS
 from monedero.sources.versioned import VersionedStore
 
 SINK_FACT_COLUMNS = [c for c in FACT_COLUMNS if c != "is_first_txn"]
-HORIZON_DAYS = 90
 
 
 def landed_stream(spark: SparkSession, landing_glob: str, schema: StructType, files_per_trigger: int) -> DataFrame:
@@ -64,12 +61,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class TransactionIngest:
     """The per-micro-batch work of the ingestion stream."""
 
-    def __init__(self, spark: SparkSession, sources: Sources, sink_dir: str, horizon_days: int = HORIZON_DAYS,
+    def __init__(self, spark: SparkSession, sources: Sources, sink_dir: str,
                  rules: TransactionRules = TransactionRules()):
         self.spark = spark
         self.sources = sources
         self.sink_dir = sink_dir.rstrip("/")
-        self.horizon_days = horizon_days
         self.tag = rejection_reason(sources.customer_signups, sources.products, rules)
 
     @property
@@ -80,32 +76,32 @@ class TransactionIngest:
     def quarantine_dir(self) -> str:
         return f"{self.sink_dir}/quarantine"
 
-    def _taken_ids(self, batch_id: int, since: dt.datetime) -> DataFrame | None:
+    def _taken_ids(self, batch_id: int) -> DataFrame | None:
+        """Ids of all earlier batches: an event sent again counts once however late it comes."""
         parts = []
         fact = _read_or_none(self.spark, self.fact_dir)
         if fact is not None:
-            parts.append(fact.where((F.col("batch_id") < batch_id) & (F.col("ingested_at") >= F.lit(since))).select("txn_id"))
+            parts.append(fact.where((F.col("batch_id") < batch_id)).select("txn_id"))
         rejects = _read_or_none(self.spark, self.quarantine_dir)
         if rejects is not None:
             parts.append(
-                rejects.where((F.col("batch_id") < batch_id) & (F.col("ingested_at") >= F.lit(since))).select("txn_id")
+                rejects.where((F.col("batch_id") < batch_id)).select("txn_id")
             )
         if not parts:
             return None
         taken = parts[0]
         for p in parts[1:]:
             taken = taken.unionByName(p)
-        return taken.distinct()
+        return taken
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            earliest = batch.agg(F.min("ingested_at")).first()[0]
-            if earliest is None:
+            if batch.isEmpty():
                 return
             ranked = first_arrivals(batch)
             candidates = ranked.where("arrival = 1").drop("arrival")
-            taken = self._taken_ids(batch_id, earliest - dt.timedelta(days=self.horizon_days))
+            taken = self._taken_ids(batch_id)
             if taken is not None:
                 candidates = candidates.join(taken, "txn_id", "left_anti")
             tagged = self.tag(candidates)
@@ -126,11 +122,10 @@ def start_transaction_ingest(
     sink_dir: str,
     checkpoint: str,
     files_per_trigger: int = 1,
-    horizon_days: int = HORIZON_DAYS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream; with ``available_now`` it stops once the landing is drained."""
-    ingest = TransactionIngest(spark, sources, sink_dir, horizon_days)
+    ingest = TransactionIngest(spark, sources, sink_dir)
     writer = (
         landed_stream(spark, landing_glob, WALLET_TXNS, files_per_trigger)
         .writeStream.foreachBatch(ingest.process)

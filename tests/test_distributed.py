@@ -150,4 +150,4 @@ def test_audit_and_summary_match_brute_force(spark, wh):
 
 def test_dpd_fold_reproduces_reported_history(wh):
     rolled = servicing.roll_dpd_from_moves(wh)
-    assert rolled.where(~F.col("matches")).count() == 0
+    assert rolled.where(~(F.col("dpd") == F.col("reported_dpd"))).count() == 0
