@@ -74,18 +74,3 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
     """
     sample = bounded_sample(labels.where("label is not null and doc_id is not null"), "doc_id", max_rows)
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-
-
-def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join that adaptive execution can split when one key holds many rows of ``left``.
-
-    A side that was just aggregated by the join keys is already partitioned by them, and
-    Spark then leaves hot partitions whole. One more key, derived from the others, makes it
-    exchange both sides, which is what its skew handling needs.
-    """
-    spread = F.xxhash64(*keys)
-    return (
-        left.withColumn("_spread", spread)
-        .join(right.withColumn("_spread", spread), [*keys, "_spread"], how)
-        .drop("_spread")
-    )

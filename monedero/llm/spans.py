@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monedero.llm.corpus import add_columns, join_splitting_hot_keys, map_batches, stored
+from monedero.functions.joins import join_splitting_hot_keys
+from monedero.llm.corpus import add_columns, map_batches, stored
 from monedero.llm.hashing import LOWER, SEPARATOR, Chunk, chunks, mix, running_hash, span_hash, word_spans
 
 RUN_WORDS = 25
