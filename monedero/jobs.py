@@ -142,6 +142,8 @@ churn_risk = _analysis(behaviour.churn_risk)
 churn_risk_dense = _analysis(behaviour.churn_risk_dense)
 reactivated_customers = _analysis(behaviour.reactivated_customers)
 channel_usage = _analysis(behaviour.channel_usage)
+customer_activation = _analysis(behaviour.customer_activation)
+channel_reliability = _analysis(behaviour.channel_reliability)
 
 # Time trends.
 volume_growth = _analysis(trends.volume_growth)

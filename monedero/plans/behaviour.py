@@ -211,6 +211,52 @@ def reactivated_customers(wh: Warehouse, gap_days: int = 90) -> DataFrame:
     )
 
 
+def customer_activation(wh: Warehouse) -> DataFrame:
+    """First transaction of each customer, whatever its status, and the days it took.
+
+    Days count from registration: negative when the transaction came first, null without one.
+    """
+    first = wh.transactions.groupBy("customer_id").agg(F.min("txn_date").alias("first_txn_on"))
+    return (
+        wh.current_customers.select("customer_id", "registered_on")
+        .join(first, "customer_id", "left")
+        .withColumn("days_to_first_txn", F.datediff("first_txn_on", "registered_on"))
+    )
+
+
+def channel_reliability(wh: Warehouse) -> DataFrame:
+    """Failed and reversed transactions per month and channel, and the main reason for failure.
+
+    Rows are first counted by reason, so the busiest channel reaches the second step as a few
+    rows. Of equally frequent reasons the first in code-point order counts.
+    """
+    month = [F.year("txn_date").alias("year"), F.month("txn_date").alias("month")]
+    failed = F.col("status") == "Fallida"
+    by_reason = (
+        wh.transactions.select(*month, "channel_id", "status", "amount", "response_ms", "failure_reason")
+        .join(wh.channels.select("channel_id", "channel_name"), "channel_id")
+        .groupBy("year", "month", "channel_name", F.when(failed, F.col("failure_reason")).alias("reason"))
+        .agg(
+            F.count("*").alias("txns"),
+            F.count_if(failed).alias("failed"),
+            F.count_if(F.col("status") == "Revertida").alias("reversed"),
+            F.sum(F.when(failed, F.col("amount"))).alias("amount"),
+            F.sum("response_ms").alias("ms"),
+            F.count("response_ms").alias("timed"),
+        )
+    )
+    main = F.min(F.when(F.col("reason").isNotNull(), F.struct(-F.col("failed"), F.col("reason").alias("reason"))))
+    return by_reason.groupBy("year", "month", "channel_name").agg(
+        F.sum("txns").alias("txn_count"),
+        F.sum("failed").alias("failed_count"),
+        F.sum("reversed").alias("reversed_count"),
+        (F.sum("failed") / F.sum("txns")).alias("failure_rate"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,2)").alias("failed_amount"),
+        F.try_divide(F.sum("ms"), F.sum("timed")).alias("mean_response_ms"),
+        main["reason"].alias("top_reason"),
+    )
+
+
 def channel_usage(wh: Warehouse) -> DataFrame:
     """Successful transactions per segment and channel with their share of all of them."""
     per_customer = successful(wh).groupBy("customer_id", "channel_id").agg(F.count(F.lit(1)).alias("_rows"))
@@ -331,6 +377,25 @@ SELECT o.customer_id, c.channel_name, o.txn_date AS reactivated_on, o.previous_o
        CAST(o.txn_date - o.previous_on AS INTEGER) AS gap_days
 FROM o JOIN chan c ON c.channel_id = o.channel_id WHERE o.txn_date - o.previous_on >= 90"""
 
+CUSTOMER_ACTIVATION_SQL = WAREHOUSE_SQL + """
+SELECT c.customer_id, c.registered_on, min(t.txn_date) AS first_txn_on,
+       CAST(min(t.txn_date) - c.registered_on AS INTEGER) AS days_to_first_txn
+FROM cur c LEFT JOIN transactions t ON t.customer_id = c.customer_id GROUP BY 1, 2"""
+
+CHANNEL_RELIABILITY_SQL = WAREHOUSE_SQL + """
+, e AS (SELECT year(t.txn_date) AS year, month(t.txn_date) AS month, c.channel_name, t.*
+        FROM transactions t JOIN chan c ON c.channel_id = t.channel_id)
+, r AS (SELECT year, month, channel_name, failure_reason,
+               row_number() OVER (PARTITION BY year, month, channel_name ORDER BY count(*) DESC, failure_reason) AS place
+        FROM e WHERE status = 'Fallida' AND failure_reason IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT e.year, e.month, e.channel_name, count(*) AS txn_count,
+       count(*) FILTER (status = 'Fallida') AS failed_count, count(*) FILTER (status = 'Revertida') AS reversed_count,
+       (count(*) FILTER (status = 'Fallida'))::DOUBLE / count(*) AS failure_rate,
+       coalesce(sum(amount) FILTER (status = 'Fallida'), 0)::DECIMAL(24, 2) AS failed_amount,
+       avg(response_ms) AS mean_response_ms, max(r.failure_reason) AS top_reason
+FROM e LEFT JOIN r ON r.place = 1 AND r.year = e.year AND r.month = e.month AND r.channel_name = e.channel_name
+GROUP BY 1, 2, 3"""
+
 CHANNEL_USAGE_SQL = WAREHOUSE_SQL + """
 , g AS (SELECT c.segment, ch.channel_name, count(*) AS txn_count
         FROM ok_tx t JOIN cur c ON c.customer_id = t.customer_id JOIN chan ch ON ch.channel_id = t.channel_id
