@@ -30,7 +30,7 @@ from monedero.llm.components import connected_components
 from monedero.llm.corpus import map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
-BLOCK_ROWS = 4_000
+BLOCK_SHINGLES = 3_000_000  # of all rows of a block: 24 MB
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -230,31 +230,31 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def jaccard_components(
-    documents: DataFrame, width: int = 5, percent: int = 80, block_rows: int = BLOCK_ROWS
+    documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Takes ``doc_id`` (integer) and ``text``; returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest doc_id reachable over links. Null, empty and blank texts
-    have no shingles and link with nothing. Sets are named by 64-bit hashes. Blocks of more
-    than ``block_rows`` rows are compared as pairs of smaller blocks, each in its own task.
+    have no shingles and link with nothing. Sets are named by 64-bit hashes. Blocks with
+    more than ``block_shingles`` in all are compared as pairs of smaller ones, each in its own task.
     """
     digest = stored(_candidates(_digest(documents, width, percent)), "shingle-digest")
     own = digest.where("size >= 0").select("doc_id", "set", "size")
     blocks = connected_components(digest.where("size = -2").select(F.col("key").alias("a"), F.col("set").alias("b")))
-    names = own.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("name"))
-    rows = stored(names.join(blocks, names["set"] == blocks["node"]).select("name", "component"), "shingle-blocks")
+    names = own.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("name"), F.max("size").alias("size"))
+    rows = stored(names.join(blocks, names["set"] == blocks["node"]).select("name", "component", "size"), "shingle-blocks")
 
     def incidence(batch):
         sets = [s.tobytes() for chunk in chunks(batch["text"]) for s in shingle_sets(chunk, width)]
         return {"name": batch["name"], "component": batch["component"], "shingles": sets}
 
     # Candidates grow with the corpus, so the join is a merge at every size.
-    texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.hint("merge"), "name")
+    texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.drop("size").hint("merge"), "name")
     matrix = map_batches(texts, incidence, "name long, component long, shingles binary")
 
     # Large blocks are dealt into smaller ones; each pair of those meets in one task.
-    count = rows.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("deals"))
+    count = rows.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("deals"))
     large = stored(count.where("deals > 1"), "large-blocks")
     deal = F.pmod(F.xxhash64("name"), F.col("deals")).cast("int")
     dealt = matrix.join(large, "component", "left").withColumn("deals", F.coalesce("deals", F.lit(1)))

@@ -38,8 +38,8 @@ def shingles(text, width):
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("width, percent, block_rows", [(3, 90, 1000), (5, 80, 1000), (5, 80, 7)])
-def test_jaccard_groups_equal_brute_force(spark, width, percent, block_rows):
+@pytest.mark.parametrize("width, percent, block_shingles", [(3, 90, 10**6), (5, 80, 10**6), (5, 80, 300)])
+def test_jaccard_groups_equal_brute_force(spark, width, percent, block_shingles):
     rng = random.Random(width * percent)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = {}
@@ -59,7 +59,7 @@ def test_jaccard_groups_equal_brute_force(spark, width, percent, block_rows):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     documents = spark.createDataFrame([(i, text, "clash") for i, text in texts.items()], DOCUMENTS)
-    rows = jaccard.jaccard_components(documents, width, percent, block_rows).collect()
+    rows = jaccard.jaccard_components(documents, width, percent, block_shingles).collect()
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in sets.items()}
     assert {r["doc_id"]: r["component_id"] for r in rows} == smallest_reachable(sets, links)
 
