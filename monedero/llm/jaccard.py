@@ -7,7 +7,10 @@ transpose is only needed inside blocks of rows that can overlap enough:
 1. Sizes bound how many n-grams two linked sets can differ in. Each set is cut by hash value
    into more parts than that, so linked sets have at least one part in common. Documents that
    share the hash of a part are candidates; chains of candidates are blocks.
-2. In each block, a row of the matrix is multiplied with all rows not reached yet. Overlaps
+2. A passage common to many short documents can chain them into one large block. Linked sets
+   also share one of their rarest n-grams, whatever the order of rarity, as long as it is the
+   same for both. Chains over those split a large block into its true groups.
+3. In each block, a row of the matrix is multiplied with all rows not reached yet. Overlaps
    are summed, pairs under the size bound are dropped, and reached rows are multiplied next.
 
 No link is lost, and no table holds all pairs of a group of copies: equal sets are one row,
@@ -31,6 +34,8 @@ from monedero.llm.corpus import map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
 BLOCK_SHINGLES = 3_000_000  # of all rows of a block: 24 MB
+ORDERED_SHINGLES = 1_000_000  # common shingles that are told apart by frequency: 9 MB
+_IS_PART, _IS_PAIR = -1, -2  # in place of a size
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -119,12 +124,22 @@ def _links_to_first(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.
     return order, opens, leader
 
 
-def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows of three kinds: a document's set and size, a set's part, and two candidate sets.
+def _pool_parts(part: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows (key, set, kind) of the parts of a batch and of the pairs of sets that share one.
 
     Parts shared inside a batch become candidates at once, so a part that is common to many
     documents leaves each batch as one row.
     """
+    order, opens, leader = _links_to_first(part, owner)
+    part, owner = part[order], owner[order]
+    near = ~opens & (owner != leader)
+    pairs = np.unique(np.stack([owner[near], leader[near]], axis=1), axis=0)
+    kind = np.repeat([_IS_PART, _IS_PAIR], [int(opens.sum()), len(pairs)])
+    return np.concatenate([part[opens], pairs[:, 0]]), np.concatenate([owner[opens], pairs[:, 1]]), kind
+
+
+def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows of three kinds: a document's set and size, a set's part, and two candidate sets."""
 
     def digest(batch):
         own, sizes, part, owner = [], [], [], []
@@ -135,31 +150,26 @@ def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(shingles))
                 part.append(part_hashes(shingles, percent))
                 owner.append(np.full(len(part[-1]), name))
+        key, sets, kind = _pool_parts(np.concatenate(part), np.concatenate(owner))
         own = np.array(own, dtype=np.uint64)
-        part, owner = np.concatenate(part), np.concatenate(owner)
-        order, opens, leader = _links_to_first(part, owner)
-        part, owner = part[order], owner[order]
-        near = ~opens & (owner != leader)
-        pairs = np.unique(np.stack([owner[near], leader[near]], axis=1), axis=0)
-        blank = pa.nulls(int(opens.sum()) + len(pairs), pa.int64())
         return {
-            "key": signed(np.concatenate([own, part[opens], pairs[:, 0]])),
-            "set": signed(np.concatenate([own, owner[opens], pairs[:, 1]])),
-            "doc_id": pa.concat_arrays([batch["doc_id"].cast(pa.int64()), blank]),
-            "size": np.concatenate([sizes, np.full(opens.sum(), -1), np.full(len(pairs), -2)]).astype(np.int64),
+            "key": signed(np.concatenate([own, key])),
+            "set": signed(np.concatenate([own, sets])),
+            "doc_id": pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.nulls(len(key), pa.int64())]),
+            "size": np.concatenate([np.array(sizes, dtype=np.int64), kind]),
         }
 
     return map_batches(documents.select("doc_id", "text"), digest, "key long, set long, doc_id long, size long")
 
 
 def _candidates(digested: DataFrame) -> DataFrame:
-    """Documents' sets as they are, and (key, set) candidates from parts in common."""
+    """The rows of ``digested`` with parts replaced by pairs of sets that share one."""
 
     def link(batches):
         last_key = last_set = None
         for batch in batches:
             key, own, size = (batch[c].to_numpy() for c in ("key", "set", "size"))
-            is_part = size == -1
+            is_part = size == _IS_PART
             key_, own_ = key[is_part], own[is_part]
             if len(key_):
                 carried = last_key is not None and key_[0] == last_key
@@ -179,7 +189,7 @@ def _candidates(digested: DataFrame) -> DataFrame:
                     pa.concat_arrays([rest["key"], pa.array(pairs[:, 0])]),
                     pa.concat_arrays([rest["set"], pa.array(pairs[:, 1])]),
                     pa.concat_arrays([rest["doc_id"], pa.nulls(len(pairs), pa.int64())]),
-                    pa.concat_arrays([rest["size"], pa.array(np.full(len(pairs), -2))]),
+                    pa.concat_arrays([rest["size"], pa.array(np.full(len(pairs), _IS_PAIR))]),
                 ],
                 names=["key", "set", "doc_id", "size"],
             )
@@ -187,6 +197,68 @@ def _candidates(digested: DataFrame) -> DataFrame:
     return digested.repartition("key").sortWithinPartitions("key").mapInArrow(link, digested.schema)
 
 
+def _chains(candidates: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all sets that candidate pairs connect."""
+    pairs = candidates.where(F.col("size") == _IS_PAIR)
+    return connected_components(pairs.select(F.col("key").alias("a"), F.col("set").alias("b")))
+
+
+def _frequencies(matrix: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common shingles, sorted, and the binary logarithm of how many rows each is in.
+
+    Holds the most frequent shingles, ORDERED_SHINGLES at most. All others count as equally
+    rare, which makes blocks larger at worst and loses no link.
+    """
+
+    def count(batch):
+        cells, rows = np.unique(_cells(batch["shingles"]), return_counts=True)
+        return {"cell": signed(cells), "rows": rows}
+
+    counts = map_batches(matrix.select("shingles"), count, "cell long, rows long").groupBy("cell")
+    level = F.floor(F.log2(F.sum("rows"))).cast("int")
+    common = stored(counts.agg(level.alias("level")).where("level > 0"), "common-shingles")
+    lowest, total = 64, 0
+    for level, number in sorted(common.groupBy("level").count().collect(), reverse=True):
+        total += number
+        if total > ORDERED_SHINGLES:
+            break
+        lowest = level
+    table = common.where(F.col("level") >= lowest).toArrow()
+    cells = table["cell"].to_numpy().view(np.uint64)
+    order = np.argsort(cells)
+    return cells[order], table["level"].to_numpy()[order].astype(np.int8)
+
+
+def _cells(shingles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(shingles.to_pylist()), dtype=np.uint64)
+
+
+def _rarest(size: int, percent: int) -> int:
+    """How many of a set's rarest shingles every linked set shares at least one of."""
+    return size - -(-percent * size // 100) + 1
+
+
+def _split_by_rare_shingles(matrix: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the rows (``name``, ``shingles``) that share a rare shingle."""
+    shared = matrix.sparkSession.sparkContext.broadcast(_frequencies(matrix))
+
+    def rare_cells(batch):
+        common, level = shared.value
+        part = []
+        for shingles in batch["shingles"]:
+            cells = np.frombuffer(shingles.as_py(), dtype=np.uint64)
+            rank = np.zeros(len(cells), dtype=np.int8)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, cells), len(common) - 1)
+                rank = np.where(common[at] == cells, level[at], rank)
+            part.append(cells[np.lexsort((cells, rank))[: _rarest(len(cells), percent)]])
+        owner = np.repeat(batch["name"].to_numpy(), [len(p) for p in part])
+        key, rows, kind = _pool_parts(signed(np.concatenate(part)), owner)
+        return {"key": key, "set": rows, "doc_id": pa.nulls(len(key), pa.int64()), "size": kind}
+
+    return _chains(_candidates(map_batches(matrix, rare_cells, "key long, set long, doc_id long, size long")))
+
+
 def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all rows of a block which reach each other.
 
@@ -201,8 +273,7 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     columns = by_rarity[columns]
     rare = []
     for i, size in enumerate(sizes.tolist()):
-        few = size - -(-percent * size // 100) + 1
-        rare.append(np.sort(columns[starts[i] : starts[i + 1]])[:few])
+        rare.append(np.sort(columns[starts[i] : starts[i + 1]])[: _rarest(size, percent)])
     owner = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
     flat = np.concatenate(rare)
     order = np.argsort(flat, kind="stable")
@@ -236,12 +307,13 @@ def jaccard_components(
 
     Takes ``doc_id`` (integer) and ``text``; returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest doc_id reachable over links. Null, empty and blank texts
-    have no shingles and link with nothing. Sets are named by 64-bit hashes. Blocks with
-    more than ``block_shingles`` in all are compared as pairs of smaller ones, each in its own task.
+    have no shingles and link with nothing. Sets are named by 64-bit hashes. Blocks with more
+    than ``block_shingles`` in all are split by their rare shingles; what stays larger is
+    compared as pairs of smaller blocks, each in its own task.
     """
     digest = stored(_candidates(_digest(documents, width, percent)), "shingle-digest")
     own = digest.where("size >= 0").select("doc_id", "set", "size")
-    blocks = connected_components(digest.where("size = -2").select(F.col("key").alias("a"), F.col("set").alias("b")))
+    blocks = _chains(digest)
     names = own.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("name"), F.max("size").alias("size"))
     rows = stored(names.join(blocks, names["set"] == blocks["node"]).select("name", "component", "size"), "shingle-blocks")
 
@@ -251,13 +323,20 @@ def jaccard_components(
 
     # Candidates grow with the corpus, so the join is a merge at every size.
     texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.drop("size").hint("merge"), "name")
-    matrix = map_batches(texts, incidence, "name long, component long, shingles binary")
-
-    # Large blocks are dealt into smaller ones; each pair of those meets in one task.
-    count = rows.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("deals"))
-    large = stored(count.where("deals > 1"), "large-blocks")
+    matrix = stored(map_batches(texts, incidence, "name long, component long, shingles binary"), "shingle-matrix")
+    shingles_in = F.sum("size").alias("shingles_in")
+    large = rows.groupBy("component").agg(shingles_in).where(F.col("shingles_in") > block_shingles)
+    large = stored(large.select("component"), "large-blocks")
+    in_large = matrix.join(large, "component", "left_semi").select("name", "shingles")
+    finer = _split_by_rare_shingles(in_large, percent).toDF("name", "component")
+
+    # What stays large is dealt into smaller blocks; each pair of those meets in one task.
+    deals = finer.join(rows.select("name", "size"), "name").groupBy("component").agg(shingles_in)
+    deals = deals.select("component", F.ceil(F.col("shingles_in") / block_shingles).cast("int").alias("deals"))
+    dealt = in_large.join(finer.join(deals, "component"), "name").unionByName(
+        matrix.join(large, "component", "left_anti").withColumn("deals", F.lit(1))
+    )
     deal = F.pmod(F.xxhash64("name"), F.col("deals")).cast("int")
-    dealt = matrix.join(large, "component", "left").withColumn("deals", F.coalesce("deals", F.lit(1)))
     dealt = dealt.withColumn("mine", deal).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)))
     dealt = dealt.withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")})
 
