@@ -8,8 +8,8 @@ alike share a row or a column, so the transition table stays at a few dozen mega
 tens of thousands of merges.
 
 Every prefix of a correct sequence is correct, and every byte string has one correct sequence.
-Encoding a word therefore keeps one state per byte position and follows the table; decoding
-emits the bytes on the arcs.
+Encoding a word therefore keeps one state per byte position and follows the table, for many
+words at once; decoding emits the bytes on the arcs.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from monedero.llm.corpus import add_columns, map_batches
 
 # How byte-level vocabularies split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
+_LONG_WORD = 64  # bytes; longer words are rare and encoded one by one
 
 
 def byte_symbols() -> dict[str, int]:
@@ -44,16 +45,15 @@ def byte_symbols() -> dict[str, int]:
 
 @dataclass
 class Automaton:
-    """Transition table (one bit for each state and label class) and the arc labels.
+    """Transition table, with one bit for each state and label class.
 
-    ``state[t]`` is where token t leads, ``column[t]`` its label class, ``labels[t]`` its bytes.
+    ``state[t]`` is where token t leads, ``column[t]`` its label class.
     """
 
     table: bytes
     stride: int
     state: list[int]
     column: list[int]
-    labels: list[bytes]
     tokens: dict[bytes, int]
     special: dict[str, int]
     longest: int = field(init=False)
@@ -81,6 +81,78 @@ class Automaton:
         return ids[::-1]
 
 
+class WordTable:
+    """Encodes many words at once: all words take the same step along the table together.
+
+    Tokens are found with a prefix tree. Only its inner nodes have a row of children, so they
+    are numbered first.
+    """
+
+    def __init__(self, automaton: Automaton):
+        self.automaton = automaton
+        tokens = automaton.tokens
+        inner = {token[:i] for token in tokens for i in range(len(token))}
+        number = {prefix: i for i, prefix in enumerate([*sorted(inner), *(t for t in tokens if t not in inner)])}
+        self.child = np.zeros((len(inner), 256), dtype=np.int32)  # 0, the root, is no child
+        for prefix, node in number.items():
+            if prefix:
+                self.child[number[prefix[:-1]], prefix[-1]] = node
+        self.token = np.full(len(number), -1, dtype=np.int32)
+        self.token[[number[token] for token in tokens]] = list(tokens.values())
+        self.bits = np.frombuffer(automaton.table, dtype=np.uint8)
+        self.state, self.column = np.array(automaton.state), np.array(automaton.column)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as 32-bit integers."""
+        short = [word for word in words if 0 < len(word) <= _LONG_WORD]
+        found = iter(self._encode_short(short) if short else [])
+        return [
+            next(found) if 0 < len(word) <= _LONG_WORD else _packed(self.automaton.encode_word(word)) for word in words
+        ]
+
+    def _encode_short(self, words: list[bytes]) -> list[bytes]:
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        size = np.array([len(word) for word in words])
+        ends = np.cumsum(size)
+        starts = ends - size
+        # The token that ends at each byte in a correct sequence, and where it starts.
+        last, begin = np.zeros(len(data), dtype=np.int32), np.zeros(len(data), dtype=np.int64)
+        for step in range(size.max()):
+            origin = (starts + step)[size > step]
+            end = ends[size > step]
+            row = self.state[last[origin - 1]] if step else np.zeros(len(origin), dtype=np.int64)
+            at, node = origin, np.zeros(len(origin), dtype=np.int32)
+            while len(at):
+                node = self.child[node, data[at]]
+                token = self.token[node]
+                some = np.flatnonzero((node > 0) & (token >= 0))
+                label = self.column[token[some]]
+                fits = self.bits[row[some] * self.automaton.stride + (label >> 3)] >> (label & 7) & 1
+                some = some[fits.astype(bool)]
+                last[at[some]], begin[at[some]] = token[some], origin[some]
+                on = np.flatnonzero((node > 0) & (node < len(self.child)) & (at + 1 < end))
+                origin, end, row, at, node = origin[on], end[on], row[on], at[on] + 1, node[on]
+        used, at, start = np.zeros(len(data), dtype=bool), ends - 1, starts
+        while len(at):
+            used[at] = True
+            at = begin[at] - 1
+            at, start = at[at >= start], start[at >= start]
+        ids = last[used].tobytes()
+        bounds = [0, *(4 * np.cumsum(np.add.reduceat(used, starts, dtype=np.int64))).tolist()]
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+def arc_labels(path: str) -> list[bytes]:
+    """The bytes that each token id of a byte-level BPE tokenizer file stands for."""
+    with open(path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    symbols = byte_symbols()
+    texts = {token: bytes(map(symbols.get, text)) for text, token in tokenizer["model"]["vocab"].items()
+             if symbols.keys() >= set(text)}
+    texts |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
+    return [texts.get(token, b"") for token in range(max(texts) + 1)]
+
+
 def compile_merges(path: str) -> Automaton:
     """Build the automaton of a byte-level BPE tokenizer file."""
     with open(path, encoding="utf-8") as file:
@@ -128,66 +200,47 @@ def compile_merges(path: str) -> Automaton:
     stride = (len(column_users) + 7) // 8
     table = table[: len(row_users), :stride]
 
-    labels = [b""] * size
-    for label, token in tokens.items():
-        labels[token] = label
-    for content, token in special.items():
-        labels[token] = content.encode()
-    return Automaton(table.tobytes(), stride, state.tolist(), column.tolist(), labels, tokens, special)
-
-
-class _AfterSpace(dict):
-    """Ids of what follows a single space up to the next one, encoded on first use."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, rest: str) -> bytes:
-        self[rest] = ids = self.encode(" " + rest)
-        return ids
+    return Automaton(table.tobytes(), stride, state.tolist(), column.tolist(), tokens, special)
 
 
 class TextEncoder:
-    """Splits texts into words, encodes them, and remembers what it has encoded."""
+    """Splits texts into words, encodes new ones together, and remembers them."""
 
     def __init__(self, automaton: Automaton):
-        self.automaton = automaton
+        self.table = WordTable(automaton)
+        self.special = automaton.special
         self.words = regex.compile(WORD_PATTERN)
         self.unusual_space = re.compile(r"[^\S\n ]")
-        self.special = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")")
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, bytes] = {}
-        self.after_space = _AfterSpace(self._split_and_encode)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers; special tokens count wherever they stand."""
-        if any(special in text for special in self.automaton.special):
-            parts = self.special.split(text)
-            marks = [_packed([self.automaton.special[mark]]) for mark in parts[1::2]] + [b""]
-            return b"".join(ids for part, mark in zip(parts[::2], marks) for ids in (self._plain(part), mark))
-        return self._plain(text)
-
-    def _plain(self, text: str) -> bytes:
-        # A single space between other characters always opens a new word, so ordinary
-        # texts are cut there and only cuttings not seen before go through the pattern.
-        if "  " in text or " \n" in text or "\n " in text or self.unusual_space.search(text):
-            return self._split_and_encode(text)
-        head, *rest = text.split(" ")
-        return self._split_and_encode(head) + b"".join(map(self.after_space.__getitem__, rest))
-
-    def _split_and_encode(self, text: str) -> bytes:
-        return b"".join(map(self._word, self.words.findall(text)))
-
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = _packed(self.automaton.encode_word(word.encode()))
-        return ids
-
-    def forget(self) -> None:
-        """Drop remembered words once they are many, to bound memory."""
-        if len(self.known) + len(self.after_space) > _CACHED_WORDS:
-            self.known.clear()
-            self.after_space.clear()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit integers; special tokens count wherever they stand."""
+        if not self.known or len(self.known) > _CACHED_WORDS:
+            self.known = {mark: _packed([token]) for mark, token in self.special.items()}
+        cuttings = [self._cut(text) for text in texts]
+        self._learn(set().union(*cuttings).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, own)) for own in cuttings]
+
+    def _cut(self, text: str) -> list[str]:
+        """Cut between words, and around special tokens.
+
+        A single space between other characters always opens a new word, so ordinary texts
+        are cut there, and only cuttings not seen before go through the pattern.
+        """
+        if any(mark in text for mark in self.special):
+            parts = self.marks.split(text)
+            return [c for part in parts for c in ([part] if part in self.special else self._cut(part))]
+        if "  " in text or " \n" in text or "\n " in text or "\0" in text or self.unusual_space.search(text):
+            return self.words.findall(text)
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _learn(self, cuttings: set[str]) -> None:
+        words = {cutting: self.words.findall(cutting) for cutting in cuttings}
+        new = list(set().union(*words.values()).difference(self.known))
+        self.known.update(zip(new, self.table.encode([word.encode() for word in new])))
+        known = self.known.__getitem__
+        self.known.update({cutting: b"".join(map(known, own)) for cutting, own in words.items() if len(own) != 1})
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -213,8 +266,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = _encoders[key]
         ids = []
         for start in range(0, len(batch), 256):
-            encoder.forget()
-            ids += [encoder.encode(text or "") for text in batch["text"][start : start + 256].to_pylist()]
+            ids += encoder.encode([text or "" for text in batch["text"][start : start + 256].to_pylist()])
         offsets = np.concatenate([[0], np.cumsum([len(own) // 4 for own in ids])]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
         return {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, values)}
@@ -228,7 +280,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null ids decode to null. An id outside the vocabulary stops the job.
     """
-    labels = encoded.sparkSession.sparkContext.broadcast(compile_merges(tokenizer_path).labels)
+    labels = encoded.sparkSession.sparkContext.broadcast(arc_labels(tokenizer_path))
 
     def decode(batch):
         label = labels.value.__getitem__
