@@ -12,9 +12,10 @@ each micro-batch to a fact sink and a quarantine sink:
   micro-batch replayed after a failure replaces its own output: a restart from
   the checkpoint neither loses nor repeats rows.
 
-``start_daily_volume`` consumes the fact sink as a stream and keeps daily counts
-and amounts per status in Spark's state store, emitting updated days as late
-events arrive; an upserting sink keeps the latest value of every day.
+``start_daily_volume`` follows the fact sink as a stream. New files only tell which
+ingest batches changed: those are counted again as a whole and replace their earlier
+counts, so an ingest batch that is replayed after it was counted still counts once.
+``read_daily_volume`` adds the batches up.
 """
 
 from __future__ import annotations
@@ -185,21 +186,39 @@ class UpsertSink:
 def start_daily_volume(
     spark: SparkSession, sources: Sources, sink_dir: str, volume_dir: str, checkpoint: str, files_per_trigger: int = 16
 ) -> StreamingQuery:
-    """Stream the fact sink into daily (txn_date, status) counts and amounts.
+    """Stream the fact sink into counts and amounts per ingest batch, txn_date and status.
 
-    The aggregate state (one row per day and status, bounded by the calendar) lives
-    in Spark's state store; nothing is dropped as late, so a day keeps changing for
-    as long as late events for it arrive.
+    Nothing is dropped as late, so a day keeps changing for as long as late events for it
+    arrive. A trigger counts at most ``files_per_trigger`` ingest batches again.
     """
-    facts = landed_stream(spark, f"{sink_dir}/fact/batch_id=*", fact_sink_schema(sources), files_per_trigger)
-    daily = facts.groupBy("txn_date", "status").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(24,2)").alias("total_amount")
-    )
-    sink = UpsertSink(spark, volume_dir, "daily_volume", ["txn_date", "status"])
+    fact_dir = f"{sink_dir}/fact"
+    sink = UpsertSink(spark, volume_dir, "daily_volume", ["batch_id"])
+    batch_of_file = F.regexp_extract("_metadata.file_path", r"/batch_id=(\d+)/", 1).cast("long")
+
+    def count_again(files: DataFrame, trigger_id: int) -> None:
+        changed = [row["batch_id"] for row in files.select("batch_id").distinct().collect()]
+        facts = spark.read.option("basePath", fact_dir).parquet(fact_dir).where(F.col("batch_id").isin(changed))
+        counts = facts.groupBy(F.col("batch_id").cast("long").alias("batch_id"), "txn_date", "status").agg(
+            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(24,2)").alias("total_amount")
+        )
+        sink.process(counts, trigger_id)
+
     return (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(sink.process)
+        spark.readStream.schema(fact_sink_schema(sources))
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("ignoreMissingFiles", "true")  # a replay replaces files that may be listed already
+        .parquet(f"{fact_dir}/batch_id=*")
+        .select(batch_of_file.alias("batch_id"))
+        .writeStream.foreachBatch(count_again)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_daily_volume(spark: SparkSession, volume_dir: str) -> DataFrame:
+    """Counts and amounts per txn_date and status over all ingest batches."""
+    counts = VersionedStore(spark, volume_dir).read("daily_volume")
+    return counts.groupBy("txn_date", "status").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(24,2)").alias("total_amount")
+    )

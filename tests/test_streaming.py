@@ -14,7 +14,9 @@ from monedero.plans.warehouse import Warehouse
 from monedero.sources.versioned import VersionedStore
 from monedero.streaming.positions import start_write_off_alerts
 from monedero.streaming.transactions import (
+    TransactionIngest,
     UpsertSink,
+    read_daily_volume,
     read_fact_sink,
     read_quarantine_sink,
     start_daily_volume,
@@ -75,10 +77,21 @@ def test_ingest_restart_and_replay(spark, tmp_path):
 
     volume_dir, vckpt = str(tmp_path / "volume"), str(tmp_path / "vckpt")
     start_daily_volume(spark, sources, sink, volume_dir, vckpt).awaitTermination()
-    daily = {(r["txn_date"], r["status"]): r["txn_count"] for r in UpsertSink(spark, volume_dir, "daily_volume", ["txn_date", "status"]).read().collect()}
+    daily = {(r["txn_date"], r["status"]): r["txn_count"] for r in read_daily_volume(spark, volume_dir).collect()}
     assert daily == {(day("2023-01-05"), "Exitosa"): 1, (day("2023-01-05"), "Fallida"): 1, (day("2022-12-01"), "Exitosa"): 1}
 
 
+def test_daily_volume_counts_a_replayed_batch_once(spark, tmp_path):
+    sink, volume_dir, progress = (str(tmp_path / name) for name in ("sink", "volume", "progress"))
+    sources = make_sources(spark, customer_signups=[signup("C1", "2022-01-01")])
+    ingest = TransactionIngest(spark, sources, sink)
+    batches = [make_sources(spark, wallet_txns=[txn(f"T{i}", "C1", "2023-01-05 10:00:00")]).wallet_txns for i in range(2)]
+    for replayed in (0, 0, 1):  # batch 0 is written again after it was counted
+        ingest.process(batches[replayed], replayed)
+        start_daily_volume(spark, sources, sink, volume_dir, progress).awaitTermination()
+    assert [r["txn_count"] for r in read_daily_volume(spark, volume_dir).collect()] == [2]
+
+
 def test_write_off_alert_follows_corrections(spark, tmp_path):
     from decimal import Decimal as D
 
