@@ -66,25 +66,31 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         """Tokenize the words ``new``."""
-        parts = {}
+        plain, parts = set(), {}
         if self.ends_word.any():
-            for word in new:
+            plain = {word for word in new if word.isascii() and word.isalpha() and word.islower()}
+            for word in new.difference(plain):
                 letters = word.rstrip(string.punctuation)
                 if letters.lower().isalpha():  # a few letters fold to a letter and a mark
                     parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
-        plain = list({letters for letters, _ in parts.values()}.difference(self.known))
+        others = new.difference(plain, parts)
+        others.update({tail for _, tail in parts.values()}.difference(self.known))
+        plain.update({letters for letters, _ in parts.values()}.difference(self.known))
+        plain = list(plain)
         for start in range(0, len(plain), 1000):
-            ids = np.frombuffer(self._whole(" ".join(plain[start : start + 1000])), dtype="<u4")
+            words = plain[start : start + 1000]
+            ids = np.frombuffer(self._whole(" ".join(words)), dtype="<u4")
             ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-            if len(ends) != len(plain[start : start + 1000]) + 1:  # folding case split a letter in two
-                self.known.update((word, self._whole(word)) for word in plain[start : start + 1000])
+            if len(ends) != len(words) + 1:  # folding case split a letter in two
+                self.known.update((word, self._whole(word)) for word in words)
                 continue
             raw = ids.tobytes()
-            self.known.update(zip(plain[start : start + 1000], (raw[a:b] for a, b in zip(ends, ends[1:]))))
-        others = [*new.difference(parts), *{tail for _, tail in parts.values()}.difference(self.known)]
+            self.known.update(zip(words, map(raw.__getitem__, map(slice, ends, ends[1:]))))
+        others = list(others)
         for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        self.known.update({word: self.known[letters] + self.known[tail] for word, (letters, tail) in parts.items()})
+        known = self.known
+        known.update({word: known[letters] + known[tail] for word, (letters, tail) in parts.items()})
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
