@@ -1,8 +1,9 @@
 """Substring deduplication by sliding runs of consecutive sentences.
 
-From every sentence on, the shortest run of sentences with enough words is hashed. Runs that
-occur more than once anywhere in the corpus mark repeated passages: the first occurrence, by
-doc_id and position, stays, and the sentences under every other one are removed.
+The shortest run of sentences with enough words is hashed from every sentence on and up to every
+sentence, so that the runs inside a passage cover it from its first sentence to its last. Runs
+that occur more than once anywhere in the corpus mark repeated passages: the first occurrence,
+by doc_id and position, stays, and the sentences under every other one are removed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from monedero.functions.joins import join_splitting_hot_keys
 from monedero.llm.corpus import add_columns, map_batches, stored
 from monedero.llm.hashing import LOWER, SEPARATOR, Chunk, chunks, mix, running_hash, span_hash, word_spans
 
-RUN_WORDS = 25
+RUN_WORDS = 12
 _ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
 _ENDS_SENTENCE = np.zeros(256, dtype=bool)
 _ENDS_SENTENCE[[ord("."), ord("!"), ord("?")]] = True
@@ -57,7 +58,11 @@ def _runs(batch, run_words: int) -> dict:
         words = np.concatenate([[0], np.cumsum(n_words)])
         stop = np.searchsorted(words, words[:-1] + run_words)  # first sentence after the run
         whole = np.flatnonzero(stop <= first[row + 1])
-        length = stop[whole] - whole
+        begin = np.searchsorted(words, words[1:] - run_words, side="right") - 1  # first sentence of the run up to each
+        closed = np.flatnonzero(begin >= first[row])
+        closed = closed[stop[begin[closed]] <= closed]  # the others are runs from their first sentence on
+        length = np.concatenate([stop[whole] - whole, closed + 1 - begin[closed]])
+        whole = np.concatenate([whole, begin[closed]])
         run = np.zeros(len(whole), dtype=np.uint64)
         for step in range(int(length.max(initial=0))):
             more = length > step

@@ -92,6 +92,18 @@ def test_repeated_passages_stay_once(spark):
     assert got[8]["text"].strip() == own[5] and got[8]["component_id"] == "clash"
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    def sentence(seed, n):
+        return " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=n)) + "."
+
+    closing, short = f"{sentence(1, 30)} {sentence(2, 8)} {sentence(3, 3)}", f"{sentence(4, 7)} {sentence(5, 9)}"
+    own = [sentence(10 + i, 20) for i in range(6)]
+    rows = [(1, f"{own[0]} {closing} {own[1]}"), (2, f"{own[2]} {closing} {own[3]}"), (3, f"{short} {own[4]}"), (4, f"{own[5]} {short}")]
+    documents = spark.createDataFrame([(i, text, None) for i, text in rows], DOCUMENTS)
+    got = {row["doc_id"]: row["text"].strip() for row in spans.remove_repeated_passages(documents).collect()}
+    assert got == {1: rows[0][1], 2: f"{own[2]} {own[3]}", 3: rows[2][1], 4: own[5]}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = []
