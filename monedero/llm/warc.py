@@ -81,7 +81,7 @@ def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
-_BLANK = RECORD_END.encode()
+_BLANK = re.compile(RECORD_END.encode())
 _LENGTH = re.compile(rb"(?i)^content-length:[ \t]*(\d+)[ \t]*\r?$", re.MULTILINE)
 
 
@@ -111,12 +111,13 @@ def _candidates(spark: SparkSession, path: str, with_value: bool) -> DataFrame:
                 if (file, block) != current:
                     current, end = (file, block), 0
                 text = memoryview(value.as_buffer())
-                start = bytes(text[:65536])
-                head = start.find(_BLANK) + 4
-                length = _LENGTH.search(start, 0, head - 2) if head >= 4 else None
-                http = start.find(_BLANK, head) + 4
+                blank = _BLANK.search(text)
+                head = blank.end() if blank else 0
+                length = _LENGTH.search(text, 0, head - 2) if blank else None
+                status = _BLANK.search(text, head) if length else None
+                http = status.end() if status else head
                 following = end + head + int(length[1]) + 4 + len(MAGIC) if length else None
-                rows.append((end, following, head, max(http, head), len(text) + len(MAGIC)))
+                rows.append((end, following, head, http, len(text) + len(MAGIC)))
                 end += rows[-1][-1]
             numbers = [pa.array(column, pa.int64()) for column in zip(*rows)]
             kept = [batch["value"]] if with_value else []

@@ -155,3 +155,11 @@ def test_archives_keep_payloads_that_look_like_records(spark, tmp_path):
             assert row["record_type"] == "response" and bytes(row["payload"]) == payload and row["refers_to"] is None
         else:
             assert row["record_type"] == "revisit" and row["refers_to"] == f"urn:page:{first[html or '']}"
+
+
+def test_archives_keep_pages_after_a_long_url(spark, tmp_path):
+    pages = [(i, f"http://x/{i}" + "a" * 70_000 * (i == 3), f"<p>{i}</p>") for i in range(20)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "archive"))
+    rows = warc.read_warc(spark, str(tmp_path / "archive")).collect()
+    assert len(rows) == len(pages)
+    assert {(row["url"], bytes(row["payload"]).decode()) for row in rows} == {page[1:] for page in pages}
