@@ -57,7 +57,8 @@ def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
 
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, the one with the
     smallest page_id becomes a response record and the others revisit records without the
-    payload. A null html is an empty payload; a null url leaves the target out.
+    payload. A null html is an empty payload; a null url leaves the target out. A page without
+    a page_id is always a response record and gets a random UUID as its record id.
     """
     payload = F.coalesce("html", F.lit(""))
     size = F.octet_length(payload)
@@ -70,7 +71,8 @@ def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
         F.when(new, F.lit("WARC-Type: response\r\n")).otherwise(
             F.concat(F.lit(f"WARC-Type: revisit\r\nWARC-Refers-To: <{_ID}"), "refers_to", F.lit(">\r\n"))
         ),
-        F.lit(f"WARC-Record-ID: <{_ID}"), F.col("page_id"), F.lit(f">\r\nWARC-Date: {CAPTURED}\r\n"),
+        F.lit("WARC-Record-ID: <"), F.coalesce(F.concat(F.lit(_ID), "page_id"), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))),
+        F.lit(f">\r\nWARC-Date: {CAPTURED}\r\n"),
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20"), F.lit("\r\n")), F.lit("")),
         F.lit("WARC-Payload-Digest: sha1:"), base32_of_hex(F.sha1(payload.cast("binary"))),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
@@ -251,5 +253,5 @@ def _parse(records: DataFrame) -> DataFrame:
 
 
 def page_id_of(record_id: Column) -> Column:
-    """The page_id in a record id written by :func:`write_warc`."""
-    return F.substring_index(record_id, ":", -1).cast("long")
+    """The page_id in a record id written by :func:`write_warc`; null if the page had none."""
+    return F.when(record_id.startswith(_ID), F.substring_index(record_id, ":", -1).cast("long"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monedero.llm import caps, components, jaccard, spans, warc
 
@@ -163,3 +164,12 @@ def test_archives_keep_pages_after_a_long_url(spark, tmp_path):
     rows = warc.read_warc(spark, str(tmp_path / "archive")).collect()
     assert len(rows) == len(pages)
     assert {(row["url"], bytes(row["payload"]).decode()) for row in rows} == {page[1:] for page in pages}
+
+
+def test_archives_keep_pages_without_an_id(spark, tmp_path):
+    pages = [(None if i % 5 == 2 else i, f"http://x/{i}", f"<p>{i % 18}</p>") for i in range(20)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "archive"))
+    rows = warc.read_warc(spark, str(tmp_path / "archive")).withColumn("page_id", warc.page_id_of(F.col("record_id"))).collect()
+    assert len(rows) == len(pages) == len({row["record_id"] for row in rows})
+    assert {(row["page_id"], row["url"]) for row in rows} == {page[:2] for page in pages}
+    assert all(bytes(row["payload"]).decode() == pages[int(row["url"][9:])][2] for row in rows if row["record_type"] == "response")
