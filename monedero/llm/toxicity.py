@@ -1,8 +1,11 @@
 """Toxic passages: maximal-scoring segments of word log-odds with extreme-value calibration.
 
-Training counts word stems in toxic and clean texts. A stem's score is the lower confidence
-bound of its log-odds under a Dirichlet prior centred on the corpus-wide share, less a fixed
-drift, so that ordinary words score below zero and rare ones prove nothing. A linear scan
+Training counts the toxic and clean texts that hold each word. In scripts written without
+spaces, every pair of adjacent characters counts as a word. A word's score is the lower
+confidence bound of its log-odds, less a fixed drift, so that ordinary words score below zero.
+The prior is centred on the share of toxic texts among other words with the same first letters:
+it decides for rare words and fades for common ones. Words unseen in training prove nothing.
+A linear scan
 then finds all disjoint maximal-scoring runs of words. A run of score S in a text of n words
 is expected n * exp(-lambda * S) times by chance; what exceeds that is summed per document
 and mapped to a probability by a logistic curve fitted on the training texts.
@@ -10,27 +13,33 @@ and mapped to a probability by a logistic curve fitted on the training texts.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monedero.llm.corpus import add_columns, labelled_texts, map_batches
-from monedero.llm.hashing import LOWER, Chunk, chunks, running_hash, span_hash, word_spans
+from monedero.llm.hashing import LOWER, Chunk, chunks, running_hash, span_hash
 
-BUCKET_BITS = 18
-STEM_BYTES = 4
+BUCKET_BITS = 20
+STEM_LETTERS = 4
+PRIOR_TEXTS = 10.0
 DRIFT = 1.0
 TRAINING_ROWS = 20_000
 
-NOT_LETTER = np.ones(256, dtype=bool)
-NOT_LETTER[65:91] = NOT_LETTER[97:123] = NOT_LETTER[128:] = False
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00),
+             (0x20000, 0x40000)]
+_LETTER, _SIGN = 1, 2
 
 
 @dataclass
 class ToxicityModel:
-    """Scores per hashed stem, the decay of chance scores, and the logistic curve."""
+    """Scores per hashed word, the decay of chance scores, and the logistic curve."""
 
     scores: np.ndarray
     decay: float
@@ -41,12 +50,48 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -30, 30)))
 
 
-def stems(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all word stems, their byte starts, and each text's first stem."""
-    data = LOWER[chunk.data]
-    starts, ends = word_spans(data, NOT_LETTER)
-    hashes = span_hash(running_hash(data), starts, np.minimum(ends, starts + STEM_BYTES))
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), starts, np.searchsorted(starts, chunk.bounds)
+@cache
+def _kinds() -> np.ndarray:
+    """For every code point: part of a word, a sign that needs no space around it, or neither (0)."""
+    kinds = np.zeros(1 << 21, dtype=np.uint8)
+    for code in range(sys.maxunicode + 1):
+        category = unicodedata.category(chr(code))
+        if category[0] in "LM" or code in (0x200C, 0x200D):  # joiners stand inside words
+            kinds[code] = _LETTER
+        elif category == "So":
+            kinds[code] = _SIGN
+    for start, stop in _UNSPACED:
+        kinds[start:stop][kinds[start:stop] == _LETTER] = _SIGN
+    return kinds
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte starts and code points of UTF-8 text."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[at].astype(np.int64)
+    for size, low, high in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0x100)):
+        wide = np.flatnonzero((codes >= low) & (codes < high) & (data[at] >= low))
+        code = codes[wide] & (0x7F >> size)
+        for step in range(1, size):
+            code = (code << 6) | (data.take(at[wide] + step, mode="clip") & 0x3F)
+        codes[wide] = code
+    return at, codes
+
+
+def _spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts of all words, the ends of their first STEM_LETTERS letters, and their ends."""
+    at, codes = _characters(data)
+    kinds = np.concatenate([[0], _kinds()[codes], [0]])
+    before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    opens = np.flatnonzero((own == _SIGN) | ((own == _LETTER) & (before != _LETTER)))
+    last = np.flatnonzero((own == _SIGN) | ((own == _LETTER) & (after != _LETTER)))
+    last += (own[last] == _SIGN) & (after[last] == _SIGN)
+    stops = np.append(at[1:], len(data))
+    return at[opens], stops[np.minimum(opens + STEM_LETTERS - 1, last)], stops[last]
+
+
+def _buckets(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (span_hash(sums, starts, ends) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -79,8 +124,10 @@ def _evidence(model: ToxicityModel, texts) -> tuple[np.ndarray, list[list[dict]]
     """Summed excess evidence and the significant passages of each text."""
     evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
     for chunk in chunks(texts):
-        buckets, starts, first = stems(chunk)
-        scores = model.scores[buckets]
+        data = LOWER[chunk.data]
+        starts, _, ends = _spans(data)
+        first = np.searchsorted(starts, chunk.bounds)
+        scores = model.scores[_buckets(running_hash(data), starts, ends)]
         for i in np.unique(np.searchsorted(first, np.flatnonzero(scores > 0), side="right") - 1):
             own = scores[first[i] : first[i + 1]]
             chance = np.log(len(own))
@@ -89,9 +136,7 @@ def _evidence(model: ToxicityModel, texts) -> tuple[np.ndarray, list[list[dict]]
                 if excess > 0:
                     evidence[chunk.first + i] += excess
                     begin = starts[first[i] + a]
-                    end = starts[first[i] + b - 1]
-                    while not NOT_LETTER[chunk.data[end]]:
-                        end += 1
+                    end = ends[first[i] + b - 1]
                     text = chunk.data[chunk.bounds[i] : end].tobytes()
                     head = len(text[: begin - chunk.bounds[i]].decode())
                     passages[chunk.first + i].append({"start": head, "end": len(text.decode()), "score": excess})
@@ -102,12 +147,12 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS)
     """Learn from ``labels`` (doc_id, label 0/1) a model for the texts of ``documents``.
 
     At most ``max_rows`` labelled documents are used; null labels are ignored. The driver
-    receives one count per hashed stem and one figure per training text. Without examples of
+    receives one count per hashed word and one figure per training text. Without examples of
     both labels nothing is toxic.
     """
     texts = labelled_texts(documents, labels, max_rows).persist()
     try:
-        counts = _stem_counts(texts)
+        counts = _word_counts(texts)
         model = _weigh(*counts)
         rows = map_batches(
             texts,
@@ -120,38 +165,54 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS)
     return model
 
 
-def _stem_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Toxic and clean texts that hold each hashed word, and the word's hashed first letters."""
+
     def count(batch):
         label = batch["label"].to_numpy(zero_copy_only=False) == 1
-        totals = np.zeros(2 << BUCKET_BITS, dtype=np.int64)
+        totals, stems = np.zeros(2 << BUCKET_BITS, dtype=np.int64), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for chunk in chunks(batch["text"]):
-            buckets, _, first = stems(chunk)
-            toxic = np.repeat(label[chunk.first : chunk.first + len(chunk)], np.diff(first))
-            totals += np.bincount(buckets + (toxic.astype(np.int64) << BUCKET_BITS), minlength=len(totals))
+            data = LOWER[chunk.data]
+            sums, (starts, stem_ends, ends) = running_hash(data), _spans(data)
+            words = _buckets(sums, starts, ends)
+            stems[words] = _buckets(sums, starts, stem_ends)
+            text = np.repeat(np.arange(len(chunk)), np.diff(np.searchsorted(starts, chunk.bounds)))
+            text, words = np.divmod(np.unique((text << BUCKET_BITS) + words), 1 << BUCKET_BITS)
+            toxic = label[chunk.first + text].astype(np.int64)
+            totals += np.bincount(words + (toxic << BUCKET_BITS), minlength=len(totals))
         seen = np.flatnonzero(totals)
-        return {"cell": seen, "n": totals[seen]}
+        return {"cell": seen, "n": totals[seen], "stem": stems[seen % len(stems)]}
 
-    rows = map_batches(texts, count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(2 << BUCKET_BITS)
-    totals[rows["cell"].to_numpy(dtype=np.int64)] = rows["n"]
-    return totals[1 << BUCKET_BITS :], totals[: 1 << BUCKET_BITS]
+    rows = map_batches(texts, count, "cell int, n long, stem int")
+    rows = rows.groupBy("cell").agg(F.sum("n").alias("n"), F.max("stem").alias("stem")).toPandas()
+    cells = rows["cell"].to_numpy(dtype=np.int64)
+    totals, stems = np.zeros(2 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    totals[cells] = rows["n"]
+    np.maximum.at(stems, cells % len(stems), rows["stem"].to_numpy(dtype=np.int64))
+    return totals[1 << BUCKET_BITS :], totals[: 1 << BUCKET_BITS], stems
 
 
-def _weigh(toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
+def _weigh(toxic: np.ndarray, clean: np.ndarray, stems: np.ndarray) -> ToxicityModel:
+    scores = np.full(len(toxic), -DRIFT, dtype=np.float32)
     if not toxic.sum() or not clean.sum():
-        return ToxicityModel(np.full(len(toxic), -DRIFT, dtype=np.float32), 1.0)
+        return ToxicityModel(scores, 1.0)
     share = toxic.sum() / (toxic.sum() + clean.sum())
-    in_toxic, in_clean = toxic + share, clean + (1 - share)
+    seen = np.flatnonzero(toxic + clean)
+    toxic, clean, stems = toxic[seen], clean[seen], stems[seen]
+    other_toxic = np.bincount(stems, toxic)[stems] - toxic
+    other_clean = np.bincount(stems, clean)[stems] - clean
+    expected = (other_toxic + PRIOR_TEXTS * share) / (other_toxic + other_clean + PRIOR_TEXTS)
+    in_toxic, in_clean = toxic + PRIOR_TEXTS * expected, clean + PRIOR_TEXTS * (1 - expected)
     log_odds = np.log(in_toxic / in_clean) - np.log(share / (1 - share))
     bound = log_odds - np.sqrt(1 / in_toxic + 1 / in_clean)
-    scores = np.maximum(bound, 0) - DRIFT
+    scores[seen] = np.maximum(bound, 0) - DRIFT
     # The decay of chance scores solves sum(p * exp(decay * score)) = 1 over clean words.
     p = in_clean / in_clean.sum()
     low, high = 0.0, 20.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if p @ np.exp(middle * scores) < 1 else (low, middle)
-    return ToxicityModel(scores.astype(np.float32), max(low, 1e-3))
+        low, high = (middle, high) if p @ np.exp(middle * scores[seen]) < 1 else (low, middle)
+    return ToxicityModel(scores, max(low, 1e-3))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
@@ -175,7 +236,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Passages carry code-point offsets and their evidence beyond chance. Whole texts are
     scanned. Null and empty texts have no passage and the lowest score.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # 2^18 scores: 1 MB
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # 2^20 scores: 4 MB
 
     def score(batch):
         evidence, passages = _evidence(shared.value, batch["text"])

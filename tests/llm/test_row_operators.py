@@ -50,6 +50,26 @@ def test_toxicity_finds_unseen_documents_and_their_passages(spark, labelled):
     assert len(odd) == len(ODD) and all(row["toxicity"] < 0.1 and row["passages"] == [] for row in odd)
 
 
+@pytest.mark.parametrize(
+    "words, space, toxic, clean",
+    [
+        (WORDS, " ", "“worthless, pathetic loser”", "worth path lose"),
+        ("река камень облако зима сад окно письмо рынок мост утро".split(), " ", "дурак тупица", "дуга туман"),
+        ("河流 石头 白云 冬天 花园 窗户 书信 市场 桥梁 早晨".split(), "", "笨蛋傻瓜", "鸡蛋西瓜"),
+    ],
+)
+def test_toxicity_tells_words_apart_that_begin_alike(spark, words, space, toxic, clean):
+    """Made-up texts: every third one holds insults."""
+    rows = []
+    for i in range(240):
+        text = random.Random(i).choices(words, k=40)
+        rows.append((i, space.join([*text[:20], clean if i % 3 else toxic, *text[20:]]), int(i % 3 == 0), None))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.fit(documents.where("doc_id < 160"), documents.select("doc_id", "label"))
+    scored = toxicity.score_toxicity(documents.where("doc_id >= 160"), model).collect()
+    assert all((row["toxicity"] >= 0.7) == bool(row["label"]) for row in scored)
+
+
 def test_toxicity_without_labels_marks_nothing(spark, labelled):
     model = toxicity.fit(labelled.limit(0), labelled.select("doc_id", "label"))
     assert toxicity.score_toxicity(labelled, model).where("toxicity >= 0.5").count() == 0
