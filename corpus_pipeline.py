@@ -45,9 +45,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize, cut and pack into sequences; each row places one piece of a document."""
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces.drop("ids"))
+    """Tokenize, cut and pack into sequences; each row places one piece of a document.
+
+    A sequence is the ``ids`` (little-endian unsigned 32-bit) of its pieces in order of ``offset``.
+    """
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

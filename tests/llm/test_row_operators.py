@@ -2,11 +2,13 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from monedero.llm import language, packing, quality, syncmers, tokenization, toxicity
 
 SCHEMA = "doc_id long, text string, label int, passages string"
@@ -188,3 +190,16 @@ def test_packing_places_every_token_once(spark):
         assert (sequence["offset"] == sequence["length"].cumsum() - sequence["length"]).all()
         assert sequence["length"].sum() <= 256
     assert packing.pack(packing.token_pieces(documents.limit(0), path)).count() == 0
+
+
+def test_training_sequences_hold_their_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(i, prose(i, 5 + i * 7 % 900)) for i in range(40)] + [(50, prose(50, 5000)), (1, "stone"), (None, "river"), (60, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = corpus_pipeline.pack_sequences(spark, documents, "").collect()
+    cut = packing.token_pieces(documents, path).collect()
+    key = ["doc_id", "start", "length", "ids"]
+    assert Counter(tuple(map(str, map(row.__getitem__, key))) for row in placed) == Counter(
+        tuple(map(str, map(row.__getitem__, key))) for row in cut
+    )
+    assert all(len(row["ids"]) == 4 * row["length"] for row in placed)
