@@ -1,20 +1,31 @@
 """Corpus jobs: each takes a session and the folder of source tables.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet datasets.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet
+datasets.
 Tokenizer files are found in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monedero.llm import caps, jaccard, language, packing, quality, spans, tokenization, toxicity, warc
-from monedero.llm.corpus import id_checksum, scratch_path
+from monedero.llm import caps, codes, jaccard, language, packing, quality, resampling, spans, tokenization, toxicity, urls, warc
+from monedero.functions.joins import join_splitting_hot_keys
+from monedero.llm.corpus import id_checksum, scratch_path, stored
 from monedero.sources.reader import table_path
 
+URL_RULES = [
+    urls.Rule("com", "/", urls.ALLOW),
+    urls.Rule("example.com", "/en/", urls.BLOCK),
+    urls.Rule("www.example.com", "/en/", urls.ALLOW),
+    urls.Rule("net", "/es/", urls.BLOCK),
+    urls.Rule("net", "/fr/", urls.BLOCK),
+]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
@@ -108,3 +119,28 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: links of cosine 0.98 and their components."""
     return caps.near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings as codes of eight entries, with their errors and those of their whole label."""
+    coded, books = codes.compress_vectors(_table(spark, source_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = stored(coded, "vector-codes").withColumns(
+        {"known": F.col("label").isNotNull(), "of_label": F.coalesce("label", F.lit(0))}
+    )
+    label = ["known", "of_label"]
+    errors = coded.groupBy(*label).agg(F.sum("error").alias("label_error"))
+    hexadecimal = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return join_splitting_hot_keys(coded, errors, label).select(
+        "vec_id", F.concat_ws("", hexadecimal).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def allowed_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's URL with the rule or, where none fits, the models' verdict on it."""
+    return urls.filter_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def target_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much their wording is like the benchmark's."""
+    return resampling.importance_sample(*(_table(spark, source_dir, name) for name in ("documents", "benchmark")))
