@@ -7,11 +7,14 @@ transpose is only needed inside blocks of rows that can overlap enough:
 1. Sizes bound how many n-grams two linked sets can differ in. Each set is cut by hash value
    into more parts than that, so linked sets have at least one part in common. Documents that
    share the hash of a part are candidates; chains of candidates are blocks.
-2. A passage common to many short documents can chain them into one large block. Linked sets
-   also share one of their rarest n-grams, whatever the order of rarity, as long as it is the
-   same for both. Chains over those split a large block into its true groups.
+2. Passages common to several documents can chain many into one large block. Linked sets also
+   share one of their rarest n-grams, whatever the order of rarity, as long as it is the same
+   for both. Chains over those split a large block into its true groups.
 3. In each block, a row of the matrix is multiplied with all rows not reached yet. Overlaps
    are summed, pairs under the size bound are dropped, and reached rows are multiplied next.
+4. A group of near copies too large for one task is dealt into parts that have a few pivot rows
+   in common. Most copies are linked to a pivot and so to each other; only the rest, copied to
+   all parts, is multiplied again.
 
 No link is lost, and no table holds all pairs of a group of copies: equal sets are one row,
 parts link to one representative, and a reached row is not compared again.
@@ -21,11 +24,13 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monedero.functions.joins import join_splitting_hot_keys
@@ -34,7 +39,9 @@ from monedero.llm.corpus import map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
 BLOCK_SHINGLES = 3_000_000  # of all rows of a block: 24 MB
-ORDERED_SHINGLES = 1_000_000  # common shingles that are told apart by frequency: 9 MB
+PIVOTS = 8
+TOP_LEVEL = 12  # shingles in 2**12 rows and more count as equally common
+_CELLS_AT_ONCE = 500_000
 _IS_PART, _IS_PAIR = -1, -2  # in place of a size
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -203,60 +210,82 @@ def _chains(candidates: DataFrame) -> DataFrame:
     return connected_components(pairs.select(F.col("key").alias("a"), F.col("set").alias("b")))
 
 
-def _frequencies(matrix: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Common shingles, sorted, and the binary logarithm of how many rows each is in.
+def _rarest(size: int, percent: int) -> int:
+    """How many of a set's rarest shingles every linked set shares at least one of."""
+    return size - -(-percent * size // 100) + 1
 
-    Holds the most frequent shingles, ORDERED_SHINGLES at most. All others count as equally
-    rare, which makes blocks larger at worst and loses no link.
-    """
 
-    def count(batch):
-        cells, rows = np.unique(_cells(batch["shingles"]), return_counts=True)
-        return {"cell": signed(cells), "rows": rows}
+def _split_by_rare_shingles(matrix: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the rows (``name``, ``shingles``) that share a rare shingle.
+
+    Rows meet at their shingles, where it shows how many rows each is in. Shingles of one row
+    alone link nothing and go no further, but they count among the row's rarest.
+    """
 
-    counts = map_batches(matrix.select("shingles"), count, "cell long, rows long").groupBy("cell")
-    level = F.floor(F.log2(F.sum("rows"))).cast("int")
-    common = stored(counts.agg(level.alias("level")).where("level > 0"), "common-shingles")
-    lowest, total = 64, 0
-    for level, number in sorted(common.groupBy("level").count().collect(), reverse=True):
-        total += number
-        if total > ORDERED_SHINGLES:
-            break
-        lowest = level
-    table = common.where(F.col("level") >= lowest).toArrow()
-    cells = table["cell"].to_numpy().view(np.uint64)
-    order = np.argsort(cells)
-    return cells[order], table["level"].to_numpy()[order].astype(np.int8)
+    def cells(batches):
+        for batch in batches:
+            size = pc.binary_length(batch["shingles"]).to_numpy().astype(np.int64) // 8
+            piece = np.cumsum(size) // _CELLS_AT_ONCE
+            for start, stop in zip(*(edge.tolist() for edge in _edges(piece))):
+                own = size[start:stop]
+                cell = np.frombuffer(b"".join(batch["shingles"][start:stop].to_pylist()), dtype=np.int64)
+                name = np.repeat(batch["name"].to_numpy()[start:stop], own)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell), pa.array(name), pa.array(np.repeat(own, own))], names=["cell", "name", "size"]
+                )
+
+    every = matrix.select("name", "shingles").mapInArrow(cells, "cell long, name long, size long")
+    common = (
+        every.repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(common_cells, "cell long, name long, size long, level int")
+        .withColumn("common", F.expr("count(*) over (partition by name)"))
+        .withColumn("place", F.expr("row_number() over (partition by name order by level, cell)"))
+    )
+    rarest = F.expr(f"size - ({percent} * size + 99) div 100 + 1")
+    rare = common.where(F.col("place") <= rarest - (F.col("size") - F.col("common")))
+    parts = rare.select(
+        F.col("cell").alias("key"), F.col("name").alias("set"), F.lit(None).cast("long").alias("doc_id"),
+        F.lit(_IS_PART).cast("long").alias("size"),
+    )
+    return _chains(_candidates(parts))
 
 
-def _cells(shingles: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(shingles.to_pylist()), dtype=np.uint64)
+def _edges(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of the runs of equal values."""
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
+    return starts, np.append(starts[1:], len(values)) if len(starts) else starts
 
 
-def _rarest(size: int, percent: int) -> int:
-    """How many of a set's rarest shingles every linked set shares at least one of."""
-    return size - -(-percent * size // 100) + 1
+def common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``cell``, those whose cell occurs more than once.
 
+    Adds ``level``, the binary logarithm of how often, up to TOP_LEVEL. Only the rows of the last
+    cell wait for the next batch, and no more of them than decide on the top level.
+    """
 
-def _split_by_rare_shingles(matrix: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the rows (``name``, ``shingles``) that share a rare shingle."""
-    shared = matrix.sparkSession.sparkContext.broadcast(_frequencies(matrix))
-
-    def rare_cells(batch):
-        common, level = shared.value
-        part = []
-        for shingles in batch["shingles"]:
-            cells = np.frombuffer(shingles.as_py(), dtype=np.uint64)
-            rank = np.zeros(len(cells), dtype=np.int8)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, cells), len(common) - 1)
-                rank = np.where(common[at] == cells, level[at], rank)
-            part.append(cells[np.lexsort((cells, rank))[: _rarest(len(cells), percent)]])
-        owner = np.repeat(batch["name"].to_numpy(), [len(p) for p in part])
-        key, rows, kind = _pool_parts(signed(np.concatenate(part)), owner)
-        return {"key": key, "set": rows, "doc_id": pa.nulls(len(key), pa.int64()), "size": kind}
-
-    return _chains(_candidates(map_batches(matrix, rare_cells, "key long, set long, doc_id long, size long")))
+    def levelled(rows: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+        level = np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int32), TOP_LEVEL)
+        return rows.append_column("level", pa.array(level)).filter(pa.array(counts > 1))
+
+    waiting, topped = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        if waiting is not None:
+            batch = pa.concat_batches([waiting, batch])
+        cell = batch["cell"].to_numpy()
+        starts, stops = _edges(cell)
+        counts = stops - starts
+        if cell[0] == topped:
+            counts[0] = 1 << TOP_LEVEL
+        last = int(starts[-1])
+        if counts[-1] >= 1 << TOP_LEVEL:
+            topped, last = cell[-1], len(batch)
+        yield levelled(batch.slice(0, last), np.repeat(counts, stops - starts)[:last])
+        waiting = batch.slice(last) if last < len(batch) else None
+    if waiting is not None:
+        yield levelled(waiting, np.full(len(waiting), len(waiting)))
 
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -300,6 +329,54 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _larger_than(shingles: int, rows: DataFrame) -> DataFrame:
+    """``component`` and number of ``parts`` of those with more than so many shingles in all."""
+    total = F.sum("size")
+    sizes = rows.groupBy("component").agg(total.alias("shingles_in"), F.ceil(total / shingles).cast("int").alias("parts"))
+    return stored(sizes.where(F.col("shingles_in") > shingles).select("component", "parts"), "large-blocks")
+
+
+def _multiply(rows: DataFrame, block: list[str], percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what is linked within each block, each in one task."""
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        name = rows["name"].to_numpy()
+        links = linked_rows([np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]], percent)
+        pairs = name[np.array(links, dtype=np.int64).reshape(-1, 2)]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return rows.select(*block, "name", "shingles").groupBy(*block).applyInArrow(multiply, "a long, b long")
+
+
+def _links_in_parts(groups: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Links that connect each group (``component``) of rows too large for one task.
+
+    Every part is multiplied with the group's pivots. Rows that are then not connected with the
+    largest share of the group are the rest: they meet all parts.
+    """
+    spread = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
+    every = groups.withColumn("part", spread)
+    order = Window.partitionBy("component").orderBy(F.xxhash64("name", F.lit(1)), "name")
+    narrow = groups.select("component", "name", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    pivots = narrow.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).select("component", "name")
+    copied = groups.join(pivots, ["component", "name"]).withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    copied = copied.where(F.col("to") != spread).drop("part").withColumnRenamed("to", "part")
+    first = stored(_multiply(every.unionByName(copied), ["component", "part"], percent), "links-with-pivots")
+
+    found = connected_components(first).withColumnRenamed("component", "cluster").withColumnRenamed("node", "name")
+    clustered = narrow.join(found, "name", "left").withColumn("cluster", F.coalesce("cluster", "name"))
+    sizes = clustered.groupBy("component", "cluster").agg(F.sum("size").alias("size"))
+    main = sizes.groupBy("component").agg(F.max_by("cluster", F.struct("size", "cluster")).alias("main"))
+    rest = clustered.join(main, "component").where("cluster != main").select("component", "name", "size")
+    deals = rest.groupBy("component").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("deals"))
+    deals, rest = stored(deals, "rest-parts"), rest.select("component", "name")
+    left = every.join(deals, "component").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)))
+    right = groups.join(rest, ["component", "name"]).join(deals, "component")
+    right = right.withColumn("with", F.pmod(F.xxhash64("name"), F.col("deals")).cast("int"))
+    right = right.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where(F.col("part") != spread)
+    return first.union(_multiply(left.unionByName(right), ["component", "part", "with"], percent))
+
+
 def jaccard_components(
     documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -308,8 +385,8 @@ def jaccard_components(
     Takes ``doc_id`` (integer) and ``text``; returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest doc_id reachable over links. Null, empty and blank texts
     have no shingles and link with nothing. Sets are named by 64-bit hashes. Blocks with more
-    than ``block_shingles`` in all are split by their rare shingles; what stays larger is
-    compared as pairs of smaller blocks, each in its own task.
+    than ``block_shingles`` in all are split by their rare shingles; groups that stay larger
+    are dealt to several tasks.
     """
     digest = stored(_candidates(_digest(documents, width, percent)), "shingle-digest")
     own = digest.where("size >= 0").select("doc_id", "set", "size")
@@ -324,33 +401,18 @@ def jaccard_components(
     # Candidates grow with the corpus, so the join is a merge at every size.
     texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.drop("size").hint("merge"), "name")
     matrix = stored(map_batches(texts, incidence, "name long, component long, shingles binary"), "shingle-matrix")
-    shingles_in = F.sum("size").alias("shingles_in")
-    large = rows.groupBy("component").agg(shingles_in).where(F.col("shingles_in") > block_shingles)
-    large = stored(large.select("component"), "large-blocks")
-    in_large = matrix.join(large, "component", "left_semi").select("name", "shingles")
-    finer = _split_by_rare_shingles(in_large, percent).toDF("name", "component")
-
-    # What stays large is dealt into smaller blocks; each pair of those meets in one task.
-    deals = finer.join(rows.select("name", "size"), "name").groupBy("component").agg(shingles_in)
-    deals = deals.select("component", F.ceil(F.col("shingles_in") / block_shingles).cast("int").alias("deals"))
-    dealt = in_large.join(finer.join(deals, "component"), "name").unionByName(
-        matrix.join(large, "component", "left_anti").withColumn("deals", F.lit(1))
-    )
-    deal = F.pmod(F.xxhash64("name"), F.col("deals")).cast("int")
-    dealt = dealt.withColumn("mine", deal).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)))
-    dealt = dealt.withColumns({"i": F.least("mine", "other"), "j": F.greatest("mine", "other")})
-
-    def multiply(block: pa.Table) -> pa.Table:
-        name = block["name"].to_numpy()
-        links = linked_rows([np.frombuffer(s.as_py(), np.uint64) for s in block["shingles"]], percent)
-        pairs = name[np.array(links, dtype=np.int64).reshape(-1, 2)]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    links = (
-        dealt.select("component", "i", "j", "name", "shingles")
-        .groupBy("component", "i", "j")
-        .applyInArrow(multiply, "a long, b long")
-    )
+    large = _larger_than(block_shingles, rows)
+    small = matrix.join(large, "component", "left_anti").withColumn("part", F.lit(0))
+    links = _multiply(small, ["component", "part"], percent)
+    if not large.isEmpty():
+        in_large = matrix.join(large, "component", "left_semi").select("name", "shingles")
+        finer = stored(_split_by_rare_shingles(in_large, percent).toDF("name", "component"), "finer-blocks")
+        large = _larger_than(block_shingles, finer.join(rows.select("name", "size"), "name"))
+        finer = in_large.join(finer, "name").select("name", "component", "shingles")
+        whole = finer.join(large, "component", "left_anti").withColumn("part", F.lit(0))
+        links = links.union(_multiply(whole, ["component", "part"], percent))
+        if not large.isEmpty():
+            links = links.union(_links_in_parts(stored(finer.join(large, "component"), "large-groups"), percent, block_shingles))
     joined = connected_components(links).withColumnRenamed("node", "name")
     of_set = names.join(joined, "name", "left").select("set", F.coalesce("component", "name").alias("component_id"))
     return join_splitting_hot_keys(own, of_set, ["set"], "left").select(

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,39 @@ def test_jaccard_groups_equal_brute_force(spark, width, percent, block_shingles)
     assert {r["doc_id"]: r["component_id"] for r in rows} == smallest_reachable(sets, links)
 
 
+def test_group_of_near_copies_larger_than_a_task(spark):
+    """One group dealt to many tasks, with rows that only some copies link to and rows that none does."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for _ in range(rng.choice([1, 1, 2, 2, 4, 6])):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(40)}"
+        texts[i] = " ".join(words)
+    sets = {i: shingles(text, 3) for i, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    documents = spark.createDataFrame([(i, text, None) for i, text in texts.items()], DOCUMENTS)
+    expected = smallest_reachable(sets, links)
+    assert 1 < len(set(expected.values())) < 290
+    rows = jaccard.jaccard_components(documents, 3, 85, block_shingles=1_500).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == expected
+
+
+@pytest.mark.parametrize("top_level", [2, 12])
+def test_common_cells_over_batches(monkeypatch, top_level):
+    monkeypatch.setattr(jaccard, "TOP_LEVEL", top_level)
+    rng = np.random.default_rng(top_level)
+    cell = np.sort(np.concatenate([rng.integers(0, 60, 150), np.full(90, 30), np.full(20, 61)]))
+    cuts = [0, *np.sort(rng.integers(0, len(cell), 9)).tolist(), len(cell)]
+    batches = [pa.RecordBatch.from_pydict({"cell": cell[a:b], "name": np.arange(a, b)}) for a, b in zip(cuts, cuts[1:])]
+    found = pa.Table.from_batches(list(jaccard.common_cells(iter(batches)))).to_pydict()
+    counts = np.bincount(cell)
+    kept = [i for i in range(len(cell)) if counts[cell[i]] > 1]
+    assert found["name"] == kept
+    assert found["level"] == [min(top_level, int(np.log2(counts[cell[i]]))) for i in kept]
+
+
 def test_no_documents_no_groups(spark):
     assert jaccard.jaccard_components(spark.createDataFrame([], DOCUMENTS)).count() == 0
     assert spans.remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).count() == 0
