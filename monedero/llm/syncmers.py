@@ -4,16 +4,20 @@ A k-mer (k consecutive bytes) is a closed syncmer when the smallest of its inner
 first or the last one. Whether a k-mer is chosen depends on its own bytes alone, so two texts
 that share a passage choose the same anchors in it wherever it stands. A fingerprint keeps the
 smallest hashes of all anchors of the whole text; the share two fingerprints have in common
-estimates the share of common anchors.
+estimates the share of common anchors. With their positions, anchors also tell where a text has a
+passage of another.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from monedero.llm.corpus import add_columns
-from monedero.llm.hashing import Chunk, chunks, mix, running_hash, span_hash
+from monedero.functions.joins import join_splitting_hot_keys
+from monedero.llm.corpus import add_columns, map_batches, stored
+from monedero.llm.hashing import Chunk, chunks, mix, running_hash, signed, span_hash
 
 K, S = 16, 4
 SLOTS = 64
@@ -89,6 +93,56 @@ def likeness(a: str, b: str) -> float:
     return sum(value in left and value in right for value in smallest) / len(smallest)
 
 
+def anchor_positions(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``position`` (in UTF-8 bytes) and ``anchor`` hash of every anchor of every text."""
+
+    def locate(batch):
+        rows, places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for chunk in chunks(batch["text"]):
+            positions, hashes, first = syncmers(chunk)
+            row = np.repeat(np.arange(len(chunk)), np.diff(first))
+            rows.append(chunk.first + row)
+            places.append(positions - chunk.bounds[row])
+            anchors.append(hashes)
+        owner = batch["doc_id"].take(pa.array(np.concatenate(rows)))
+        return {"doc_id": owner, "position": np.concatenate(places), "anchor": signed(np.concatenate(anchors))}
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    return map_batches(texts, locate, f"doc_id {id_type}, position long, anchor long")
+
+
+def copied_passages(documents: DataFrame, fewest_anchors: int = 5, widest_gap: int = 64) -> DataFrame:
+    """Where texts have a passage that an earlier text (by doc_id) or an earlier part of them has.
+
+    Every anchor is matched with its first occurrence in the corpus, so a passage that many texts
+    share gives one row for each text and not for each pair. Matches at the same distance from their
+    source that follow each other within ``widest_gap`` bytes are one passage; those with fewer than
+    ``fewest_anchors`` anchors are left out. Returns ``doc_id``, ``start`` and ``end`` (in UTF-8
+    bytes), ``source_id``, ``source_start`` and the number of ``anchors``. Null and empty texts have
+    no passages.
+    """
+    anchors = stored(anchor_positions(documents), "anchors")
+    source = anchors.groupBy("anchor").agg(F.min(F.struct("doc_id", "position")).alias("source"), F.count("*").alias("n"))
+    matches = join_splitting_hot_keys(anchors, source.where("n > 1").drop("n"), ["anchor"]).select(
+        "doc_id", "position", F.col("source.doc_id").alias("source_id"), F.col("source.position").alias("source_at")
+    )
+    matches = matches.where("doc_id != source_id or position != source_at")
+    matches = matches.withColumn("shift", F.col("position") - F.col("source_at"))
+    line = Window.partitionBy("doc_id", "source_id", "shift").orderBy("position")
+    opens = F.coalesce(F.col("position") - F.lag("position").over(line) > widest_gap, F.lit(True))
+    passages = matches.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(line))
+    found = passages.groupBy("doc_id", "source_id", "shift", "passage").agg(
+        F.min("position").alias("start"), (F.max("position") + K).alias("end"), F.count("*").alias("anchors")
+    )
+    return found.where(F.col("anchors") >= fewest_anchors).select(
+        "doc_id", "start", "end", "source_id", (F.col("start") - F.col("shift")).alias("source_start"), "anchors"
+    )
+
+
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of its whole text to every document."""
+    """Add the ``fingerprint`` of its whole text to every document, in place of any column so named.
+
+    Equal texts have equal fingerprints; those of null and empty texts are empty.
+    """
     return add_columns(documents, lambda batch: {"fingerprint": fingerprints(batch["text"])}, "fingerprint string")

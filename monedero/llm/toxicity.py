@@ -128,6 +128,7 @@ def _evidence(model: ToxicityModel, texts) -> tuple[np.ndarray, list[list[dict]]
         starts, _, ends = _spans(data)
         first = np.searchsorted(starts, chunk.bounds)
         scores = model.scores[_buckets(running_hash(data), starts, ends)]
+        points = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # code points before each byte
         for i in np.unique(np.searchsorted(first, np.flatnonzero(scores > 0), side="right") - 1):
             own = scores[first[i] : first[i + 1]]
             chance = np.log(len(own))
@@ -135,11 +136,8 @@ def _evidence(model: ToxicityModel, texts) -> tuple[np.ndarray, list[list[dict]]
                 excess = model.decay * score - chance
                 if excess > 0:
                     evidence[chunk.first + i] += excess
-                    begin = starts[first[i] + a]
-                    end = ends[first[i] + b - 1]
-                    text = chunk.data[chunk.bounds[i] : end].tobytes()
-                    head = len(text[: begin - chunk.bounds[i]].decode())
-                    passages[chunk.first + i].append({"start": head, "end": len(text.decode()), "score": excess})
+                    begin, end = points[[starts[first[i] + a], ends[first[i] + b - 1]]] - points[chunk.bounds[i]]
+                    passages[chunk.first + i].append({"start": int(begin), "end": int(end), "score": excess})
     return evidence, passages
 
 

@@ -41,6 +41,29 @@ def test_maximal_segments_match_definition():
     assert toxicity.maximal_segments([-1.0, -2.0]) == toxicity.maximal_segments([]) == []
 
 
+def plain_segments(scores, start, stop):
+    """The best-scoring run of ``start:stop``, then those on both sides of it."""
+    runs = [(sum(scores[a:b]), a, b) for a in range(start, stop) for b in range(a + 1, stop + 1)]
+    score, a, b = max(runs, default=(0, 0, 0))
+    return [*plain_segments(scores, start, a), (a, b, score), *plain_segments(scores, b, stop)] if score > 0 else []
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_maximal_segments_equal_plain_search(seed):
+    scores = np.random.default_rng(seed).normal(-0.2, 1, 40).tolist()
+    found = toxicity.maximal_segments(scores)
+    expected = plain_segments(scores, 0, len(scores))
+    assert [run[:2] for run in found] == [run[:2] for run in expected]
+    assert [run[2] for run in found] == pytest.approx([run[2] for run in expected])
+
+
+def test_toxic_passages_stand_where_they_say(spark, labelled):
+    model = toxicity.fit(labelled, labelled.select("doc_id", "label"))
+    text = "río 🙂 " + (prose(1, 30) + " blithering nincompoop 中文 ") * 50
+    found = toxicity.score_toxicity(spark.createDataFrame([(1, text, None, None)], SCHEMA), model).first()["passages"]
+    assert len(found) == 50 and all("blithering nincompoop" in text[p["start"] : p["end"]] for p in found)
+
+
 def test_toxicity_finds_unseen_documents_and_their_passages(spark, labelled):
     model = toxicity.fit(labelled.where("doc_id < 160"), labelled.select("doc_id", "label"))
     scored = toxicity.score_toxicity(labelled.where("doc_id >= 160"), model).collect()
@@ -127,6 +150,19 @@ def test_syncmers_match_definition_and_ignore_context():
     assert {i + 18 for i in expected} <= set(syncmers.syncmers(moved)[0].tolist())
 
 
+def test_copied_passages_are_located(spark):
+    passage, other = prose(7, 60), prose(8, 40)
+    texts = {1: f"{prose(1, 50)} é {passage} {prose(2, 50)}", 2: prose(3, 80), 3: f"{prose(4, 30)} {passage}", 4: f"{other}. {other}"}
+    rows = [(i, text, None, None) for i, text in [*texts.items(), (5, None), (6, ""), (7, "stone"), (None, texts[1])]]
+    found = syncmers.copied_passages(spark.createDataFrame(rows, SCHEMA), fewest_anchors=20).collect()
+    assert sorted((row["doc_id"], row["source_id"]) for row in found) == [(3, 1), (4, 4)]
+    for row in found:
+        copy, source = (texts[row[name]].encode() for name in ("doc_id", "source_id"))
+        length = row["end"] - row["start"]
+        assert copy[row["start"] : row["end"]] == source[row["source_start"] :][:length]
+        assert length > 0.9 * len(passage if row["doc_id"] == 3 else other)
+
+
 def test_fingerprints_of_edits_and_odd_texts():
     a, b = prose(1, 400), prose(2, 400)
     prints = syncmers.fingerprints(pa.array([a, a, a[:-200] + b[:200], None, "", "x", "x"]))
