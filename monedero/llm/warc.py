@@ -41,15 +41,19 @@ def base32_of_hex(digest: Column) -> Column:
 
 
 def _revisits(pages: DataFrame, smallest: int) -> DataFrame:
-    """Pages whose payload a page with a smaller id has too: ``page_id`` and ``refers_to``."""
+    """Payloads that a page with a smaller id has too: ``page_id``, ``digest`` and ``refers_to``."""
     payload = F.coalesce("html", F.lit(""))
     narrow = stored(
-        pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha1(payload.cast("binary")).alias("digest")),
+        pages.select("page_id", F.octet_length(payload).alias("bytes"), _digest(payload).alias("digest")),
         "payload-digests",
     ).where(F.col("bytes") >= smallest)
     first = narrow.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     joined = join_splitting_hot_keys(narrow, first.where("n > 1"), ["digest", "bytes"])
-    return stored(joined.where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    return stored(joined.where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+
+
+def _digest(payload: Column) -> Column:
+    return F.sha1(payload.cast("binary"))
 
 
 def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
@@ -58,7 +62,8 @@ def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
     Of pages with equal payloads of at least ``smallest_revisit`` bytes, the one with the
     smallest page_id becomes a response record and the others revisit records without the
     payload. A null html is an empty payload; a null url leaves the target out. A page without
-    a page_id is always a response record and gets a random UUID as its record id.
+    a page_id is always a response record and gets a random UUID as its record id. Rows that share
+    a page_id are records of their own, each with its own payload.
     """
     payload = F.coalesce("html", F.lit(""))
     size = F.octet_length(payload)
@@ -74,12 +79,13 @@ def write_warc(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
         F.lit("WARC-Record-ID: <"), F.coalesce(F.concat(F.lit(_ID), "page_id"), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))),
         F.lit(f">\r\nWARC-Date: {CAPTURED}\r\n"),
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20"), F.lit("\r\n")), F.lit("")),
-        F.lit("WARC-Payload-Digest: sha1:"), base32_of_hex(F.sha1(payload.cast("binary"))),
+        F.lit("WARC-Payload-Digest: sha1:"), base32_of_hex(F.col("digest")),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length(head) + F.when(new, size).otherwise(0),
         F.lit(RECORD_END), head, F.when(new, payload).otherwise(""),
     )
-    joined = pages.select("page_id", "url", "html").join(_revisits(pages, smallest_revisit), "page_id", "left")
+    joined = pages.select("page_id", "url", "html", _digest(payload).alias("digest"))
+    joined = joined.join(_revisits(pages, smallest_revisit), ["page_id", "digest"], "left")
     joined.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
@@ -87,6 +93,20 @@ _BLANK = re.compile(RECORD_END.encode())
 _LENGTH = re.compile(rb"(?i)^content-length:[ \t]*(\d+)[ \t]*\r?$", re.MULTILINE)
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that cuts files into the same splits whenever it reads them.
+
+    By default splits depend on the number of cores, which changes when executors come and go.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    if not session.conf.get("spark.sql.files.minPartitionNum", None):
+        session.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    return session
+
+
 def _candidates(spark: SparkSession, path: str, with_value: bool) -> DataFrame:
     """What follows each magic line up to the next, with its place in its split.
 
@@ -205,8 +225,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ``payload_bytes`` as the headers state them, and the binary ``payload`` after the HTTP
     header. Magic lines inside payloads stay payload.
     """
-    candidates = _candidates(spark, path, with_value=True)
-    records = _true_records(_candidates(spark, path, with_value=False))
+    reader = _with_fixed_splits(spark)  # rows of both reads are matched by their place in a split
+    candidates = _candidates(reader, path, with_value=True)
+    records = _true_records(_candidates(reader, path, with_value=False))
     # Few texts are not records of their own; only those are regrouped.
     pieces = records.where("record is not null").groupBy("file", "record").agg(F.count("*").alias("pieces"))
     pieces = stored(records.join(pieces.where("pieces > 1"), ["file", "record"]), "warc-pieces")
