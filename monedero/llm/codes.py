@@ -180,8 +180,9 @@ def compress_vectors(
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     whole = (F.size("embedding") > 0) & (F.size("embedding") % parts == 0)
     kept = embeddings.select("vec_id", "embedding", "label").where(F.coalesce(finite, F.lit(False)) & whole)
-    first = kept.where("vec_id is not null").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    first = first.orderBy("vec_id").limit(entries).toArrow()
+    ids = kept.where("vec_id is not null").select("vec_id").distinct().orderBy("vec_id").limit(entries).collect()
+    first = kept.where(F.col("vec_id").isin([row["vec_id"] for row in ids]))
+    first = first.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).orderBy("vec_id").toArrow()
     length = len(first["embedding"][0]) if len(first) else parts
     same = [len(vector) == length for vector in first["embedding"]]
     start = _integers(first["embedding"].filter(pa.array(same, pa.bool_())), length, scale).reshape(-1, parts, length // parts)

@@ -8,6 +8,8 @@ by doc_id and position, stays, and the sentences under every other one are remov
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +105,7 @@ def repeated_sentences(documents: DataFrame, run_words: int = RUN_WORDS) -> Data
 def remove_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Every document with later copies of repeated passages cut from its ``text``.
 
-    Adds ``n_sentences`` and ``n_removed``; other columns stay as they are. A passage counts when it
+    Adds ``n_sentences`` and ``n_removed``, in place of any so named; other columns stay as they are. A passage counts when it
     spans whole sentences with at least ``run_words`` words together; shorter lines may repeat
     freely. Copies inside one document count too. Null texts stay null; a text that is all
     copies becomes empty. Rows that share a doc_id are the same document.
@@ -111,7 +113,7 @@ def remove_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS) -
 
     def cut(batch):
         texts, total, removed = batch["text"].to_pylist(), np.zeros(len(batch), int), np.zeros(len(batch), int)
-        repeats = batch["repeats"].to_pylist()
+        repeats = batch[found].to_pylist()
         for chunk in chunks(batch["text"]):
             starts, _, first = sentences(chunk)
             total[chunk.first : chunk.first + len(chunk)] = np.diff(first)
@@ -128,6 +130,7 @@ def remove_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS) -
                     removed[chunk.first + i] = gone.sum()
         return {"text": texts, "n_sentences": total, "n_removed": removed}
 
-    repeats = repeated_sentences(documents, run_words)
-    marked = documents.drop("repeats").join(repeats, "doc_id", "left")
-    return add_columns(marked, cut, "text string, n_sentences int, n_removed int").drop("repeats")
+    found = f"repeats_{uuid.uuid4().hex}"  # documents may have a column of any name
+    repeats = repeated_sentences(documents, run_words).withColumnRenamed("repeats", found)
+    marked = documents.join(repeats, "doc_id", "left")
+    return add_columns(marked, cut, "text string, n_sentences int, n_removed int").drop(found)

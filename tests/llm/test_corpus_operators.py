@@ -207,3 +207,32 @@ def test_archives_keep_pages_without_an_id(spark, tmp_path):
     assert len(rows) == len(pages) == len({row["record_id"] for row in rows})
     assert {(row["page_id"], row["url"]) for row in rows} == {page[:2] for page in pages}
     assert all(bytes(row["payload"]).decode() == pages[int(row["url"][9:])][2] for row in rows if row["record_type"] == "response")
+
+
+def test_archives_keep_both_payloads_of_a_repeated_id(spark, tmp_path):
+    pages = [(1, "a", "<p>one</p>"), (5, "b", "<p>one</p>"), (5, "c", "<p>own</p>"), (7, "d", "<p>own</p>"), (7, "d", "<p>own</p>")]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    rows = warc.read_warc(spark, str(tmp_path / "archive")).collect()
+    assert sorted((row["url"], row["record_type"], row["refers_to"], bytes(row["payload"]).decode()) for row in rows) == [
+        ("a", "response", None, "<p>one</p>"),
+        ("b", "revisit", "urn:page:1", ""),
+        ("c", "response", None, "<p>own</p>"),
+        ("d", "revisit", "urn:page:5", ""),
+        ("d", "revisit", "urn:page:5", ""),
+    ]
+
+
+def test_archives_stay_whole_when_the_number_of_cores_changes(spark, tmp_path):
+    """Splits follow the number of cores, for which the smallest number of splits stands here."""
+    pages = [(i, None, f"<p>{i}</p>" * (1 + i % 50)) for i in range(60)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), str(tmp_path / "archive"))
+    name, cost = "spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"
+    spark.conf.set(cost, "100")
+    try:
+        archive = warc.read_warc(spark, str(tmp_path / "archive"))
+        spark.conf.set(name, "23")
+        rows = archive.collect()
+    finally:
+        spark.conf.unset(name)
+        spark.conf.unset(cost)
+    assert sorted(bytes(row["payload"]).decode() for row in rows) == sorted(html for _, _, html in pages)
