@@ -38,7 +38,7 @@ from monedero.llm.components import connected_components
 from monedero.llm.corpus import map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
-BLOCK_SHINGLES = 3_000_000  # of all rows of a block: 24 MB
+BLOCK_SHINGLES = 1_000_000  # of all rows of a block: 8 MB, and some times that to multiply it
 PIVOTS = 8
 TOP_LEVEL = 12  # shingles in 2**12 rows and more count as equally common
 _CELLS_AT_ONCE = 500_000

@@ -21,7 +21,7 @@ from monedero.llm.corpus import map_batches, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 8_192
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 
