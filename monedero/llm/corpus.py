@@ -14,12 +14,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from monedero.functions.ordering import checkpoint_dir
 
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``make`` (batch to dict of columns) to every Arrow batch of ``df``."""
+ROWS_AT_ONCE = 2_000
+
+
+def map_batches(
+    df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str, rows_at_once: int | None = None
+) -> DataFrame:
+    """Apply ``make`` (batch to dict of columns) to every Arrow batch of ``df``, or to pieces of it."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in (piece for batch in batches for piece in _pieces(batch, rows_at_once)):
             columns = make(batch)
             arrays = [_as_array(columns[field.name], field.type) for field in arrow_schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
@@ -27,12 +32,17 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: s
     return df.mapInArrow(run, schema)
 
 
+def _pieces(batch: pa.RecordBatch, rows: int | None) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(batch), rows or max(1, len(batch))):
+        yield batch.slice(start, rows)
+
+
 def add_columns(df: DataFrame, make: Callable[[pa.RecordBatch], dict], added: str) -> DataFrame:
     """Add the columns that ``make`` gives for every Arrow batch, in place of any so named."""
     names = [field.name for field in StructType.fromDDL(added)]
     kept = [name for name in df.columns if name not in names]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name in kept), added])
-    return map_batches(df, lambda batch: {name: batch[name] for name in kept} | make(batch), schema)
+    return map_batches(df, lambda batch: {name: batch[name] for name in kept} | make(batch), schema, ROWS_AT_ONCE)
 
 
 def _as_array(values, kind: pa.DataType) -> pa.Array:
