@@ -35,13 +35,12 @@ from pyspark.sql import functions as F
 
 from monedero.functions.joins import join_splitting_hot_keys
 from monedero.llm.components import connected_components
-from monedero.llm.corpus import map_batches, stored
+from monedero.llm.corpus import ROWS_AT_ONCE, map_batches, stored
 from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 
 BLOCK_SHINGLES = 1_000_000  # of all rows of a block: 8 MB, and some times that to multiply it
 PIVOTS = 8
 TOP_LEVEL = 12  # shingles in 2**12 rows and more count as equally common
-_CELLS_AT_ONCE = 500_000
 _IS_PART, _IS_PAIR = -1, -2  # in place of a size
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -166,7 +165,8 @@ def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
             "size": np.concatenate([np.array(sizes, dtype=np.int64), kind]),
         }
 
-    return map_batches(documents.select("doc_id", "text"), digest, "key long, set long, doc_id long, size long")
+    schema = "key long, set long, doc_id long, size long"
+    return map_batches(documents.select("doc_id", "text"), digest, schema, 2 * ROWS_AT_ONCE)
 
 
 def _candidates(digested: DataFrame) -> DataFrame:
@@ -222,19 +222,7 @@ def _split_by_rare_shingles(matrix: DataFrame, percent: int) -> DataFrame:
     alone link nothing and go no further, but they count among the row's rarest.
     """
 
-    def cells(batches):
-        for batch in batches:
-            size = pc.binary_length(batch["shingles"]).to_numpy().astype(np.int64) // 8
-            piece = np.cumsum(size) // _CELLS_AT_ONCE
-            for start, stop in zip(*(edge.tolist() for edge in _edges(piece))):
-                own = size[start:stop]
-                cell = np.frombuffer(b"".join(batch["shingles"][start:stop].to_pylist()), dtype=np.int64)
-                name = np.repeat(batch["name"].to_numpy()[start:stop], own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), pa.array(name), pa.array(np.repeat(own, own))], names=["cell", "name", "size"]
-                )
-
-    every = matrix.select("name", "shingles").mapInArrow(cells, "cell long, name long, size long")
+    every = matrix.select(F.explode("shingles").alias("cell"), "name", F.size("shingles").cast("long").alias("size"))
     common = (
         every.repartition("cell")
         .sortWithinPartitions("cell")
@@ -341,7 +329,9 @@ def _multiply(rows: DataFrame, block: list[str], percent: int) -> DataFrame:
 
     def multiply(rows: pa.Table) -> pa.Table:
         name = rows["name"].to_numpy()
-        links = linked_rows([np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]], percent)
+        stops = np.cumsum(pc.list_value_length(rows["shingles"]).to_numpy())
+        cells = pc.list_flatten(rows["shingles"]).to_numpy().view(np.uint64)
+        links = linked_rows(np.split(cells, stops[:-1]), percent)
         pairs = name[np.array(links, dtype=np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -357,7 +347,7 @@ def _links_in_parts(groups: DataFrame, percent: int, block_shingles: int) -> Dat
     spread = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
     every = groups.withColumn("part", spread)
     order = Window.partitionBy("component").orderBy(F.xxhash64("name", F.lit(1)), "name")
-    narrow = groups.select("component", "name", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    narrow = groups.select("component", "name", F.size("shingles").cast("long").alias("size"))
     pivots = narrow.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).select("component", "name")
     copied = groups.join(pivots, ["component", "name"]).withColumn("to", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     copied = copied.where(F.col("to") != spread).drop("part").withColumnRenamed("to", "part")
@@ -395,12 +385,12 @@ def jaccard_components(
     rows = stored(names.join(blocks, names["set"] == blocks["node"]).select("name", "component", "size"), "shingle-blocks")
 
     def incidence(batch):
-        sets = [s.tobytes() for chunk in chunks(batch["text"]) for s in shingle_sets(chunk, width)]
+        sets = [signed(s) for chunk in chunks(batch["text"]) for s in shingle_sets(chunk, width)]
         return {"name": batch["name"], "component": batch["component"], "shingles": sets}
 
     # Candidates grow with the corpus, so the join is a merge at every size.
     texts = documents.select(F.col("doc_id").alias("name"), "text").join(rows.drop("size").hint("merge"), "name")
-    matrix = stored(map_batches(texts, incidence, "name long, component long, shingles binary"), "shingle-matrix")
+    matrix = stored(map_batches(texts, incidence, "name long, component long, shingles array<long>", ROWS_AT_ONCE), "shingle-matrix")
     large = _larger_than(block_shingles, rows)
     small = matrix.join(large, "component", "left_anti").withColumn("part", F.lit(0))
     links = _multiply(small, ["component", "part"], percent)
