@@ -15,19 +15,37 @@ from monedero.functions.ordering import checkpoint_dir
 
 
 ROWS_AT_ONCE = 2_000
+_kept: dict[str, object] = {}
+
+
+def kept(name: str, make: Callable[[], object]) -> object:
+    """An object that a worker process keeps for later tasks, until it works for another operator."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
 
 
 def map_batches(
-    df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str, rows_at_once: int | None = None
+    df: DataFrame,
+    make: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    rows_at_once: int | None = None,
+    keeps: str | None = None,
 ) -> DataFrame:
-    """Apply ``make`` (batch to dict of columns) to every Arrow batch of ``df``, or to pieces of it."""
+    """Apply ``make`` (batch to dict of columns) to every Arrow batch of ``df``, or to pieces of it.
+
+    ``keeps`` names what ``make`` takes from :func:`kept`; all else kept there is let go.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in _kept.keys() - {keeps}:
+            del _kept[name]
         for batch in (piece for batch in batches for piece in _pieces(batch, rows_at_once)):
             columns = make(batch)
             arrays = [_as_array(columns[field.name], field.type) for field in arrow_schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

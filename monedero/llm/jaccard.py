@@ -166,7 +166,7 @@ def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
         }
 
     schema = "key long, set long, doc_id long, size long"
-    return map_batches(documents.select("doc_id", "text"), digest, schema, 2 * ROWS_AT_ONCE)
+    return map_batches(documents.select("doc_id", "text"), digest, schema, ROWS_AT_ONCE)
 
 
 def _candidates(digested: DataFrame) -> DataFrame:

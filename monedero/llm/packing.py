@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monedero.llm.corpus import map_batches, stored
+from monedero.llm.corpus import ROWS_AT_ONCE, kept, map_batches, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 8_192
 _CACHED_WORDS = 400_000
-_encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
@@ -96,12 +95,6 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
-def _encoder(path: str) -> WordEncoder:
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize ``doc_id, text`` and cut each document into pieces of at most ``capacity`` ids.
 
@@ -115,9 +108,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, cap
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batch):
+        encoder = kept(tokenizer_path, lambda: WordEncoder(tokenizer_path))
         owner, start, length, total, ids = [], [], [], [], []
         for begin in range(0, len(batch), 256):
-            for i, encoded in enumerate(_encoder(tokenizer_path).encode(batch["text"][begin : begin + 256].to_pylist())):
+            for i, encoded in enumerate(encoder.encode(batch["text"][begin : begin + 256].to_pylist())):
                 encoded += end
                 for at in range(0, len(encoded), 4 * capacity):
                     piece = encoded[at : at + 4 * capacity]
@@ -130,9 +124,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, cap
         return {"doc_id": doc_id, "start": start, "length": length, "doc_tokens": total, "ids": ids}
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(
-        documents.select("doc_id", "text"), cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"
-    )
+    schema = f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"
+    return map_batches(documents.select("doc_id", "text"), cut, schema, ROWS_AT_ONCE, keeps=tokenizer_path)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
