@@ -11,6 +11,7 @@ else a folder inside the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from monedero.functions.ordering import checkpoint_dir
 from monedero.operators.audit import audit_constraints as _audit_constraints
 from monedero.operators.audit import load_summary as _load_summary
-from monedero.plans import approximate, behaviour, model, profit, risk, servicing, trends
+from monedero.operators.master import standardize_customers
+from monedero.operators.repayments import build_repayments
+from monedero.plans import approximate, behaviour, collections, model, profit, risk, servicing, trends
 from monedero.plans.warehouse import Warehouse
+from monedero.sources.reader import read_payments
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -32,6 +36,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+def source_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder in which a load of ``source_dir`` keeps its tables from run to run.
+
+    A run that was stopped goes on from there, and a run without new arrivals adds nothing.
+    """
+    return f"{warehouse_root(spark)}/{name}/source-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -54,9 +66,10 @@ def _analysis(fn):
     return job
 
 
-def _stored(name: str, build, partition_by=None):
+def _stored(name: str, build, partition_by=None, **settings):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return write_table(build(_warehouse(spark, source_dir)), run_folder(spark, name), partition_by)
+        warehouse = Warehouse.from_path(spark, source_dir, **settings)
+        return write_table(build(warehouse), run_folder(spark, name), partition_by)
 
     job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Build and write the {name.replace('_', ' ')} table, returning the stored rows."
@@ -67,12 +80,14 @@ def _stored(name: str, build, partition_by=None):
 build_calendar = _stored("calendar", lambda wh: wh.calendar)
 build_customer_versions = _stored("customers", lambda wh: wh.customers)
 build_merchant_dimension = _stored("merchants", lambda wh: wh.merchants)
-build_transaction_fact = _stored("transactions", lambda wh: wh.transactions)
+build_transaction_fact = _stored("transactions", lambda wh: wh.transactions, materialize=True)
 quarantine_invalid_transactions = _stored("transaction_rejects", lambda wh: wh.transaction_rejects)
 build_loan_terms = _stored("loan_terms", lambda wh: wh.loan_terms)
 build_loan_snapshot_fact = _stored("loan_snapshots", lambda wh: wh.loan_snapshots)
 quarantine_invalid_positions = _stored("position_rejects", lambda wh: wh.position_rejects)
 customer_360 = _stored("customer_360", behaviour.customer_360)
+merchant_settlements = _stored("merchant_settlements", profit.settle_merchants)
+customer_master = _stored("customer_master", lambda wh: standardize_customers(wh.sources.customer_signups))
 month_end_portfolio = _stored("month_end_portfolio", risk.month_end_portfolio, ["month_end"])
 
 
@@ -96,7 +111,34 @@ check_loan_snapshot_invariants = _analysis(servicing.check_loan_snapshot_invaria
 loan_schedule = _analysis(servicing.loan_schedule)
 segment_migration = _analysis(servicing.segment_migration)
 
+# Collections: these also read the repayment ledger.
+def _with_payments(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_warehouse(spark, source_dir), read_payments(spark, source_dir))
+
+    job.__name__ = job.__qualname__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def build_repayment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the repayment fact and, beside it, the quarantined ledger rows; return the fact."""
+    loans = _warehouse(spark, source_dir).sources.loans
+    load = build_repayments(read_payments(spark, source_dir), loans, materialize=True)
+    folder = run_folder(spark, "repayments")
+    write_table(load.rejects, f"{folder}/rejects")
+    return write_table(load.fact, f"{folder}/fact")
+
+
+rebuild_loan_balances = _with_payments(collections.rebuild_loan_balances)
+monthly_collections = _with_payments(collections.monthly_collections)
+effective_rate_by_cohort = _with_payments(collections.effective_rate_by_cohort)
+interest_vs_schedule = _analysis(collections.interest_vs_schedule)
+balance_roll_gap = _analysis(collections.balance_roll_gap)
+
 # Credit risk.
+loan_roll_rates = _analysis(risk.loan_roll_rates)
+classify_debtors = _analysis(risk.classify_debtors)
 delinquency_by_segment = _analysis(risk.delinquency_by_segment)
 delinquency_by_segment_latest = _analysis(risk.delinquency_by_segment_latest)
 portfolio_by_dpd = _analysis(risk.portfolio_by_dpd)
@@ -161,7 +203,7 @@ approx_rfm_tiles = _analysis(approximate.approx_rfm_tiles)
 prepayment_propensity_model = _analysis(model.prepayment_propensity)
 
 
-# Stateful loads: each writes into its own fresh folder under the warehouse root.
+# Loads: a full refresh writes into a fresh folder, the incremental ones go on in their source's folder.
 
 # Arrival days merged per commit when catching up on a backlog (daily operation is 1).
 CATCH_UP_DAYS = 92
@@ -179,7 +221,7 @@ def append_transactions_incremental(spark: SparkSession, source_dir: str) -> Dat
     from monedero.plans.incremental import append_transactions
     from monedero.sources.reader import read_sources
 
-    store = append_transactions(spark, read_sources(spark, source_dir), run_folder(spark, "transactions-incremental"),
+    store = append_transactions(spark, read_sources(spark, source_dir), source_folder(spark, "transactions-incremental", source_dir),
                                 CATCH_UP_DAYS)
     return store.read("transactions").select(
         "txn_id", "customer_id", "product_id", "merchant_id", "channel_id", "txn_ts", "txn_date", "amount",
@@ -192,7 +234,7 @@ def merge_loan_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     from monedero.plans.incremental import merge_positions
     from monedero.sources.reader import read_sources
 
-    store = merge_positions(spark, read_sources(spark, source_dir), run_folder(spark, "positions-incremental"),
+    store = merge_positions(spark, read_sources(spark, source_dir), source_folder(spark, "positions-incremental", source_dir),
                             CATCH_UP_DAYS)
     return store.read("loan_snapshots").select(
         "loan_id", "period_no", "snapshot_on", "balance", "overdue", "accrued_interest", "dpd",
@@ -205,6 +247,6 @@ def upsert_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     from monedero.plans.incremental import DIMENSION_COLUMNS, upsert_customers
     from monedero.sources.reader import read_sources
 
-    store = upsert_customers(spark, read_sources(spark, source_dir), run_folder(spark, "customers-incremental"),
+    store = upsert_customers(spark, read_sources(spark, source_dir), source_folder(spark, "customers-incremental", source_dir),
                              CATCH_UP_DAYS)
     return store.read("customers").select(*DIMENSION_COLUMNS)

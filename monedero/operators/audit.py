@@ -2,7 +2,7 @@
 
 Parquet enforces none of the keys, not-null rules, references or lengths the
 warehouse schema declares, so they are counted here instead. Each table is
-scanned once for its key, null and length rules; references are anti-joins.
+scanned once for its key, null and length rules and once for all its references.
 """
 
 from __future__ import annotations
@@ -49,55 +49,59 @@ FOREIGN_KEYS = [
 AUDIT_COLUMNS = ["rule_type", "table_name", "column_name", "violations"]
 
 
-def _rule_rows(spark, rows) -> DataFrame:
-    return spark.createDataFrame(rows, "rule_type string, table_name string, column_name string, violations bigint")
-
-
-def _table_rules(df: DataFrame, table: str) -> DataFrame:
-    """Key, not-null and length violations of one table from a single aggregate."""
-    aggs, labels = [], []
-    key = PRIMARY_KEYS.get(table)
-    if key:
-        aggs.append((F.count(F.lit(1)) - F.count_distinct(*key)).alias("pk"))
-        labels.append(("primary_key", "+".join(key), "pk"))
-    for i, column in enumerate(NOT_NULL.get(table, [])):
-        aggs.append(F.count(F.when(F.col(column).isNull(), 1)).alias(f"nn{i}"))
-        labels.append(("not_null", column, f"nn{i}"))
-    for i, (column, limit) in enumerate(MAX_LENGTHS.get(table, {}).items()):
-        aggs.append(F.count(F.when(F.char_length(column) > limit, 1)).alias(f"len{i}"))
-        labels.append(("max_length", column, f"len{i}"))
-    counted = df.agg(*aggs)
-    return reduce(
+def _as_rows(counts: DataFrame, labels: list[tuple[str, str, str]]) -> DataFrame:
+    """One row for each column of a one-row aggregate; ``labels`` are in the order of its columns."""
+    rows = [
+        F.struct(*(F.lit(text).alias(name) for text, name in zip(label, AUDIT_COLUMNS)),
+                 F.col(column).cast("long").alias("violations"))
+        for label, column in zip(labels, counts.columns)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _table_rules(sources: Sources, table: str) -> DataFrame:
+    """Key, not-null, length and channel violations of one table, counted in one pass."""
+    key = PRIMARY_KEYS[table]
+    rules = {("primary_key", table, "+".join(key)): F.count(F.lit(1)) - F.count_distinct(F.struct(*key))}
+    for column in NOT_NULL.get(table, []):
+        rules["not_null", table, column] = F.count_if(F.col(column).isNull())
+    for column, limit in MAX_LENGTHS.get(table, {}).items():
+        rules["max_length", table, column] = F.count_if(F.char_length(column) > limit)
+    for _, column, target, _ in (key for key in FOREIGN_KEYS if key[0] == table and key[3] is None):
+        positions = len(channel_positions(sources.table(target)))
+        rules["foreign_key", table, column] = F.count_if(~F.col(column).between(1, positions))
+    counts = sources.table(table).agg(*(count.alias(f"rule_{i}") for i, count in enumerate(rules.values())))
+    return _as_rows(counts, list(rules))
+
+
+def _reference_rules(sources: Sources, table: str) -> DataFrame:
+    """Rows of one table whose references lead nowhere, for all its references in one pass.
+
+    Rows are first counted for each value, so a value that many rows share is looked up once.
+    """
+    keys = [key for key in FOREIGN_KEYS if key[0] == table and key[3] is not None]
+    pairs = F.array(*(F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value")) for _, column, _, _ in keys))
+    used = sources.table(table).select(F.inline(pairs)).where("value is not null")
+    used = used.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    known = reduce(
         DataFrame.unionByName,
         [
-            counted.select(
-                F.lit(rule).alias("rule_type"), F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"), F.col(alias).cast("long").alias("violations"),
-            )
-            for rule, column, alias in labels
+            sources.table(target).select(F.lit(column).alias("column_name"), F.col(target_column).alias("value"))
+            for _, column, target, target_column in keys
         ],
     )
-
-
-def _reference_rule(sources: Sources, table: str, column: str, target: str, target_column: str | None) -> DataFrame:
-    rows = sources.table(table).where(F.col(column).isNotNull())
-    if target_column is None:
-        positions = len(channel_positions(sources.table(target)))
-        orphans = rows.where(~F.col(column).between(1, positions))
-    else:
-        keys = sources.table(target).select(F.col(target_column).alias("_target"))
-        orphans = rows.join(keys, F.col(column) == F.col("_target"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit("foreign_key").alias("rule_type"), F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"), "violations",
-    )
+    orphans = used.join(known, ["column_name", "value"], "left_anti")
+    counts = orphans.agg(
+        *(F.sum(F.when(F.col("column_name") == column, F.col("rows"))).alias(column) for _, column, _, _ in keys)
+    ).na.fill(0)
+    return _as_rows(counts, [("foreign_key", table, column) for _, column, _, _ in keys])
 
 
 def audit_constraints(sources: Sources) -> DataFrame:
     """One row per declared rule with its violation count (0 when the rule holds)."""
-    tables = sorted(set(PRIMARY_KEYS) | set(NOT_NULL) | set(MAX_LENGTHS))
-    parts = [_table_rules(sources.table(t), t) for t in tables]
-    parts += [_reference_rule(sources, *fk) for fk in FOREIGN_KEYS]
+    referring = sorted({table for table, _, _, target_column in FOREIGN_KEYS if target_column})
+    parts = [_table_rules(sources, table) for table in sorted(PRIMARY_KEYS)]
+    parts += [_reference_rules(sources, table) for table in referring]
     return reduce(DataFrame.unionByName, parts).select(*AUDIT_COLUMNS)
 
 

@@ -190,18 +190,18 @@ def dpd_escalation(wh: Warehouse) -> DataFrame:
 
 def dpd_escalation_latest(wh: Warehouse) -> DataFrame:
     """Each loan's latest snapshot in arrears with the dpd of the two previous periods."""
-    s = wh.loan_snapshots
-    latest = wh.latest_snapshots.select("loan_id", "customer_id", "snapshot_on", "dpd", "period_no")
-    prev = s.select("loan_id", (F.col("period_no") + 1).alias("period_no"), F.col("dpd").alias("prev_dpd"))
-    prev2 = s.select("loan_id", (F.col("period_no") + 2).alias("period_no"), F.col("dpd").alias("prev2_dpd"))
-    joined = (
-        latest.where(F.col("dpd") > 0)
-        .join(prev, ["loan_id", "period_no"])
-        .join(prev2, ["loan_id", "period_no"])
+    w = Window.partitionBy("loan_id").orderBy(F.col("period_no").desc())
+    earlier = F.struct("period_no", "dpd")
+    rows = wh.loan_snapshots.select(
+        "loan_id", "customer_id", "snapshot_on", "dpd", "period_no",
+        F.row_number().over(w).alias("_place"), F.lead(earlier, 1).over(w).alias("_prev"), F.lead(earlier, 2).over(w).alias("_prev2"),
     )
-    return joined.select(
-        "loan_id", "customer_id", "snapshot_on", "dpd", "prev_dpd", "prev2_dpd",
-        dpd_trend(F.col("dpd"), F.col("prev_dpd"), F.col("prev2_dpd")).alias("trend"),
+    unbroken = (F.col("_prev.period_no") == F.col("period_no") - 1) & (F.col("_prev2.period_no") == F.col("period_no") - 2)
+    latest = rows.where((F.col("_place") == 1) & (F.col("dpd") > 0) & unbroken)
+    return latest.select(
+        "loan_id", "customer_id", "snapshot_on", "dpd",
+        F.col("_prev.dpd").alias("prev_dpd"), F.col("_prev2.dpd").alias("prev2_dpd"),
+        dpd_trend(F.col("dpd"), F.col("_prev.dpd"), F.col("_prev2.dpd")).alias("trend"),
     )
 
 
@@ -424,13 +424,13 @@ def loan_loss_provisions(wh: Warehouse) -> DataFrame:
     )
 
 
-def month_end_portfolio(wh: Warehouse) -> DataFrame:
-    """Portfolio by status at every month end of the calendar.
+def month_end_states(wh: Warehouse, *columns: str) -> DataFrame:
+    """Each loan's state (``columns`` of its snapshots) at every ``month_end`` since its first report.
 
     Each snapshot is the loan's state at the month ends from its own date up to the
     day before the loan's next snapshot, so it is expanded over exactly those month
     ends: no loans x months cross product, and the rows produced are the rows the
-    aggregate needs anyway. Loans paid off before a month began are left out of it.
+    reports need anyway.
     """
     start_month = F.trunc(F.lit(as_date(wh.start)), "MM")
     last_month = F.trunc(F.lit(as_date(wh.end)), "MM")
@@ -444,14 +444,21 @@ def month_end_portfolio(wh: Warehouse) -> DataFrame:
         last_month,
     )
     spans = wh.loan_snapshots.select(
-        "loan_id", "snapshot_on", "status_key", "balance", "overdue",
-        first_month.alias("_first"), end_month.alias("_last"),
+        "loan_id", "snapshot_on", *columns, first_month.alias("_first"), end_month.alias("_last")
     ).where(F.col("_first") <= F.col("_last"))
     # A snapshot dated after its month's end never covers it; the sequence starts at its month.
-    states = spans.select(
-        "*", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month")
-    ).withColumn("month_end", F.last_day("_month")).where(F.col("snapshot_on") <= F.col("month_end"))
-    states = states.where(~((F.col("status_key") == PAID_OFF) & (F.col("snapshot_on") < F.col("_month"))))
+    months = F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))
+    return (
+        spans.withColumn("month_end", F.explode(F.transform(months, F.last_day)))
+        .where(F.col("snapshot_on") <= F.col("month_end"))
+        .drop("_first", "_last")
+    )
+
+
+def month_end_portfolio(wh: Warehouse) -> DataFrame:
+    """Portfolio by status at every month end; loans paid off before a month began are left out of it."""
+    states = month_end_states(wh, "status_key", "balance", "overdue")
+    states = states.where((F.col("status_key") != PAID_OFF) | (F.col("snapshot_on") >= F.trunc("month_end", "MM")))
     statuses = wh.loan_statuses.select("status_key", "provision_rate")
     return (
         states.join(F.broadcast(statuses), "status_key")
@@ -465,6 +472,50 @@ def month_end_portfolio(wh: Warehouse) -> DataFrame:
     )
 
 
+def classify_debtors(wh: Warehouse) -> DataFrame:
+    """Monthly debtor report: each borrower's debt, provisioned at the class of their worst loan.
+
+    Loans without a balance and those paid off are no debt; loans written off stay in all later
+    months. A status that the catalogue does not list has no category, rate or provision.
+    """
+    owing = month_end_states(wh, "customer_id", "status_key", "balance")
+    owing = owing.where((F.col("balance") > 0) & (F.col("status_key") != PAID_OFF))
+    debtors = owing.groupBy("month_end", "customer_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("balance").cast("decimal(24,2)").alias("total_debt"),
+        F.max("status_key").alias("status_key"),
+    )
+    statuses = wh.loan_statuses.select("status_key", "reg_category", "provision_rate")
+    return debtors.join(statuses, "status_key", "left").select(
+        "month_end", "customer_id", "loans", "total_debt", "status_key", "reg_category", "provision_rate",
+        _provision(F.col("total_debt"), F.col("provision_rate")).cast("decimal(24,2)").alias("provision"),
+    )
+
+
+def loan_roll_rates(wh: Warehouse) -> DataFrame:
+    """How loans and their balances move between statuses from one period to the next, per month.
+
+    A period that was never reported gives no move, neither to it nor from it.
+    """
+    w = Window.partitionBy("loan_id").orderBy("period_no")
+    earlier = F.lag(F.struct("period_no", "status_key", "balance")).over(w)
+    moves = wh.loan_snapshots.select("loan_id", "period_no", "snapshot_on", "status_key", earlier.alias("_before"))
+    rates = (
+        moves.where(F.col("_before.period_no") == F.col("period_no") - 1)
+        .groupBy(
+            F.year("snapshot_on").alias("year"), F.month("snapshot_on").alias("month"),
+            F.col("_before.status_key").alias("from_status"), F.col("status_key").alias("to_status"),
+        )
+        .agg(F.count(F.lit(1)).alias("moves"), F.sum("_before.balance").cast("decimal(24,2)").alias("moved_balance"))
+    )
+    same_start = Window.partitionBy("year", "month", "from_status")
+    return rates.select(
+        "*",
+        ratio(F.col("moves"), F.sum("moves").over(same_start)).alias("roll_rate"),
+        ratio(F.col("moved_balance"), F.sum("moved_balance").over(same_start)).alias("balance_roll_rate"),
+    )
+
+
 # Reference SQL (DuckDB) for the analyses above, appended to the warehouse CTEs.
 _STAGE_SQL = """CASE WHEN {d} BETWEEN 0 AND 30 THEN 'Etapa Temprana' WHEN {d} BETWEEN 31 AND 60 THEN 'Etapa Media'
   WHEN {d} BETWEEN 61 AND 90 THEN 'Tardia' ELSE 'Morosidad Grave o Impago' END"""
@@ -678,3 +729,26 @@ SELECT st.month_end, st.status_key, count(*) AS loans, CAST(sum(st.balance) AS D
 FROM st JOIN loan_statuses ls ON ls.status_key = st.status_key
 WHERE NOT (st.status_key = 6 AND st.snapshot_on < date_trunc('month', st.month_end))
 GROUP BY 1, 2"""
+
+_MONTH_END_SQL = WAREHOUSE_SQL + """
+, month_ends AS (SELECT last_day(CAST(t AS DATE)) AS month_end
+                 FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) g(t)),
+state AS (SELECT e.month_end, s.* FROM month_ends e JOIN loan_snapshots s ON s.snapshot_on <= e.month_end
+          QUALIFY row_number() OVER (PARTITION BY e.month_end, s.loan_id ORDER BY s.snapshot_on DESC, s.period_no DESC) = 1)
+"""
+
+CLASSIFY_DEBTORS_SQL = _MONTH_END_SQL + """
+, debt AS (SELECT month_end, customer_id, count(*) AS loans, sum(balance) AS total_debt, max(status_key) AS status_key
+           FROM state WHERE balance > 0 AND status_key <> 6 GROUP BY 1, 2)
+SELECT d.month_end, d.customer_id, d.loans, d.total_debt, d.status_key, t.reg_category, t.provision_rate,
+       round(d.total_debt * t.provision_rate, 2) AS provision
+FROM debt d LEFT JOIN loan_statuses t ON t.status_key = d.status_key"""
+
+LOAN_ROLL_RATES_SQL = WAREHOUSE_SQL + """
+, m AS (SELECT year(b.snapshot_on) AS year, month(b.snapshot_on) AS month, a.status_key AS from_status,
+               b.status_key AS to_status, count(*) AS moves, sum(a.balance) AS moved_balance
+        FROM loan_snapshots a JOIN loan_snapshots b ON b.loan_id = a.loan_id AND b.period_no = a.period_no + 1
+        GROUP BY 1, 2, 3, 4)
+SELECT *, moves / sum(moves) OVER w AS roll_rate,
+       CASE WHEN sum(moved_balance) OVER w <> 0 THEN moved_balance::DOUBLE / (sum(moved_balance) OVER w)::DOUBLE END AS balance_roll_rate
+FROM m WINDOW w AS (PARTITION BY year, month, from_status)"""

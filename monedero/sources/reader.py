@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monedero.sources.schemas import SOURCE_SCHEMAS
+from monedero.sources.schemas import LOAN_PAYMENTS, SOURCE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The repayment ledger, which only the collection jobs need beside the other sources."""
+    return spark.read.schema(LOAN_PAYMENTS).parquet(table_path(root, "loan_payments"))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The ten raw tables of one load, as lazy DataFrames."""

@@ -142,6 +142,15 @@ LOAN_POSITIONS = _schema(
     ("reported_at", TimestampNTZType(), False),
 )
 
+LOAN_PAYMENTS = _schema(
+    ("payment_id", StringType(), False),
+    ("loan_id", StringType(), False),
+    ("paid_on", DateType(), False),
+    ("amount", DecimalType(14, 2), False),
+    ("principal_part", DecimalType(14, 2), False),
+    ("recorded_at", TimestampNTZType(), False),
+)
+
 SOURCE_SCHEMAS = {
     "holidays": HOLIDAYS,
     "products": PRODUCTS,

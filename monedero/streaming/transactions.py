@@ -98,13 +98,14 @@ class TransactionIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            if not batch.count():  # keeps the whole batch, which tells the planner its size
                 return
             ranked = first_arrivals(batch)
             candidates = ranked.where("arrival = 1").drop("arrival")
             taken = self._taken_ids(batch_id)
             if taken is not None:
-                candidates = candidates.join(taken, "txn_id", "left_anti")
+                seen = taken.join(batch.select("txn_id"), "txn_id", "left_semi")
+                candidates = candidates.join(seen, "txn_id", "left_anti")
             tagged = self.tag(candidates)
             accepted = price_transactions(
                 tagged.where(F.col("reason").isNull()).drop("reason"), self.sources.merchants, self.sources.channels

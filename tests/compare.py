@@ -15,7 +15,7 @@ from monedero.sources.schemas import SOURCE_SCHEMAS
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in [*SOURCE_SCHEMAS, "loan_payments"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(source_dir, name)}')")
     return con
 
