@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monedero.llm.corpus import ROWS_AT_ONCE, kept, map_batches, stored
+from monedero.llm.corpus import kept, map_batches, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 8_192
@@ -125,7 +125,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, cap
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary"
-    return map_batches(documents.select("doc_id", "text"), cut, schema, ROWS_AT_ONCE, keeps=tokenizer_path)
+    return map_batches(documents.select("doc_id", "text"), cut, schema, keeps=tokenizer_path)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
