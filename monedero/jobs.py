@@ -21,7 +21,7 @@ from monedero.operators.audit import audit_constraints as _audit_constraints
 from monedero.operators.audit import load_summary as _load_summary
 from monedero.operators.master import standardize_customers
 from monedero.operators.repayments import build_repayments
-from monedero.plans import approximate, behaviour, collections, model, profit, risk, servicing, trends
+from monedero.plans import approximate, behaviour, collections, model, profit, restatements, risk, servicing, trends
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.reader import read_payments
 
@@ -161,6 +161,7 @@ default_rate_by_segment = _analysis(risk.default_rate_by_segment)
 risk_concentration = _analysis(risk.risk_concentration)
 prepayment_rate = _analysis(risk.prepayment_rate)
 loan_loss_provisions = _analysis(risk.loan_loss_provisions)
+restate_month_ends = _analysis(restatements.restate_month_ends)
 
 # Profitability.
 product_margin_ranking = _analysis(profit.product_margin_ranking)

@@ -457,7 +457,11 @@ def month_end_states(wh: Warehouse, *columns: str) -> DataFrame:
 
 def month_end_portfolio(wh: Warehouse) -> DataFrame:
     """Portfolio by status at every month end; loans paid off before a month began are left out of it."""
-    states = month_end_states(wh, "status_key", "balance", "overdue")
+    return portfolio_of_states(month_end_states(wh, "status_key", "balance", "overdue"), wh)
+
+
+def portfolio_of_states(states: DataFrame, wh: Warehouse) -> DataFrame:
+    """Portfolio figures per ``month_end`` and status from each loan's state at the month end."""
     states = states.where((F.col("status_key") != PAID_OFF) | (F.col("snapshot_on") >= F.trunc("month_end", "MM")))
     statuses = wh.loan_statuses.select("status_key", "provision_rate")
     return (
