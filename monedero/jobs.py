@@ -21,7 +21,7 @@ from monedero.operators.audit import audit_constraints as _audit_constraints
 from monedero.operators.audit import load_summary as _load_summary
 from monedero.operators.master import standardize_customers
 from monedero.operators.repayments import build_repayments
-from monedero.plans import approximate, behaviour, collections, model, profit, restatements, risk, servicing, trends
+from monedero.plans import approximate, behaviour, collections, early_warning, model, profit, restatements, risk, servicing, trends
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.reader import read_payments
 
@@ -202,6 +202,7 @@ approx_monthly_active_customers = _analysis(approximate.approx_monthly_active_cu
 approx_ticket_quantiles = _analysis(approximate.approx_ticket_quantiles)
 approx_rfm_tiles = _analysis(approximate.approx_rfm_tiles)
 prepayment_propensity_model = _analysis(model.prepayment_propensity)
+write_off_risk_model = _analysis(early_warning.write_off_risk)
 
 
 # Loads: a full refresh writes into a fresh folder, the incremental ones go on in their source's folder.
