@@ -119,6 +119,46 @@ def with_global_tiles(
     return out
 
 
+def with_approximate_tiles(
+    df: DataFrame, keys: dict[str, Column], unique: str, tiles: int, accuracy: int = 10_000
+) -> DataFrame:
+    """NTILE(``tiles``) by each key in ascending order, without ordering all rows.
+
+    The values at the cuts come from quantile summaries, which are off by at most one
+    ``accuracy``-th of the rows. Rows that have exactly such a value may be very many: they are
+    counted, and only they are numbered, by ``unique``, so that a cut can run through them.
+    Keys hold no nulls.
+    """
+    total = df.count()
+    if tiles < 2 or not total:
+        return df.withColumns({name: F.lit(1) for name in keys})
+    # The first tiles take one row more where the rows don't divide evenly.
+    last_rows = [tile * (total // tiles) + min(tile, total % tiles) for tile in range(1, tiles)]
+    shares = [(row - 0.5) / total for row in last_rows]
+    summary = df.agg(*[F.percentile_approx(key, shares, accuracy).alias(name) for name, key in keys.items()]).first()
+    cuts = [(name, F.lit(value), row) for name in keys for value, row in zip(summary[name], last_rows)]
+    sides = [F.count(F.when(test, 1)) for name, value, _ in cuts for test in (keys[name] < value, keys[name] == value)]
+    counted = df.agg(*[side.alias(f"_{i}") for i, side in enumerate(sides)]).first()
+
+    # Rows at a cut's value are numbered on from those of the cuts before it.
+    numbered_before, places = 0, {}
+    for i, (_, _, last_row) in enumerate(cuts):
+        smaller, equal = counted[2 * i], counted[2 * i + 1]
+        if (inside := min(max(last_row - smaller, 0), equal)) > 0:
+            places[numbered_before + inside] = i
+        numbered_before += equal
+    at_cut = F.array(*[F.when(keys[name] == value, i) for i, (name, value, _) in enumerate(cuts)])
+    tied = df.select(unique, F.explode(F.array_compact(at_cut)).alias("_cut"))
+    numbered = with_global_row_number(tied, [F.col("_cut"), F.col(unique)], "_place")
+    last = {places[r["_place"]]: r[unique] for r in numbered.where(F.col("_place").isin(list(places))).collect()}  # one a cut
+
+    tile_of = {name: F.lit(1) for name in keys}
+    for i, (name, value, _) in enumerate(cuts):
+        tie_after = F.col(unique) > F.lit(last[i]) if i in last else F.lit(True)
+        tile_of[name] += ((keys[name] > value) | ((keys[name] == value) & tie_after)).cast("int")
+    return df.withColumns(tile_of)
+
+
 def with_distributed_rank(
     df: DataFrame,
     group_cols: list[str],

@@ -1,7 +1,7 @@
 """Small fixed catalogues: size-checked collection and lookups as literal maps.
 
-Channels, products and loan statuses do not grow with the business. They are
-collected once (after checking that they stay small) and turned into literal
+The channels' positions are the codes of the feeds and do not grow with the business.
+They are collected once (after checking that they stay small) and turned into literal
 expressions, so facts never need a join, let alone a shuffle, to resolve them.
 """
 
@@ -56,7 +56,3 @@ def channel_cost_for_id(channel_id: Column, channels: DataFrame) -> Column:
     rows = channel_positions(channels)
     mapping = literal_map((r["channel_id"], r["op_cost"]) for r in rows)
     return F.try_element_at(mapping, channel_id).cast("decimal(10,4)")
-
-
-def product_ids(products: DataFrame) -> list[str]:
-    return [r["product_id"] for r in collect_catalogue(products.select("product_id"), "product_id")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, SUCCESS, in_span
 from monedero.functions.joins import join_splitting_hot_keys
 from monedero.functions.ordering import reliable_checkpoint
-from monedero.operators.catalogues import channel_cost_for_id, channel_id_for_code, product_ids
+from monedero.operators.catalogues import channel_cost_for_id, channel_id_for_code
 from monedero.operators.merchants import PLACEHOLDER_MERCHANT
 
 RAW_COLUMNS = [
@@ -44,17 +44,18 @@ def first_arrivals(wallet_txns: DataFrame) -> DataFrame:
 
 def rejection_reason(known_customers: DataFrame, products: DataFrame, rules: TransactionRules = TransactionRules()):
     """Return a function that tags chosen events with the first failing check (or null)."""
-    products_known = product_ids(products)
 
     def tag(events: DataFrame) -> DataFrame:
-        customers = known_customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(True))
-        joined = join_splitting_hot_keys(events, customers, ["customer_id"], "left").select(*events.columns, "_known_customer")
+        joined = events
+        for known, key, flag in ((known_customers, "customer_id", "_known_customer"), (products, "product_id", "_known_product")):
+            ids = known.select(key).distinct().withColumn(flag, F.lit(True))
+            joined = join_splitting_hot_keys(joined, ids, [key], "left").select(*joined.columns, flag)
         reason = (
             F.when(~in_span(F.to_date("txn_ts"), rules.start, rules.end), "outside_calendar")
             .when(F.col("_known_customer").isNull(), "unknown_customer")
-            .when(~F.col("product_id").isin(products_known), "unknown_product")
+            .when(F.col("_known_product").isNull(), "unknown_product")
         )
-        return joined.withColumn("reason", reason).drop("_known_customer")
+        return joined.withColumn("reason", reason).drop("_known_customer", "_known_product")
 
     return tag
 

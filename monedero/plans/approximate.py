@@ -1,17 +1,16 @@
 """Dashboard-scale approximations: distinct counts, quantiles and RFM tiles.
 
 These trade a bounded, stated error for plans that never order or deduplicate the
-full set of customers: HyperLogLog++ sketches, quantile summaries and tile
-boundaries estimated from a bounded sample.
+full set of customers: HyperLogLog++ sketches and quantile summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monedero.functions.columns import SUCCESS, rfm_tier
-from monedero.functions.ordering import reliable_checkpoint
+from monedero.functions.ordering import reliable_checkpoint, with_approximate_tiles
 from monedero.operators.merchants import PLACEHOLDER_MERCHANT
 from monedero.operators.transactions import spread_key
 from monedero.plans.behaviour import rfm_base
@@ -21,8 +20,6 @@ from monedero.plans.warehouse import Warehouse
 DISTINCT_RSD = 0.005
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Rows sampled to place tile boundaries: rank error about N / sqrt(sample) at worst.
-BOUNDARY_SAMPLE = 200_000
 
 
 def approx_monthly_active_customers(wh: Warehouse) -> DataFrame:
@@ -35,7 +32,7 @@ def approx_monthly_active_customers(wh: Warehouse) -> DataFrame:
 
 
 def with_trade(rows: DataFrame, wh: Warehouse) -> DataFrame:
-    """Attach each transaction's merchant trade.
+    """Attach each transaction's merchant trade (``rows`` hold ``txn_id`` and ``merchant_id``).
 
     Transfers point at the placeholder member, the largest single key; they take its
     trade directly and get a spread join key, so no task receives all of them.
@@ -45,7 +42,7 @@ def with_trade(rows: DataFrame, wh: Warehouse) -> DataFrame:
         F.col("merchant_id").alias("_merchant_id"), "trade"
     )
     is_placeholder = F.col("merchant_id") == placeholder
-    key = spread_key(F.when(~is_placeholder, F.col("merchant_id")), F.monotonically_increasing_id().cast("string"))
+    key = spread_key(F.when(~is_placeholder, F.col("merchant_id")), F.col("txn_id"))
     joined = rows.withColumn("_key", key).join(trades, F.col("_key") == F.col("_merchant_id"), "left")
     return (
         joined.where(is_placeholder | F.col("_merchant_id").isNotNull())
@@ -56,7 +53,7 @@ def with_trade(rows: DataFrame, wh: Warehouse) -> DataFrame:
 
 def approx_ticket_quantiles(wh: Warehouse) -> DataFrame:
     """Approximate median, 90th and 99th percentile ticket per merchant trade."""
-    ok = wh.transactions.where(F.col("status") == SUCCESS).select("merchant_id", "amount")
+    ok = wh.transactions.where(F.col("status") == SUCCESS).select("txn_id", "merchant_id", "amount")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         with_trade(ok, wh)
@@ -71,50 +68,16 @@ def approx_ticket_quantiles(wh: Warehouse) -> DataFrame:
     )
 
 
-def _tile_boundaries(base: DataFrame, column: str, descending: bool, tiles: int, total: int, seed: int):
-    """(value, customer_id) pairs at the tile cuts, estimated from a bounded sample."""
-    fraction = min(1.0, BOUNDARY_SAMPLE / max(total, 1))
-    sample = base.select(column, "customer_id")
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    value = F.col(column).desc() if descending else F.col(column).asc()
-    # The sample is bounded by BOUNDARY_SAMPLE rows, so ordering it in one task is cheap.
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.orderBy(value, "customer_id")))
-    n = ranked.count()
-    base_size, extra = divmod(n, tiles)
-    cuts, position = [], 0
-    for tile in range(1, tiles):
-        position += base_size + (1 if tile <= extra else 0)
-        cuts.append(position)
-    rows = ranked.where(F.col("_rank").isin(cuts)).orderBy("_rank").collect() if cuts and n else []
-    return [(r[column], r["customer_id"]) for r in rows]
+def approx_rfm_tiles(wh: Warehouse, as_of=None, tiles: int = 3, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """RFM tiles (best third first) with boundaries from quantile summaries.
 
-
-def _tile_column(column: str, descending: bool, cuts) -> F.Column:
-    """1 + the number of cuts at or before each row in the tile order."""
-    tile = F.lit(1)
-    for value, customer in cuts:
-        after = (F.col(column) < F.lit(value)) if descending else (F.col(column) > F.lit(value))
-        tie_after = (F.col(column) == F.lit(value)) & (F.col("customer_id") > F.lit(customer))
-        tile = tile + F.when(after | tie_after, 1).otherwise(0)
-    return tile.cast("int")
-
-
-def approx_rfm_tiles(wh: Warehouse, as_of=None, tiles: int = 3, seed: int = 17) -> DataFrame:
-    """RFM tiles (best third first) with boundaries estimated from a sample.
-
-    Each row's tile then comes from comparing it with a few literal boundaries, a
-    plain projection: no global sort or numbering of all customers is needed, and a
-    row can only change tile when its rank lies within the sampling error of a cut.
+    No customer is ordered among all others: a row can only be in another tile than the exact
+    one when its rank lies within one ``accuracy``-th of all customers from a boundary.
     """
-    # The per-customer table is read four times (count, three samples, tiles): write it once.
+    # The per-customer table is read several times: write it once.
     base = reliable_checkpoint(rfm_base(wh, as_of))
-    total = base.count()
-    orders = {"r_tile": ("recency_days", False), "f_tile": ("frequency", True), "m_tile": ("monetary", True)}
-    out = base
-    for i, (name, (column, descending)) in enumerate(orders.items()):
-        cuts = _tile_boundaries(base, column, descending, tiles, total, seed + i)
-        out = out.withColumn(name, _tile_column(column, descending, cuts))
-    return out.withColumn("tier", rfm_tier(F.col("r_tile"), F.col("f_tile"), F.col("m_tile"))).select(
+    best_first = {"r_tile": F.col("recency_days"), "f_tile": -F.col("frequency"), "m_tile": -F.col("monetary")}
+    tiled = with_approximate_tiles(base, best_first, "customer_id", tiles, accuracy)
+    return tiled.withColumn("tier", rfm_tier(F.col("r_tile"), F.col("f_tile"), F.col("m_tile"))).select(
         "customer_id", "recency_days", "frequency", "monetary", "r_tile", "f_tile", "m_tile", "tier"
     )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from compare import duck_connection
 from conftest import data_dir
-from monedero.functions.ordering import with_distributed_rank, with_global_row_number, with_global_tiles
+from monedero.functions.ordering import (
+    with_approximate_tiles,
+    with_distributed_rank,
+    with_global_row_number,
+    with_global_tiles,
+)
 from monedero.operators.audit import audit_constraints, load_summary
 from monedero.plans import approximate, behaviour, servicing
 from monedero.plans.warehouse import Warehouse
@@ -99,7 +104,7 @@ def test_approx_distinct_within_two_percent(wh):
 
 
 def test_approx_quantiles_rank_error(wh):
-    rows = approximate.with_trade(wh.transactions.where("status = 'Exitosa'").select("merchant_id", "amount"), wh)
+    rows = approximate.with_trade(wh.transactions.where("status = 'Exitosa'").select("txn_id", "merchant_id", "amount"), wh)
     amounts = {}
     for r in rows.collect():
         amounts.setdefault(r["trade"], []).append(r["amount"])
@@ -119,10 +124,30 @@ def test_approx_rfm_tiles_equal_exact_away_from_cuts(wh):
     assert len(approx) == len(exact)
     for r in approx:
         assert r["recency_days"] == exact[r["customer_id"]]["recency_days"]
-    # With fewer customers than the boundary sample every tile is exact.
+    # Quantile summaries of so few customers are exact.
     assert all(r["r_tile"] == exact[r["customer_id"]]["r_tile"] and r["tier"] == exact[r["customer_id"]]["tier"] for r in approx)
 
 
+@pytest.mark.parametrize("rows,accuracy,tiles", [(5000, 50, 3), (5000, 10_000, 3), (7, 10_000, 3), (2, 10_000, 4), (0, 10_000, 3)])
+def test_approximate_tiles_differ_only_near_cuts(spark, rows, accuracy, tiles):
+    # Made-up values: of ``tied``, a third are equal; ``spread`` has no ties.
+    df = spark.range(rows).select(
+        F.format_string("id%05d", "id").alias("id"),
+        F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") * 7919 % 1000).alias("tied"),
+        (F.col("id") * 104729 % 1000003).cast("decimal(24,2)").alias("spread"),
+    )
+    keys = {"a": F.col("tied"), "b": -F.col("spread")}
+    found = {r["id"]: r for r in with_approximate_tiles(df, keys, "id", tiles, accuracy).collect()}
+    assert len(found) == rows
+    for name, key in keys.items():
+        order = Window.orderBy(key, "id")
+        exact = df.select("id", F.row_number().over(order).alias("rank"), F.ntile(tiles).over(order).alias("tile")).collect()
+        starts = [min(r["rank"] for r in exact if r["tile"] == t) for t in {r["tile"] for r in exact}]
+        for r in exact:
+            near = min(abs(r["rank"] - start) for start in starts) <= rows / accuracy + 1
+            assert found[r["id"]][name] == r["tile"] or (near and rows > accuracy)
+
+
 def test_audit_and_summary_match_brute_force(spark, wh):
     con = duck_connection(data_dir("sf0.01"))
     audit = {(r["rule_type"], r["table_name"], r["column_name"]): r["violations"] for r in audit_constraints(wh.sources).collect()}
