@@ -6,26 +6,32 @@ for a strictly newer report), rewriting only the snapshot months the batch touch
 and publishing one version per micro-batch, so replays are skipped and restarts
 resume cleanly.
 
-``start_write_off_alerts`` keeps, per loan, the latest report of every period in
-Spark's state store (``applyInPandasWithState``). After each micro-batch the
-loan's earliest written-off period is recomputed; when it changes (a new write-off,
-or a correction that moves or removes it) one updated alert row is emitted, and
-an upserting sink keeps the latest alert per loan. State is kept for every loan ever
-seen, in RocksDB, because a late report may still change which write-off came first.
+``start_write_off_alerts`` keeps every report it has read, by micro-batch, beside the
+alerts. A loan's alert can only change when the loan is reported written off or already
+has an alert, so each micro-batch looks up the reports of those loans alone and finds
+their earliest written-off period again: a new write-off, or a correction that moves or
+removes it, updates the alert. Reports are kept for good, because a late one may still
+change which write-off came first. A replayed micro-batch replaces its own reports.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from monedero.functions.columns import BUSINESS_END, BUSINESS_START, in_span
-from monedero.operators.loans import WRITTEN_OFF, build_loan_terms, loan_status
+from monedero.functions.ordering import reliable_checkpoint
+from monedero.operators.loans import (
+    POSITION_COLUMNS,
+    WRITE_OFF_DPD,
+    WRITTEN_OFF,
+    build_loan_terms,
+    instalment_count,
+    latest_loans,
+    latest_reports,
+    loan_status,
+)
 from monedero.plans.incremental import upsert_position_reports
 from monedero.sources.reader import Sources
 from monedero.sources.schemas import LOAN_POSITIONS
@@ -63,47 +69,45 @@ def start_position_upserts(
     )
 
 
-ALERT_SCHEMA = "loan_id string, customer_id string, period_no smallint, snapshot_on date, dpd smallint"
-_STATE_SCHEMA = "reports string, alerted string"
-
-
-def _first_write_off(key, batches, state):
-    """Per-loan state: latest report per period; emit when the first write-off changes.
-
-    The state is kept for good, a few dozen short entries for each loan, so a correction
-    counts however late it arrives.
-    """
-    if state.exists:
-        reports_json, alerted = state.get
-        reports = json.loads(reports_json)
-    else:
-        reports, alerted = {}, None
-    customer = None
-    for pdf in batches:
-        ordered = pdf.sort_values(["reported_at", "snapshot_on", "dpd"])
-        for row in ordered.itertuples(index=False):
-            customer = row.customer_id
-            period = str(int(row.period_no))
-            reported = pd.Timestamp(row.reported_at).isoformat()
-            if period not in reports or reported > reports[period]["at"]:
-                reports[period] = {
-                    "at": reported, "off": bool(row.status_key == WRITTEN_OFF),
-                    "on": pd.Timestamp(row.snapshot_on).date().isoformat(), "dpd": int(row.dpd), "customer": row.customer_id,
-                }
-    written_off = sorted((int(p), r) for p, r in reports.items() if r["off"])
-    current = json.dumps(written_off[0]) if written_off else None
-    state.update((json.dumps(reports), current))
-    if current == alerted:
-        return
-    if written_off:
-        period, r = written_off[0]
-        yield pd.DataFrame(
-            {"loan_id": [key[0]], "customer_id": [r["customer"]], "period_no": [period],
-             "snapshot_on": [pd.Timestamp(r["on"]).date()], "dpd": [r["dpd"]]}
+class WriteOffAlerts:
+    """Micro-batch N stores its reports and publishes the alerts they change as version N + 1."""
+
+    def __init__(self, spark: SparkSession, sources: Sources, alerts_dir: str, start=BUSINESS_START, end=BUSINESS_END):
+        self.spark = spark
+        self.reports_dir = f"{alerts_dir.rstrip('/')}/reports"
+        self.sink = UpsertSink(spark, alerts_dir, "write_off_alerts", ["loan_id"], delete_col="period_no")
+        self.terms = latest_loans(sources.loans).select(
+            "loan_id", "customer_id", instalment_count(F.col("term_days")).alias("instalments_total")
+        )
+        self.start, self.end = start, end
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sink.store.is_published(batch_id + 1):
+            return
+        batch.select(*POSITION_COLUMNS).write.mode("overwrite").parquet(f"{self.reports_dir}/batch_id={batch_id}")
+        self.sink.process(self.updates(batch_id), batch_id)
+
+    def updates(self, batch_id: int) -> DataFrame:
+        """Loans whose alert micro-batch ``batch_id`` may change, with their first written-off period or nulls."""
+        reports = self.spark.read.option("basePath", self.reports_dir).parquet(self.reports_dir)
+        arrived = reports.where(F.col("batch_id") == batch_id)
+        loans = arrived.where(F.col("written_off") | (F.col("dpd") >= WRITE_OFF_DPD)).select("loan_id")
+        if self.sink.store.current() is not None:
+            loans = loans.unionByName(self.sink.read().select("loan_id").join(arrived, "loan_id", "left_semi"))
+        loans = reliable_checkpoint(loans.distinct())
+
+        known = reports.where(F.col("batch_id") <= batch_id).join(loans, "loan_id", "left_semi")
+        status = loan_status(F.col("period_no"), F.col("instalments_total"), F.col("dpd"), F.col("written_off"))
+        first = (
+            latest_reports(known)
+            .where((F.col("report") == 1) & in_span(F.col("snapshot_on"), self.start, self.end))
+            .join(self.terms, "loan_id")
+            .where(status == WRITTEN_OFF)
+            .groupBy("loan_id", "customer_id")
+            .agg(F.min(F.struct("period_no", "snapshot_on", "dpd")).alias("_first"))
+            .select("loan_id", "customer_id", "_first.*")
         )
-    else:
-        yield pd.DataFrame({"loan_id": [key[0]], "customer_id": [customer], "period_no": [None],
-                            "snapshot_on": [None], "dpd": [None]})
+        return loans.join(first, "loan_id", "left")
 
 
 def start_write_off_alerts(
@@ -111,24 +115,10 @@ def start_write_off_alerts(
     files_per_trigger: int = 1, start=BUSINESS_START, end=BUSINESS_END,
 ) -> StreamingQuery:
     """Start the alert stream; the sink keeps one row per loan ever written off."""
-    terms = build_loan_terms(sources.loans, sources.channels).select("loan_id", "customer_id", "instalments_total")
-    reports = (
-        landed_stream(spark, landing_glob, LOAN_POSITIONS, files_per_trigger)
-        .where(in_span(F.col("snapshot_on"), start, end))
-        .join(terms, "loan_id")
-        .withColumn(
-            "status_key",
-            loan_status(F.col("period_no"), F.col("instalments_total"), F.col("dpd"), F.col("written_off")),
-        )
-        .select("loan_id", "customer_id", "period_no", "snapshot_on", "dpd", "reported_at", "status_key")
-    )
-    alerts = reports.groupBy("loan_id").applyInPandasWithState(
-        _first_write_off, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    sink = UpsertSink(spark, alerts_dir, "write_off_alerts", ["loan_id"], delete_col="period_no")
+    alerts = WriteOffAlerts(spark, sources, alerts_dir, start, end)
     return (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(sink.process)
+        landed_stream(spark, landing_glob, LOAN_POSITIONS, files_per_trigger)
+        .writeStream.foreachBatch(alerts.process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

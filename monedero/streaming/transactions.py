@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.transactions import (
     FACT_COLUMNS,
     RAW_COLUMNS,
@@ -169,7 +170,7 @@ class UpsertSink:
         if self.store.is_published(version):
             return
         current = self.store.current()
-        merged = updates
+        updates = merged = reliable_checkpoint(updates)  # read twice below
         if current is not None:
             stored = self.store.read(self.table, current)
             merged = stored.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from builders import day, make_sources, signup, ts, txn
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.versioned import VersionedStore
-from monedero.streaming.positions import start_write_off_alerts
+from monedero.streaming.positions import WriteOffAlerts, start_write_off_alerts
 from monedero.streaming.transactions import (
     TransactionIngest,
     UpsertSink,
@@ -112,3 +112,26 @@ def test_write_off_alert_follows_corrections(spark, tmp_path):
     rows = UpsertSink(spark, alerts_dir, "write_off_alerts", ["loan_id"]).read().collect()
     assert [(r["loan_id"], r["period_no"], r["dpd"]) for r in rows] == [("L1", 2, 150)]
     assert len(VersionedStore(spark, alerts_dir).published()) >= 2
+
+
+def test_write_off_alerts_need_no_python_per_loan(spark, tmp_path):
+    from decimal import Decimal as D
+
+    loans = [(f"L{i}", "C1", "PRD004", 1, day("2023-01-31"), D("1000.00"), D("0.8500"), 360, False, ts("2023-01-31 00:00:00"))
+             for i in range(4)]
+
+    def rep(i, k, dpd, reported, on="2023-03-15"):
+        return (f"L{i}", k, day(on), D("900.00"), D("0.00"), D("1.0000"), dpd, k, False, ts(reported))
+
+    batches = [
+        [rep(0, 1, 0, "2023-03-16 00:00:00"), rep(1, 1, 121, "2023-03-16 00:00:00"), rep(2, 1, 130, "2023-03-16 00:00:00")],
+        # Loan 1 is corrected, loan 2 is written off earlier than known, loan 3 for the first time.
+        [rep(1, 1, 120, "2023-04-16 00:00:00"), rep(2, 0, 125, "2023-04-16 00:00:00"), rep(3, 2, 150, "2023-04-16 00:00:00")],
+    ]
+    sources = make_sources(spark, loans=loans)
+    alerts = WriteOffAlerts(spark, sources, str(tmp_path / "alerts"))
+    for i in (0, 1, 1):  # the last one is replayed
+        alerts.process(make_sources(spark, loan_positions=batches[i]).loan_positions, i)
+    assert sorted((r["loan_id"], r["period_no"]) for r in alerts.sink.read().collect()) == [("L2", 0), ("L3", 2)]
+    plan = alerts.updates(1)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
