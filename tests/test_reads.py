@@ -2,12 +2,15 @@
 
 import pytest
 
+from builders import make_sources, signup, txn
 from conftest import data_dir
 from monedero import jobs
 from monedero.operators.audit import audit_constraints
+from monedero.operators.transactions import merged_ids, rejection_reason
 from monedero.plans import risk
 from monedero.plans.incremental import ids_taken
 from monedero.plans.warehouse import Warehouse
+from monedero.sources.versioned import PartitionedTables, VersionedStore
 
 
 def scans(df, table: str) -> int:
@@ -41,3 +44,25 @@ def test_second_run_of_a_load_adds_nothing(spark, job):
     again = job(spark, data_dir("sf0.001") + "/")
     assert sorted(map(str, again.collect())) == rows
     assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+
+
+def test_partitions_are_listed_without_computing_their_rows_again(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).selectExpr("id", "id % 3 as month").mapInArrow(count, "id long, month long")
+    tables = PartitionedTables(VersionedStore(spark, str(tmp_path)))
+    assert tables.write(rows, 1, "facts", "month") == {"0": 1, "1": 1, "2": 1}
+    assert computed.value == 10
+
+
+def test_known_customers_are_not_broadcast_in_every_batch(spark):
+    sources = make_sources(spark, customer_signups=[signup("C1", "2022-01-01")], wallet_txns=[txn("T1", "C1", "2023-01-05 10:00:00")])
+    tagged = rejection_reason(merged_ids(sources.customer_signups), sources.products)(sources.wallet_txns)
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [customer_id" in plan
+    assert [r["reason"] for r in tagged.collect()] == [None]
