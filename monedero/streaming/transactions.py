@@ -33,6 +33,7 @@ from monedero.operators.transactions import (
     RAW_COLUMNS,
     TransactionRules,
     first_arrivals,
+    merged_ids,
     price_transactions,
     rejection_reason,
 )
@@ -68,7 +69,7 @@ class TransactionIngest:
         self.spark = spark
         self.sources = sources
         self.sink_dir = sink_dir.rstrip("/")
-        self.tag = rejection_reason(sources.customer_signups, sources.products, rules)
+        self.tag = rejection_reason(merged_ids(sources.customer_signups), sources.products, rules)
 
     @property
     def fact_dir(self) -> str:
@@ -98,6 +99,7 @@ class TransactionIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        tagged = None
         try:
             if not batch.count():  # keeps the whole batch, which tells the planner its size
                 return
@@ -107,7 +109,7 @@ class TransactionIngest:
             if taken is not None:
                 seen = taken.join(batch.select("txn_id"), "txn_id", "left_semi")
                 candidates = candidates.join(seen, "txn_id", "left_anti")
-            tagged = self.tag(candidates)
+            tagged = self.tag(candidates).persist()  # both sinks take their rows from it
             accepted = price_transactions(
                 tagged.where(F.col("reason").isNull()).drop("reason"), self.sources.merchants, self.sources.channels
             ).select(*SINK_FACT_COLUMNS)
@@ -115,6 +117,8 @@ class TransactionIngest:
             accepted.write.mode("overwrite").parquet(f"{self.fact_dir}/batch_id={batch_id}")
             rejected.write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
         finally:
+            if tagged is not None:
+                tagged.unpersist()
             batch.unpersist()
 
 
