@@ -8,7 +8,7 @@ from monedero import jobs
 from monedero.operators.audit import audit_constraints
 from monedero.operators.transactions import merged_ids, rejection_reason
 from monedero.plans import risk
-from monedero.plans.incremental import ids_taken
+from monedero.plans.incremental import ids_taken, upsert_customers
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.versioned import PartitionedTables, VersionedStore
 
@@ -60,6 +60,15 @@ def test_partitions_are_listed_without_computing_their_rows_again(spark, tmp_pat
     assert computed.value == 10
 
 
+def test_customer_loads_store_each_arrival_once(spark, tmp_path):
+    signups = [signup(f"C{i}", "2023-01-10", updated_at=f"2023-01-1{i} 00:00:00") for i in range(4)]
+    sources = make_sources(spark, customer_signups=signups)
+    tables = upsert_customers(spark, sources, str(tmp_path), 1)
+    assert len(tables.store.published()) == 4
+    stored = [spark.read.parquet(tables.store.path(v, "customer_signups")).count() for v in range(1, 5)]
+    assert stored == [1, 1, 1, 1] and tables.read("customers").count() == 4
+
+
 def test_known_customers_are_not_broadcast_in_every_batch(spark):
     sources = make_sources(spark, customer_signups=[signup("C1", "2022-01-01")], wallet_txns=[txn("T1", "C1", "2023-01-05 10:00:00")])
     tagged = rejection_reason(merged_ids(sources.customer_signups), sources.products)(sources.wallet_txns)
