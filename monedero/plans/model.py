@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monedero.functions.columns import SUCCESS, as_date, month_start
+from monedero.functions.ordering import reliable_checkpoint
 from monedero.operators.loans import PAID_OFF, WRITTEN_OFF
 from monedero.plans.warehouse import Warehouse
 
@@ -99,9 +100,14 @@ class PrepaymentModel:
     majority_accuracy: float
 
 
-def train_prepayment_model(wh: Warehouse, test_share: float = 0.2) -> PrepaymentModel:
-    """Fit on loans with known outcomes and measure on a held-out share of them."""
-    known = loan_features(wh).where("outcome_known")
+def train_prepayment_model(wh: Warehouse, test_share: float = 0.2, features: DataFrame | None = None) -> PrepaymentModel:
+    """Fit on loans with known outcomes and measure on a held-out share of them.
+
+    ``features`` are those of ``loan_features``, if they are at hand. Every step of the fit reads
+    them again, so they are computed once and kept.
+    """
+    features = reliable_checkpoint(loan_features(wh)) if features is None else features
+    known = features.where("outcome_known")
     train, test = _split(known, test_share)
     model = prepayment_pipeline().fit(train)
     scored = model.transform(test)
@@ -116,8 +122,9 @@ def train_prepayment_model(wh: Warehouse, test_share: float = 0.2) -> Prepayment
 
 def prepayment_propensity(wh: Warehouse) -> DataFrame:
     """Open loans with their estimated probability of being prepaid before maturity."""
-    fitted = train_prepayment_model(wh).model
-    open_loans = loan_features(wh).where("is_open")
+    features = reliable_checkpoint(loan_features(wh))
+    fitted = train_prepayment_model(wh, features=features).model
+    open_loans = features.where("is_open")
     scored = fitted.transform(open_loans)
     return scored.select(
         "loan_id", "customer_id",

@@ -7,7 +7,7 @@ from conftest import data_dir
 from monedero import jobs
 from monedero.operators.audit import audit_constraints
 from monedero.operators.transactions import merged_ids, rejection_reason
-from monedero.plans import risk
+from monedero.plans import model, risk
 from monedero.plans.incremental import ids_taken, upsert_customers
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.versioned import PartitionedTables, VersionedStore
@@ -75,3 +75,10 @@ def test_known_customers_are_not_broadcast_in_every_batch(spark):
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [customer_id" in plan
     assert [r["reason"] for r in tagged.collect()] == [None]
+
+
+def test_prepayment_model_computes_its_features_once(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(model, "loan_features", lambda wh, f=model.loan_features: built.append(f(wh)) or built[-1])
+    scored = model.prepayment_propensity(Warehouse.from_path(spark, data_dir("sf0.001")))
+    assert len(built) == 1 and scans(scored, "loans") == 0
