@@ -156,7 +156,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS)
             texts,
             lambda batch: {"evidence": _evidence(model, batch["text"])[0], "label": batch["label"]},
             "evidence double, label int",
-        ).toPandas()
+        ).toArrow()
     finally:
         texts.unpersist()
     model.slope, model.offset = _logistic(np.log1p(rows["evidence"].to_numpy()), rows["label"].to_numpy())
@@ -182,11 +182,12 @@ def _word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return {"cell": seen, "n": totals[seen], "stem": stems[seen % len(stems)]}
 
     rows = map_batches(texts, count, "cell int, n long, stem int")
-    rows = rows.groupBy("cell").agg(F.sum("n").alias("n"), F.max("stem").alias("stem")).toPandas()
-    cells = rows["cell"].to_numpy(dtype=np.int64)
-    totals, stems = np.zeros(2 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    totals[cells] = rows["n"]
-    np.maximum.at(stems, cells % len(stems), rows["stem"].to_numpy(dtype=np.int64))
+    rows = rows.groupBy("cell").agg(F.sum("n").alias("n"), F.max("stem").alias("stem")).toArrow()
+    totals, stems = np.zeros(2 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS, dtype=np.int32)
+    for batch in rows.to_batches():  # up to 2^21 rows, never held as Python objects
+        cells = batch["cell"].to_numpy()
+        totals[cells] = batch["n"].to_numpy()
+        np.maximum.at(stems, cells % len(stems), batch["stem"].to_numpy())
     return totals[1 << BUCKET_BITS :], totals[: 1 << BUCKET_BITS], stems
 
 

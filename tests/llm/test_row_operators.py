@@ -1,7 +1,9 @@
 """Toxicity, quality, language, fingerprints and tokenization on small tables built here."""
 
+import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -95,6 +97,22 @@ def test_toxicity_tells_words_apart_that_begin_alike(spark, words, space, toxic,
     assert all((row["toxicity"] >= 0.7) == bool(row["label"]) for row in scored)
 
 
+def test_toxicity_counts_many_words_in_little_memory(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)]
+    texts = spark.createDataFrame([(" ".join(words[i::200]), i % 2) for i in range(200)], "text string, label int")
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        toxic, clean, _ = toxicity._word_counts(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    assert toxic.sum() + clean.sum() > 0.99 * len(words)  # a few share a hash
+    assert peak < 50e6
+
+
 def test_toxicity_without_labels_marks_nothing(spark, labelled):
     model = toxicity.fit(labelled.limit(0), labelled.select("doc_id", "label"))
     assert toxicity.score_toxicity(labelled, model).where("toxicity >= 0.5").count() == 0
