@@ -107,11 +107,12 @@ class TransactionIngest:
             candidates = ranked.where("arrival = 1").drop("arrival")
             taken = self._taken_ids(batch_id)
             if taken is not None:
-                seen = taken.join(batch.select("txn_id"), "txn_id", "left_semi")
-                candidates = candidates.join(seen, "txn_id", "left_anti")
+                candidates = candidates.join(merged_ids(taken), "txn_id", "left_anti")
             tagged = self.tag(candidates).persist()  # both sinks take their rows from it
             accepted = price_transactions(
-                tagged.where(F.col("reason").isNull()).drop("reason"), self.sources.merchants, self.sources.channels
+                tagged.where(F.col("reason").isNull()).drop("reason"),
+                merged_ids(self.sources.merchants),
+                self.sources.channels,
             ).select(*SINK_FACT_COLUMNS)
             rejected = tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
             accepted.write.mode("overwrite").parquet(f"{self.fact_dir}/batch_id={batch_id}")

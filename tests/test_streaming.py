@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from builders import day, make_sources, signup, ts, txn
 from monedero.plans.warehouse import Warehouse
 from monedero.sources.versioned import VersionedStore
+from monedero.streaming import transactions
 from monedero.streaming.positions import WriteOffAlerts, start_write_off_alerts
 from monedero.streaming.transactions import (
     TransactionIngest,
@@ -92,6 +93,20 @@ def test_daily_volume_counts_a_replayed_batch_once(spark, tmp_path):
     assert [r["txn_count"] for r in read_daily_volume(spark, volume_dir).collect()] == [2]
 
 
+def test_ingest_broadcasts_neither_events_nor_merchants(spark, tmp_path, monkeypatch):
+    priced, price = [], transactions.price_transactions
+    monkeypatch.setattr(transactions, "price_transactions", lambda *args: priced.append(price(*args)) or priced[-1])
+    sources = make_sources(spark, customer_signups=[signup("C1", "2022-01-01")])
+    ingest = TransactionIngest(spark, sources, str(tmp_path))
+    for number, ids in enumerate((["T1", "T2"], ["T2", "T3"])):
+        events = [txn(i, "C1", "2023-01-05 10:00:00") for i in ids]
+        ingest.process(make_sources(spark, wallet_txns=events).wallet_txns, number)
+    plan = priced[1]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_merchant_key" in plan and "SortMergeJoin [txn_id" in plan
+    assert "BroadcastHashJoin [_merchant_key" not in plan and "BroadcastHashJoin [txn_id" not in plan
+    assert sorted(r["txn_id"] for r in read_fact_sink(spark, str(tmp_path)).collect()) == ["T1", "T2", "T3"]
+
+
 def test_write_off_alert_follows_corrections(spark, tmp_path):
     from decimal import Decimal as D
 
