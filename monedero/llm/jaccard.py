@@ -5,11 +5,11 @@ when their overlap is large enough for their sizes, so the product of the matrix
 transpose is only needed inside blocks of rows that can overlap enough:
 
 1. Sizes bound how many n-grams two linked sets can differ in. Each set is cut by hash value
-   into more parts than that, so linked sets have at least one part in common. Documents that
-   share the hash of a part are candidates; chains of candidates are blocks.
-2. Passages common to several documents can chain many into one large block. Linked sets also
-   share one of their rarest n-grams, whatever the order of rarity, as long as it is the same
-   for both. Chains over those split a large block into its true groups.
+   into more parts than that, so linked sets have a known number of parts in common, and at least
+   one of their rarest. Documents that share the hash of such a part are candidates; chains of
+   candidates are blocks. A passage common to many documents fills too few parts to chain them.
+2. Blocks that are still large are split in the same way by single n-grams: linked sets share
+   one of their rarest, whatever the order of rarity, as long as it is the same for both.
 3. In each block, a row of the matrix is multiplied with all rows not reached yet. Overlaps
    are summed, pairs under the size bound are dropped, and reached rows are multiplied next.
 4. A group of near copies too large for one task is dealt into parts that have a few pivot rows
@@ -41,7 +41,7 @@ from monedero.llm.hashing import Chunk, chunks, mix, signed, words
 BLOCK_SHINGLES = 1_000_000  # of all rows of a block: 8 MB, and some times that to multiply it
 PIVOTS = 8
 TOP_LEVEL = 12  # shingles in 2**12 rows and more count as equally common
-_IS_PART, _IS_PAIR = -1, -2  # in place of a size
+_IS_DOCUMENT = -1  # in place of a size class
 _SIZE_STEP = 1.25
 _ORDER, _PART = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -98,15 +98,16 @@ def _parts(size_class: int, percent: int) -> tuple[np.ndarray, int] | None:
     return (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64), spare
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of one set, for each size class its partners can define.
+def part_hashes(shingles: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """Size classes that the larger of a set and its partner can have, each with the set's parts.
 
-    Linked sets have at least one hash in common. Empty parts only count in sets with more of
-    them than expected, which are rare.
+    Between class and hashes stands how many of these hashes every linked set shares at least,
+    which is one or more. Empty parts only count in sets with more of them than expected, which
+    are rare.
     """
     size = len(shingles)
     if not size:
-        return shingles
+        return []
     bounds = _size_classes()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
     found = []
@@ -116,98 +117,110 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
             content = sums[ends[1:]] - sums[ends[:-1]]
             hashes = mix(content + np.arange(1, len(ends), dtype=np.uint64) * _PART + np.uint64(size_class + 1))
             filled = np.diff(ends) > 0
-            found.append(hashes if len(filled) - filled.sum() > cut[1] else hashes[filled])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            empty = len(filled) - int(filled.sum())
+            largest = min(bounds[size_class], size * 100 // percent)
+            differing = (size + largest) * (100 - percent) // (100 + percent)
+            needed = len(filled) - differing - min(empty, cut[1])
+            found.append((size_class, needed, hashes if empty > cut[1] else hashes[filled]))
+    return found
 
 
-def _links_to_first(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by key, and for each ordered row whether it opens its key and which set does."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    opens = np.ones(len(keys), dtype=bool)
-    opens[1:] = keys[1:] != keys[:-1]
-    leader = sets[order][np.maximum.accumulate(np.where(opens, np.arange(len(keys)), 0))]
-    return order, opens, leader
-
-
-def _pool_parts(part: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows (key, set, kind) of the parts of a batch and of the pairs of sets that share one.
+def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows of two kinds: all documents, and the parts that more than one set has.
 
-    Parts shared inside a batch become candidates at once, so a part that is common to many
-    documents leaves each batch as one row.
+    A document's ``cell`` is its doc_id, its ``number`` the size of its ``set``. A part's ``cell``
+    is its hash, its ``number`` how many parts of its ``size_class`` linked sets share at least.
     """
-    order, opens, leader = _links_to_first(part, owner)
-    part, owner = part[order], owner[order]
-    near = ~opens & (owner != leader)
-    pairs = np.unique(np.stack([owner[near], leader[near]], axis=1), axis=0)
-    kind = np.repeat([_IS_PART, _IS_PAIR], [int(opens.sum()), len(pairs)])
-    return np.concatenate([part[opens], pairs[:, 0]]), np.concatenate([owner[opens], pairs[:, 1]]), kind
-
-
-def _digest(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows of three kinds: a document's set and size, a set's part, and two candidate sets."""
 
     def digest(batch):
-        own, sizes, part, owner = [], [], [], []
+        own, sizes, parts = [], [], {}
         for chunk in chunks(batch["text"]):
             for shingles in shingle_sets(chunk, width):
                 name = mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0]
                 own.append(name)
                 sizes.append(len(shingles))
-                part.append(part_hashes(shingles, percent))
-                owner.append(np.full(len(part[-1]), name))
-        key, sets, kind = _pool_parts(np.concatenate(part), np.concatenate(owner))
-        own = np.array(own, dtype=np.uint64)
+                if name not in parts:
+                    parts[name] = part_hashes(shingles, percent)
+        rows = [(name, *part) for name, found in parts.items() for part in found]
+        lengths = [len(hashes) for *_, hashes in rows]
+        cells = np.concatenate([np.zeros(0, np.uint64), *(hashes for *_, hashes in rows)])
+
+        def column(of_documents, place, kind):
+            of_parts = np.repeat(np.array([row[place] for row in rows], dtype=kind), lengths)
+            return np.concatenate([np.array(of_documents, dtype=kind), of_parts])
+
         return {
-            "key": signed(np.concatenate([own, key])),
-            "set": signed(np.concatenate([own, sets])),
-            "doc_id": pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.nulls(len(key), pa.int64())]),
-            "size": np.concatenate([np.array(sizes, dtype=np.int64), kind]),
+            "cell": pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.array(signed(cells))]),
+            "set": signed(column(own, 0, np.uint64)),
+            "number": column(sizes, 2, np.int64),
+            "size_class": column([_IS_DOCUMENT] * len(own), 1, np.int32),
         }
 
-    schema = "key long, set long, doc_id long, size long"
-    return map_batches(documents.select("doc_id", "text"), digest, schema, ROWS_AT_ONCE)
+    schema = "cell long, set long, number long, size_class int"
+    every = map_batches(documents.select("doc_id", "text"), digest, schema, ROWS_AT_ONCE)
+    return every.repartition("cell").sortWithinPartitions("cell", "set").mapInArrow(_shared_parts, f"{schema}, level int")
+
 
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All documents, and the parts of more than one set with their level, of rows sorted by cell and set."""
+    documents = []
 
-def _candidates(digested: DataFrame) -> DataFrame:
-    """The rows of ``digested`` with parts replaced by pairs of sets that share one."""
+    def parts() -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            is_document = pc.equal(batch["size_class"], _IS_DOCUMENT)
+            rows = batch.filter(is_document)
+            documents.append(rows.append_column("level", pa.array(np.zeros(len(rows), np.int32))))
+            rows = batch.filter(pc.invert(is_document))
+            if len(rows):  # copies of a text have the same parts
+                row = np.stack([rows["cell"].to_numpy(), rows["set"].to_numpy()], axis=1)
+                new = np.append(last is None or (row[0] != last).any(), (row[1:] != row[:-1]).any(axis=1))
+                last = row[-1]
+                rows = rows.filter(pa.array(new))
+            yield rows
+
+    for shared in common_cells(parts()):
+        yield shared
+        while documents:
+            yield documents.pop()
+    yield from documents
+
+
+def _candidates(rare: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that connect all names with a ``cell`` in common."""
 
     def link(batches):
-        last_key = last_set = None
+        last_cell = last_name = None
         for batch in batches:
-            key, own, size = (batch[c].to_numpy() for c in ("key", "set", "size"))
-            is_part = size == _IS_PART
-            key_, own_ = key[is_part], own[is_part]
-            if len(key_):
-                carried = last_key is not None and key_[0] == last_key
-                opens = np.ones(len(key_), dtype=bool)
-                opens[1:] = key_[1:] != key_[:-1]
-                leader = own_[np.maximum.accumulate(np.where(opens, np.arange(len(key_)), 0))]
-                if carried:
-                    leader = np.where(key_ == last_key, last_set, leader)
-                last_key, last_set = key_[-1], leader[-1]
-                near = own_ != leader
-                pairs = np.unique(np.stack([own_[near], leader[near]], axis=1), axis=0)
-            else:
-                pairs = np.zeros((0, 2), dtype=np.int64)
-            rest = batch.filter(pa.array(~is_part))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([rest["key"], pa.array(pairs[:, 0])]),
-                    pa.concat_arrays([rest["set"], pa.array(pairs[:, 1])]),
-                    pa.concat_arrays([rest["doc_id"], pa.nulls(len(pairs), pa.int64())]),
-                    pa.concat_arrays([rest["size"], pa.array(np.full(len(pairs), _IS_PAIR))]),
-                ],
-                names=["key", "set", "doc_id", "size"],
-            )
-
-    return digested.repartition("key").sortWithinPartitions("key").mapInArrow(link, digested.schema)
-
-
-def _chains(candidates: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all sets that candidate pairs connect."""
-    pairs = candidates.where(F.col("size") == _IS_PAIR)
-    return connected_components(pairs.select(F.col("key").alias("a"), F.col("set").alias("b")))
+            if not len(batch):
+                continue
+            cell, name = batch["cell"].to_numpy(), batch["name"].to_numpy()
+            starts, stops = _edges(cell)
+            leader = np.repeat(name[starts], stops - starts)
+            if last_cell is not None:
+                leader = np.where(cell == last_cell, last_name, leader)
+            last_cell, last_name = cell[-1], leader[-1]
+            near = name != leader
+            pairs = np.unique(np.stack([name[near], leader[near]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return rare.select("cell", "name").repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+
+
+def _chains(shared: DataFrame, holder: list[str]) -> DataFrame:
+    """``node`` and ``component`` of all names that rare cells connect.
+
+    ``shared`` has the cells of more than one name and how common they are (``level``). Of the
+    cells of one ``holder``, every linked one has at least ``needed``, so one fewer than that,
+    the most common, can be left out. Cells of one name alone would come before all others.
+    """
+    of_holder = Window.partitionBy(*holder)
+    rare = (
+        shared.withColumn("common", F.count("*").over(of_holder))
+        .withColumn("place", F.row_number().over(of_holder.orderBy("level", "cell")))
+        .where("place <= common - needed + 1")
+    )
+    return connected_components(_candidates(rare))
 
 
 def _rarest(size: int, percent: int) -> int:
@@ -218,25 +231,12 @@ def _rarest(size: int, percent: int) -> int:
 def _split_by_rare_shingles(matrix: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the rows (``name``, ``shingles``) that share a rare shingle.
 
-    Rows meet at their shingles, where it shows how many rows each is in. Shingles of one row
-    alone link nothing and go no further, but they count among the row's rarest.
+    Rows meet at their shingles, where it shows how many rows each is in.
     """
-
-    every = matrix.select(F.explode("shingles").alias("cell"), "name", F.size("shingles").cast("long").alias("size"))
-    common = (
-        every.repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(common_cells, "cell long, name long, size long, level int")
-        .withColumn("common", F.expr("count(*) over (partition by name)"))
-        .withColumn("place", F.expr("row_number() over (partition by name order by level, cell)"))
-    )
-    rarest = F.expr(f"size - ({percent} * size + 99) div 100 + 1")
-    rare = common.where(F.col("place") <= rarest - (F.col("size") - F.col("common")))
-    parts = rare.select(
-        F.col("cell").alias("key"), F.col("name").alias("set"), F.lit(None).cast("long").alias("doc_id"),
-        F.lit(_IS_PART).cast("long").alias("size"),
-    )
-    return _chains(_candidates(parts))
+    needed = F.expr(f"({percent} * cast(size(shingles) as long) + 99) div 100")
+    every = matrix.select(F.explode("shingles").alias("cell"), "name", needed.alias("needed"))
+    by_cell = every.repartition("cell").sortWithinPartitions("cell")
+    return _chains(by_cell.mapInArrow(common_cells, "cell long, name long, needed long, level int"), ["name"])
 
 
 def _edges(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,6 +259,7 @@ def common_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, topped = None, None
     for batch in batches:
         if not len(batch):
+            yield levelled(batch, np.zeros(0, dtype=np.int64))
             continue
         if waiting is not None:
             batch = pa.concat_batches([waiting, batch])
@@ -378,9 +379,11 @@ def jaccard_components(
     than ``block_shingles`` in all are split by their rare shingles; groups that stay larger
     are dealt to several tasks.
     """
-    digest = stored(_candidates(_digest(documents, width, percent)), "shingle-digest")
-    own = digest.where("size >= 0").select("doc_id", "set", "size")
-    blocks = _chains(digest)
+    digest = stored(_digest(documents, width, percent), "shingle-digest")
+    is_document = F.col("size_class") == _IS_DOCUMENT
+    own = digest.where(is_document).select(F.col("cell").alias("doc_id"), "set", F.col("number").alias("size"))
+    parts = digest.where(~is_document).withColumnsRenamed({"set": "name", "number": "needed"})
+    blocks = _chains(parts, ["name", "size_class"])
     names = own.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("name"), F.max("size").alias("size"))
     rows = stored(names.join(blocks, names["set"] == blocks["node"]).select("name", "component", "size"), "shingle-blocks")
 

@@ -85,6 +85,21 @@ def test_group_of_near_copies_larger_than_a_task(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == expected
 
 
+def test_passages_in_common_chain_no_blocks(spark, monkeypatch):
+    """Documents that share passages but are no near copies are not compared as one large block."""
+    rng = random.Random(5)
+    passages = [[f"p{i}x{j}" for j in range(40)] for i in range(10)]
+    texts = [[f"w{rng.randrange(10**9)}" for _ in range(160)] + rng.choice(passages) for _ in range(400)]
+    texts += [["changed", *words[1:]] for words in texts[:20]]
+    documents = spark.createDataFrame([(i, " ".join(words), None) for i, words in enumerate(texts)], DOCUMENTS)
+    large = []
+    split = jaccard._split_by_rare_shingles
+    monkeypatch.setattr(jaccard, "_split_by_rare_shingles", lambda *args: large.append(args) or split(*args))
+    rows = jaccard.jaccard_components(documents, 5, 80, block_shingles=2_000).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - 400 if i >= 400 else i for i in range(420)}
+    assert not large
+
+
 @pytest.mark.parametrize("top_level", [2, 12])
 def test_common_cells_over_batches(monkeypatch, top_level):
     monkeypatch.setattr(jaccard, "TOP_LEVEL", top_level)
