@@ -8,12 +8,14 @@ fitting bin is found by one walk from the root.
 
 from __future__ import annotations
 
-import string
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +23,16 @@ from monedero.llm.corpus import kept, map_batches, stored
 
 CAPACITY = 2048
 GROUP_PIECES = 8_192
-_CACHED_WORDS = 400_000
+_TEXT_BYTES = 1 << 23  # tokenized together: more share more words, but take more memory
 
 
 class WordEncoder:
-    """Token ids of a tokenizer that drops white space, remembered word by word.
+    """Token ids of a tokenizer that drops white space, joined from those of distinct words.
 
     Such a tokenizer never joins tokens across white space, so a text's ids are those of its
-    words in order. Each distinct word is tokenized once for as long as it stays cached. When
-    the tokenizer also folds case and marks word ends, words that differ only in case or in
-    closing punctuation share the ids of their letters.
+    words in order, and many texts together tokenize each distinct word once. When the tokenizer
+    also folds case and separates letters from punctuation, words are cut there as well, and what
+    is only letters goes straight to its model.
     """
 
     def __init__(self, path: str):
@@ -39,60 +41,75 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # Special tokens may hold or touch white space, and str.split also splits at four
-        # control characters that are not white space: such texts are tokenized whole.
-        special = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.unsplit = (*special, "\x1c", "\x1d", "\x1e", "\x1f")
-        self.known: dict[str, bytes] = {}
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        if suffix and self._whole("Ab.,") == self._whole("ab") + self._whole(".,"):
-            self.ends_word[[token for text, token in vocabulary.items() if text.endswith(suffix)]] = True
+        self.model = self.tokenizer.model
+        # Special tokens may hold or touch white space: texts with one are tokenized whole.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cuts_words = self._whole("Ab.,c-(D)") == self._whole("ab ., c -( d )")
+        self.symbols = self._letter_symbols()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; null is an empty text."""
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
         texts = [text or "" for text in texts]
-        split = [text.split() for text in texts]
-        self._learn(set().union(*split).difference(self.known))
-        known = self.known.__getitem__
-        return [
-            self._whole(text) if any(mark in text for mark in self.unsplit) else b"".join(map(known, words))
-            for text, words in zip(texts, split)
-        ]
-
-    def _learn(self, new: set[str]) -> None:
-        """Tokenize the words ``new``."""
-        plain, parts = set(), {}
-        if self.ends_word.any():
-            plain = {word for word in new if word.isascii() and word.isalpha() and word.islower()}
-            for word in new.difference(plain):
-                letters = word.rstrip(string.punctuation)
-                if letters.lower().isalpha():  # a few letters fold to a letter and a mark
-                    parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
-        others = new.difference(plain, parts)
-        others.update({tail for _, tail in parts.values()}.difference(self.known))
-        plain.update({letters for letters, _ in parts.values()}.difference(self.known))
-        plain = list(plain)
-        for start in range(0, len(plain), 1000):
-            words = plain[start : start + 1000]
-            ids = np.frombuffer(self._whole(" ".join(words)), dtype="<u4")
-            ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-            if len(ends) != len(words) + 1:  # folding case split a letter in two
-                self.known.update((word, self._whole(word)) for word in words)
-                continue
-            raw = ids.tobytes()
-            self.known.update(zip(words, map(raw.__getitem__, map(slice, ends, ends[1:]))))
-        others = list(others)
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        known = self.known
-        known.update({word: known[letters] + known[tail] for word, (letters, tail) in parts.items()})
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        encode_words = self._encode_words if self.cuts_words else self._encode_parts
+        encoded = _joined(pc.ascii_split_whitespace(pa.array(texts, pa.string())), encode_words).to_pylist()
+        for i, text in enumerate(texts):
+            if any(mark in text for mark in self.special):
+                encoded[i] = np.array(self._whole(text), dtype="<u4").tobytes()
+        return encoded
+
+    def _encode_words(self, words: pa.StringArray) -> pa.Array:
+        """Ids of words by those of their parts.
+
+        A part may begin with an apostrophe, as in "it's": tokenizers keep some such endings together.
+        """
+        # With a combining mark, a small letter may compose where its capital does not.
+        words = pc.if_else(pc.match_substring_regex(words, r"\pM"), words, pc.ascii_lower(words))
+        # Other letters may turn into a letter and a mark, which stays with the punctuation after it.
+        letter = f"([0-9{''.join(self.symbols)}])"
+        words = pc.replace_substring_regex(words, letter + r"([!-/:-@\[-`{-~])", r"\1 \2")
+        words = pc.replace_substring_regex(words, r"([!-&(-/:-@\[-`{-~])" + letter, r"\1 \2")
+        return _joined(pc.ascii_split_whitespace(words), self._encode_parts)
+
+    def _encode_parts(self, parts: pa.StringArray) -> pa.Array:
+        ids, ends, symbol = array("I"), array("q", [0]), self.symbols.__getitem__
+        for part in parts.to_pylist():
+            try:
+                letters = "".join(map(symbol, part))
+            except KeyError:
+                ids.extend(self._whole(part))
+            else:
+                ids.extend([token.id for token in self.model.tokenize(letters)])
+            ends.append(4 * len(ids))
+        return _binary(ends, pa.py_buffer(np.array(ids, dtype="<u4")))
+
+    def _letter_symbols(self) -> dict[str, str]:
+        """What the model reads for each Latin, Greek or Cyrillic letter; empty if that depends on its place."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        found = {}
+        for letter in filter(str.isalpha, map(chr, range(0x530))):
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                found[letter] = pieces[0][0]
+        words = [f"a{letter}b" for letter in found]
+        read = [token.id for word in words for token in self.model.tokenize("".join(map(found.get, word)))]
+        return found if read == self._whole(" ".join(words)) else {}
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _joined(lists: pa.ListArray, encode: Callable[[pa.StringArray], pa.Array]) -> pa.Array:
+    """The ids of each list of words, one after another; ``encode`` gets every distinct word once."""
+    words = lists.values.dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)
+    return _binary(ends[lists.offsets.to_numpy()], ids.buffers()[2])
+
+
+def _binary(ends: np.ndarray | array, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
@@ -110,8 +127,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, cap
     def cut(batch):
         encoder = kept(tokenizer_path, lambda: WordEncoder(tokenizer_path))
         owner, start, length, total, ids = [], [], [], [], []
-        for begin in range(0, len(batch), 256):
-            for i, encoded in enumerate(encoder.encode(batch["text"][begin : begin + 256].to_pylist())):
+        rows = max(1, len(batch) * _TEXT_BYTES // max(1, batch["text"].nbytes))
+        for begin in range(0, len(batch), rows):
+            for i, encoded in enumerate(encoder.encode(batch["text"][begin : begin + rows].to_pylist())):
                 encoded += end
                 for at in range(0, len(encoded), 4 * capacity):
                     piece = encoded[at : at + 4 * capacity]

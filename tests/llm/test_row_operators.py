@@ -221,6 +221,27 @@ def test_word_encoder_equals_tokenizer():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordEncoder(path).encode(texts)] == expected
 
 
+def test_word_encoder_cuts_words_only_where_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [  # made up for the test: marks that compose or follow case folding, endings, special tokens
+        "J\u030cJ, j\u030c", "\u0130-\u0130.", "\u095c~~", "a=\u0338b", "IT'S it's' 'Sand ('sand) 're've", "well-known.,(x)",
+        "\u03a3\u0391\u03a3, \u03c3\u03b1\u03c2", "a<|endoftext|>b c", "a\x1cb\u00a0c\x85d", "12.5%,3", " ", "",
+    ]
+    expected = [encoded.ids for encoded in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordEncoder(path).encode(texts)] == expected
+
+
+def test_word_encoder_sends_letters_straight_to_the_model(monkeypatch):
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Stone, river. (SAND) well-known \u00c9cole; \u0440\u0435\u043a\u0430!"
+    expected, whole, slow = encoder.encode([text]), encoder._whole, []
+    monkeypatch.setattr(encoder, "_whole", lambda part: slow.append(part) or whole(part))
+    assert encoder.encode([text]) == expected
+    assert not any(map(str.isalpha, "".join(slow)))
+
+
 def test_first_fit_decreasing_matches_plain_search():
     lengths = np.random.default_rng(1).integers(1, 100, 300)
     bins, offsets = packing.first_fit_decreasing(lengths, 100)
